@@ -113,3 +113,116 @@ SELECT ispname, networkmannername, {KPIS_INDEPENDENT} FROM ad_log GROUP BY ALL
 APP_PROVINCE_KPIS_SQL = f"""
 SELECT appid, provincename, {KPIS_INDEPENDENT} FROM ad_log GROUP BY ALL
 """
+
+# --- App dictionary ----------------------------------------------------------
+
+DICT_ENTRIES = """
+SELECT line_id, batch, string_split(value, chr(9))[5] AS appid,
+       string_split(value, chr(9))[2] AS appname
+FROM app_dict_lines WHERE len(string_split(value, chr(9))) >= 5
+"""
+
+FILE_DICT_LATEST_SQL = f"""
+SELECT appid, arg_max(appname, line_id) AS appname
+FROM ({DICT_ENTRIES}) WHERE batch = 1 GROUP BY appid
+"""
+
+CLEAN_DICT_LATEST_SQL = f"""
+SELECT appid, arg_max(appname, line_id) AS appname
+FROM ({DICT_ENTRIES}) WHERE appid <> '' AND appname <> '' GROUP BY appid
+"""
+
+_BATCH_UPDATES = f"""
+SELECT appid, appname FROM (
+  SELECT appid, appname,
+         row_number() OVER (PARTITION BY appid ORDER BY batch DESC, line_id DESC) AS rn
+  FROM ({DICT_ENTRIES}) WHERE appid <> '' AND appname <> '') WHERE rn = 1
+"""
+
+PUBLISHED_STORE_SQL = f"""
+WITH upd AS ({_BATCH_UPDATES})
+SELECT s.appid, s.appname FROM app_dict_store s
+WHERE NOT EXISTS (SELECT 1 FROM upd WHERE upd.appid = s.appid)
+UNION ALL SELECT appid, appname FROM upd
+"""
+
+BATCH_2_CHANGES_SQL = f"""
+WITH upd AS (
+  SELECT appid, arg_max(appname, line_id) AS appname FROM ({DICT_ENTRIES})
+  WHERE batch = 2 AND appid <> '' AND appname <> '' GROUP BY appid)
+SELECT u.appid, CASE WHEN s.appid IS NULL THEN 'added' ELSE 'renamed' END AS change,
+       s.appname AS old_name, u.appname AS new_name
+FROM upd u LEFT JOIN app_dict_store s ON s.appid = u.appid
+WHERE s.appid IS NULL OR s.appname IS DISTINCT FROM u.appname
+"""
+
+DICT_NAME_CONFLICTS_SQL = f"""
+SELECT appid, count(*) AS n_lines, count(DISTINCT appname) AS n_names,
+       arg_max(appname, line_id) AS last_name
+FROM ({DICT_ENTRIES}) WHERE appid <> '' GROUP BY appid HAVING count(DISTINCT appname) >= 2
+"""
+
+APP_NAME_SOURCE_COUNTS_SQL = f"""
+SELECT outcome, count(*) AS rows FROM (
+  SELECT CASE WHEN coalesce(appname <> '', false) THEN 'own'
+              WHEN EXISTS (SELECT 1 FROM ({DICT_ENTRIES}) d WHERE d.batch = 1 AND d.appid = l.appid)
+              THEN 'dictionary' ELSE 'id' END AS outcome
+  FROM ad_log l WHERE appid <> '' OR appname <> '') GROUP BY outcome
+"""
+
+UNKNOWN_APP_IDS_SQL = f"""
+SELECT appid, count(*) AS rows FROM ad_log l
+WHERE appid IS NOT NULL AND appid <> ''
+  AND NOT EXISTS (SELECT 1 FROM ({DICT_ENTRIES}) d WHERE d.batch = 1 AND d.appid = l.appid)
+  AND NOT EXISTS (SELECT 1 FROM app_dict_store s WHERE s.appid = l.appid)
+GROUP BY appid
+"""
+
+MEDIA_KPIS_FILE_DICT_SQL = f"""
+WITH d AS ({FILE_DICT_LATEST_SQL})
+SELECT coalesce(nullif(l.appname, ''), d.appname, l.appid) AS appName, {KPIS_EXCLUSIVE}
+FROM ad_log l LEFT JOIN d ON l.appid = d.appid
+WHERE l.appid <> '' OR l.appname <> ''
+GROUP BY 1
+"""
+
+MEDIA_KPIS_STORED_DICT_SQL = f"""
+SELECT coalesce(nullif(l.appname, ''), s.appname) AS appName, {KPIS_INDEPENDENT}
+FROM ad_log l LEFT JOIN app_dict_store s ON l.appid = s.appid
+WHERE l.appid <> '' OR l.appname <> ''
+GROUP BY 1
+"""
+
+MEDIA_KPIS_BY_PROVINCE_SQL = f"""
+SELECT l.provincename, coalesce(nullif(l.appname, ''), s.appname) AS appName, {KPIS_INDEPENDENT}
+FROM ad_log l LEFT JOIN app_dict_store s ON l.appid = s.appid
+WHERE l.appid <> '' OR l.appname <> ''
+GROUP BY 1, 2
+"""
+
+DAILY_MEDIA_KPIS_SQL = f"""
+SELECT CAST({EVENT_TIME} AS DATE) AS event_date,
+       coalesce(nullif(l.appname, ''), s.appname) AS appName, {KPIS_INDEPENDENT}
+FROM ad_log l LEFT JOIN app_dict_store s ON l.appid = s.appid
+WHERE l.appid <> '' OR l.appname <> ''
+GROUP BY 1, 2
+"""
+
+APP_NAME_OR_ID_SQL = f"""
+WITH d AS ({FILE_DICT_LATEST_SQL})
+SELECT l.sessionid, l.appid, l.appname,
+       coalesce(nullif(l.appname, ''), d.appname, l.appid) AS app_name
+FROM ad_log l LEFT JOIN d ON l.appid = d.appid
+"""
+
+APP_NAME_OR_NULL_SQL = """
+SELECT l.sessionid, l.appid, l.appname, coalesce(nullif(l.appname, ''), s.appname) AS app_name
+FROM ad_log l LEFT JOIN app_dict_store s ON l.appid = s.appid
+"""
+
+LOG_PREVIEW = ("sessionid, adorderid, requestmode, requestdate, appid, appname, provincename, "
+               "cityname, winprice, bidfloor, title, mediatype")
+
+IDENTIFIED_APP_ROWS_SQL = f"""
+SELECT {LOG_PREVIEW} FROM ad_log WHERE appid <> '' OR appname <> ''
+"""
