@@ -226,3 +226,94 @@ LOG_PREVIEW = ("sessionid, adorderid, requestmode, requestdate, appid, appname,
 IDENTIFIED_APP_ROWS_SQL = f"""
 SELECT {LOG_PREVIEW} FROM ad_log WHERE appid <> '' OR appname <> ''
 """
+
+# --- Ingest ------------------------------------------------------------------
+
+from adlens.schema import LOG_FIELD_CODES  # noqa: E402
+
+_INT_OK = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL)"
+_DOUBLE_OK = (
+    "regexp_full_match({f}, '[\\x00-\\x20]*[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+    "([eE][+-]?[0-9]+)?|0[xX]([0-9a-fA-F]+\\.?|[0-9a-fA-F]*\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)"
+    "[fFdD]?)[\\x00-\\x20]*')")
+
+
+def _typed(pos: int, code: str) -> str:
+    f = f"f[{pos + 1}]"
+    if code == "s":
+        return f
+    if code == "i":
+        return f"CASE WHEN {_INT_OK.format(f=f)} THEN CAST({f} AS INTEGER) ELSE 0 END"
+    stripped = f"regexp_replace(trim({f}, chr(0) || chr(9) || chr(10) || chr(13) || ' '), '[fFdD]$', '')"
+    return f"CASE WHEN {_DOUBLE_OK.format(f=f)} THEN TRY_CAST({stripped} AS DOUBLE) ELSE 0 END"
+
+
+def _bad(pos: int, code: str) -> str:
+    f = f"f[{pos + 1}]"
+    ok = _INT_OK if code == "i" else _DOUBLE_OK
+    return f"CASE WHEN {ok.format(f=f)} THEN 0 ELSE 1 END"
+
+
+_POS = {name: i for i, (name, _) in enumerate(LOG_FIELD_CODES)}
+_CODE = dict(LOG_FIELD_CODES)
+_PREVIEW = [c.strip() for c in LOG_PREVIEW.split(",")]
+_BAD_SUM = " + ".join(_bad(i, c) for i, (_, c) in enumerate(LOG_FIELD_CODES) if c != "s")
+_SPLIT_LINES = "SELECT *, string_split(value, ',') AS f FROM raw_log_lines"
+
+LENIENT_INGEST_PREVIEW_SQL = (
+    "SELECT " + ", ".join(f"{_typed(_POS[c], _CODE[c])} AS {c}" for c in _PREVIEW)
+    + f" FROM ({_SPLIT_LINES}) WHERE len(f) >= 85")
+
+LENIENT_INGEST_WITH_LINEAGE_SQL = (
+    "SELECT file_name, line_no, "
+    + ", ".join(f"{_typed(_POS[c], _CODE[c])} AS {c}" for c in _PREVIEW)
+    + f" FROM ({_SPLIT_LINES}) WHERE len(f) >= 85")
+
+QUARANTINED_LINES_SQL = f"""
+SELECT file_name, line_no, CASE WHEN len(f) < 85 THEN 'short' ELSE 'bad_number' END AS reason,
+       CAST(CASE WHEN len(f) < 85 THEN 0 ELSE {_BAD_SUM} END AS INTEGER) AS bad_fields
+FROM ({_SPLIT_LINES})
+WHERE len(f) < 85 OR ({_BAD_SUM}) > 0
+"""
+
+RAW_LINE_WIDTHS_SQL = """
+SELECT file_name, line_no, CAST(len(string_split(value, ',')) AS INTEGER) AS n_fields,
+       len(string_split(value, ',')) >= 85 AS kept
+FROM raw_log_lines
+"""
+
+RAW_FILE_AUDIT_SQL = f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE k) AS kept,
+       count(*) FILTER (WHERE NOT k) AS dropped,
+       count(*) FILTER (WHERE k AND bad > 0) AS bad_number,
+       count(*) FILTER (WHERE k) - count(DISTINCT CASE WHEN k THEN value END) AS repeated
+FROM (SELECT file_name, value, len(f) >= 85 AS k,
+             CASE WHEN len(f) >= 85 THEN {_BAD_SUM} ELSE 0 END AS bad
+      FROM ({_SPLIT_LINES}))
+GROUP BY file_name
+"""
+
+_FIELD_TIME = (
+    "CASE WHEN regexp_full_match(f[12], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(f[12], '%Y-%m-%d %H:%M:%S') END")
+_FILE_HOUR = ("strptime(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/[^/]*$', 1) "
+              "|| ' ' || regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/[^/]*$', 2), "
+              "'%Y-%m-%d %H')")
+
+LATE_LINES_PER_FILE_SQL = f"""
+SELECT file_name, count(*) AS kept_lines, count(*) FILTER (WHERE t IS NULL) AS undated,
+       count(*) FILTER (WHERE t < fh) AS late_lines,
+       CAST(max(CASE WHEN t < fh THEN date_diff('hour', date_trunc('hour', t), fh) END) AS INTEGER)
+         AS max_late_hours
+FROM (SELECT file_name, {_FIELD_TIME} AS t, {_FILE_HOUR} AS fh FROM ({_SPLIT_LINES}) WHERE len(f) >= 85)
+GROUP BY file_name
+"""
+
+LOG_PREVIEW_SQL = f"SELECT {LOG_PREVIEW} FROM ad_log"
+
+DISTINCT_LOG_PREVIEW_SQL = f"SELECT {LOG_PREVIEW} FROM (SELECT DISTINCT * FROM ad_log)"
+
+LOG_PREVIEW_WITH_EVENT_DATE_SQL = f"""
+SELECT {LOG_PREVIEW}, CAST({EVENT_TIME} AS DATE) AS event_date FROM ad_log
+"""
