@@ -317,3 +317,85 @@ DISTINCT_LOG_PREVIEW_SQL = f"SELECT {LOG_PREVIEW} FROM (SELECT DISTINCT * FROM a
 LOG_PREVIEW_WITH_EVENT_DATE_SQL = f"""
 SELECT {LOG_PREVIEW}, CAST({EVENT_TIME} AS DATE) AS event_date FROM ad_log
 """
+
+# --- Devices, prices, rankings, audits ----------------------------------------
+
+DISTINCT_DEVICES_PER_APP_SQL = """
+SELECT appid, count(DISTINCT nullif(uuid, '')) AS devices, count(*) AS rows FROM ad_log GROUP BY appid
+"""
+
+DISTINCT_DEVICES_PER_REGION_SQL = """
+SELECT provincename, cityname, count(DISTINCT nullif(uuid, '')) AS devices
+FROM ad_log GROUP BY provincename, cityname
+"""
+
+_WIN_PRICES = f"SELECT provincename, winprice FROM ad_log WHERE {_WIN} AND winprice IS NOT NULL AND NOT isnan(winprice)"
+
+EXACT_WINPRICE_QUANTILES_SQL = f"""
+WITH p AS (SELECT provincename, winprice,
+                  row_number() OVER (PARTITION BY provincename ORDER BY winprice) AS r,
+                  count(*) OVER (PARTITION BY provincename) AS n FROM ({_WIN_PRICES}))
+SELECT provincename, any_value(n) AS n,
+       max(winprice) FILTER (WHERE r = (n + 1) // 2) AS p50,
+       max(winprice) FILTER (WHERE r = (9 * n + 9) // 10) AS p90,
+       max(winprice) FILTER (WHERE r = (99 * n + 99) // 100) AS p99
+FROM p GROUP BY provincename
+"""
+
+ADVERTISER_ORDER_SPEND_SQL = f"""
+SELECT advertisersid, adorderid,
+  count(*) FILTER (WHERE {_BID}) AS rtbReq,
+  count(*) FILTER (WHERE {_WIN}) AS winReq,
+  coalesce(sum(CASE WHEN {_WIN} THEN coalesce(winprice, 0) ELSE 0 END), 0) / 1000.0 AS adCost,
+  coalesce(sum(CASE WHEN {_WIN} THEN coalesce(adpayment, 0) ELSE 0 END), 0) / 1000.0 AS adPayment
+FROM ad_log GROUP BY advertisersid, adorderid
+"""
+
+APP_RATES_SQL = f"""
+SELECT appid, rtbReq, winReq, adShow, adClick,
+       winReq / nullif(rtbReq, 0) AS win_rate, adClick / nullif(adShow, 0) AS ctr
+FROM (SELECT appid,
+        count(*) FILTER (WHERE {_BID}) AS rtbReq,
+        count(*) FILTER (WHERE {_WIN}) AS winReq,
+        count(*) FILTER (WHERE iseffective = 1 AND requestmode = 2) AS adShow,
+        count(*) FILTER (WHERE iseffective = 1 AND requestmode = 3) AS adClick
+      FROM ad_log GROUP BY appid)
+"""
+
+TOP_20_APPS_BY_PAYMENT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY adPayment DESC, appid ASC) AS INTEGER) AS rank,
+       appid, adPayment, winReq
+FROM (SELECT appid,
+        coalesce(sum(CASE WHEN {_WIN} THEN coalesce(adpayment, 0) ELSE 0 END), 0) / 1000.0 AS adPayment,
+        count(*) FILTER (WHERE {_WIN}) AS winReq
+      FROM ad_log WHERE appid IS NOT NULL AND appid <> '' GROUP BY appid)
+ORDER BY adPayment DESC, appid ASC LIMIT 20
+"""
+
+TOP_3_CITIES_PER_PROVINCE_SQL = """
+SELECT provincename, CAST(rank AS INTEGER) AS rank, cityname, rawReq FROM (
+  SELECT provincename, cityname, rawReq,
+         row_number() OVER (PARTITION BY provincename ORDER BY rawReq DESC, cityname ASC NULLS LAST) AS rank
+  FROM (SELECT provincename, cityname,
+               count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1) AS rawReq
+        FROM ad_log GROUP BY provincename, cityname))
+WHERE rank <= 3
+"""
+
+DUPLICATE_SESSIONS_SQL = """
+WITH r AS (SELECT sessionid, count(*) AS rows FROM ad_log GROUP BY sessionid HAVING count(*) >= 2),
+     d AS (SELECT sessionid, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ad_log) GROUP BY sessionid)
+SELECT r.sessionid, r.rows, d.distinct_rows, d.distinct_rows > 1 AS conflicting
+FROM r JOIN d ON r.sessionid = d.sessionid
+"""
+
+_PROFILE_PARTS = []
+for _i, (_name, _code) in enumerate(LOG_FIELD_CODES):
+    _empty = f"\"{_name}\" = ''" if _code == "s" else f"\"{_name}\" = 0"
+    _PROFILE_PARTS.append(
+        f"SELECT '{_name}' AS column_name, {_i} AS position, "
+        f"count(*) FILTER (WHERE \"{_name}\" IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {_empty}) AS empty_count, "
+        f"count(DISTINCT \"{_name}\") AS distinct_count FROM ad_log")
+
+LOG_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_PROFILE_PARTS)
