@@ -399,3 +399,49 @@ for _i, (_name, _code) in enumerate(LOG_FIELD_CODES):
         f"count(DISTINCT \"{_name}\") AS distinct_count FROM ad_log")
 
 LOG_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_PROFILE_PARTS)
+
+# --- Ingest followed by reports ----------------------------------------------
+
+_KPI_INPUTS = ["provincename", "cityname", "appid", "appname", "requestmode", "processnode",
+               "iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "adpayment"]
+_TYPED_LINES = ("SELECT " + ", ".join(f"{_typed(_POS[c], _CODE[c])} AS {c}" for c in _KPI_INPUTS)
+                + f" FROM ({_SPLIT_LINES}) WHERE len(f) >= 85")
+
+INGESTED_AREA_KPIS_SQL = f"""
+SELECT provincename, cityname, {KPIS_INDEPENDENT} FROM ({_TYPED_LINES}) GROUP BY provincename, cityname
+"""
+
+INGESTED_REGION_COUNTS_SQL = f"""
+SELECT count(*) AS ct, provincename, cityname FROM ({_TYPED_LINES}) GROUP BY provincename, cityname
+"""
+
+INGESTED_MEDIA_KPIS_PUBLISHED_STORE_SQL = f"""
+WITH s AS ({PUBLISHED_STORE_SQL})
+SELECT coalesce(nullif(l.appname, ''), s.appname) AS appName, {KPIS_INDEPENDENT}
+FROM ({_TYPED_LINES}) l LEFT JOIN s ON l.appid = s.appid
+WHERE l.appid <> '' OR l.appname <> ''
+GROUP BY 1
+"""
+
+INGESTED_MEDIA_KPIS_GIVEN_STORE_SQL = f"""
+SELECT coalesce(nullif(l.appname, ''), s.appname) AS appName, {KPIS_INDEPENDENT}
+FROM ({_TYPED_LINES}) l LEFT JOIN app_dict_store s ON l.appid = s.appid
+WHERE l.appid <> '' OR l.appname <> ''
+GROUP BY 1
+"""
+
+DISTINCT_LINES_INGEST_PREVIEW_SQL = (
+    "SELECT " + ", ".join(f"{_typed(_POS[c], _CODE[c])} AS {c}" for c in _PREVIEW)
+    + " FROM (SELECT string_split(value, ',') AS f FROM (SELECT DISTINCT value FROM raw_log_lines))"
+    + " WHERE len(f) >= 85")
+
+LATE_LINE_FLAGS_SQL = f"""
+SELECT file_name, line_no, f[1] AS sessionid, f[12] AS requestdate,
+       date_diff('second', {_FIELD_TIME}, {_FILE_HOUR}) > 3600 AS is_late
+FROM ({_SPLIT_LINES}) WHERE len(f) >= 85
+"""
+
+DAILY_AREA_KPIS_SQL = f"""
+SELECT CAST({EVENT_TIME} AS DATE) AS event_date, provincename, cityname, {KPIS_INDEPENDENT}
+FROM ad_log GROUP BY ALL
+"""
