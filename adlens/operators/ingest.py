@@ -58,10 +58,25 @@ def typed_columns(mode: str = "lenient") -> list[Column]:
 
 
 def bad_field_count() -> Column:
-    """How many of the first 85 fields are numbers that do not parse."""
-    flags = [F.when(numbers.is_bad(_field(i), TYPE_NAMES[code]), 1).otherwise(0)
-             for i, (_, code) in enumerate(LOG_FIELD_CODES) if code != "s"]
-    return sum(flags[1:], flags[0])
+    """How many of the first 85 fields are numbers that do not parse.
+
+    Written as one higher-order expression over the split array, so that
+    the array is referenced once: when Catalyst pushes a filter on this
+    count below the projection that splits the line, the split is still
+    computed once per row rather than once per numeric field.
+    """
+    codes = F.array(*[F.lit(code) for _, code in LOG_FIELD_CODES])
+
+    def bad(text: Column, pos: Column) -> Column:
+        code = F.element_at(codes, pos + 1)
+        int_ok = text.rlike(numbers.INT_SYNTAX) & text.try_cast("int").isNotNull()
+        double_ok = text.rlike(numbers.DOUBLE_SYNTAX)
+        ok = (F.when(code == "i", int_ok).when(code == "d", double_ok)
+              .otherwise(F.lit(True)))
+        return F.when(F.coalesce(ok, F.lit(False)), 0).otherwise(1)
+
+    flags = F.transform(F.slice(F.col(FIELDS), 1, LOG_WIDTH), bad)
+    return F.aggregate(flags, F.lit(0), lambda acc, x: acc + x)
 
 
 def parse_log(lines: DataFrame, mode: str = "lenient", keep: Sequence[str] = ()) -> DataFrame:

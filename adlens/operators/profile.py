@@ -17,23 +17,15 @@ def _type_name(dt: T.DataType) -> str:
 def column_profile(log: DataFrame) -> DataFrame:
     """One row per column: NULLs, empty values ('' or 0) and distinct non-NULL values.
 
-    NULL and empty counts come from one plain aggregate pass.  Distinct
-    counts are exact: every row is unpivoted into (position, value) pairs -
-    values kept in typed slots so doubles compare by value with all NaNs
-    equal - the pairs are de-duplicated with map-side partial aggregation
-    (a column with few values collapses before the shuffle) and counted per
-    position.  This avoids Spark's expand plan for many distinct aggregates,
-    which would copy every row once per column with all columns attached.
+    A single pass: every row is unpivoted into (position, value) pairs, the
+    value kept in a typed slot so doubles compare by value with all NaNs
+    equal, and the pairs are counted per distinct (position, value) with
+    map-side partial aggregation (a column with few values collapses before
+    the shuffle).  The per-column figures are then sums over those counts.
+    This avoids Spark's expand plan for many distinct aggregates, which
+    would copy every row once per column with all columns attached.
     """
     fields = log.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        empty = (c == "") if isinstance(f.dataType, T.StringType) else (c == 0)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_if(empty).alias(f"e{i}")]
-    stack = ", ".join(f"'{f.name}', {i}, n{i}, e{i}" for i, f in enumerate(fields))
-    counts = log.agg(*aggs).selectExpr(
-        f"stack({len(fields)}, {stack}) AS (column_name, position, null_count, empty_count)")
 
     def slot(i: int, f: T.StructField) -> Column:
         c = F.col(f"`{f.name}`")
@@ -43,17 +35,22 @@ def column_profile(log: DataFrame) -> DataFrame:
             F.lit(i).alias("pos"),
             (c if is_str else F.lit(None).cast("string")).alias("s"),
             (c.cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("i"),
-            (c.cast("double") if not (is_str or is_int) else F.lit(None).cast("double")).alias("d"),
-            c.isNull().alias("null"))
+            (c.cast("double") if not (is_str or is_int) else F.lit(None).cast("double")).alias("d"))
 
-    pairs = (log.select(F.explode(F.array(*[slot(i, f) for i, f in enumerate(fields)])).alias("v"))
-             .select("v.*").where(~F.col("null")))
-    distinct = (pairs.select("pos", "s", "i", "d").distinct()
-                .groupBy("pos").agg(F.count(F.lit(1)).alias("distinct_count")))
-    joined = counts.join(distinct, counts["position"] == distinct["pos"], "left")
-    return joined.select("column_name", F.col("position").cast("int").alias("position"),
-                         "null_count", "empty_count",
-                         F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
+    pairs = log.select(F.explode(F.array(*[slot(i, f) for i, f in enumerate(fields)])).alias("v"))
+    counted = pairs.groupBy("v.pos", "v.s", "v.i", "v.d").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("s").isNull() & F.col("i").isNull() & F.col("d").isNull()
+    is_empty = F.coalesce((F.col("s") == "") | (F.col("i") == 0) | (F.col("d") == 0), F.lit(False))
+    per_column = counted.groupBy("pos").agg(
+        F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(is_empty, F.col("n")).otherwise(0)).alias("empty_count"),
+        F.count_if(~is_null).alias("distinct_count"))
+    names = log.sparkSession.createDataFrame(
+        [(i, f.name) for i, f in enumerate(fields)], "pos int, column_name string")
+    return (F.broadcast(names).join(per_column, "pos", "left")
+            .select("column_name", F.col("pos").cast("int").alias("position"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("null_count", "empty_count", "distinct_count")]))
 
 
 def schema_check(spark: SparkSession, log: DataFrame) -> DataFrame:
