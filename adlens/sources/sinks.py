@@ -23,13 +23,16 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy",
     With ``partition_by`` the rows are first rebalanced on the partition
     keys so that a skewed key (a province holding a large share of rows)
     is split into several evenly sized files instead of one huge task,
-    then written as one folder per key value.
+    then written as one folder per key value.  Overwrite always replaces
+    the whole folder here (static mode, whatever the session default);
+    jobs that replace only some partitions say so explicitly.
     """
     codec = check_codec(codec)
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
-    writer = writer_df.write.mode(mode).option("compression", codec)
+    writer = (writer_df.write.mode(mode).option("compression", codec)
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
