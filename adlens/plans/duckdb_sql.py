@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several reports return.
+"""DuckDB statements of what several reports return.
 
 Each constant computes one report from the input tables registered as views
 under their own names (``ad_log``, ``raw_log_lines``, ``app_dict_lines``,
@@ -9,6 +9,8 @@ semantics, not used by the jobs themselves.
 
 from __future__ import annotations
 
+from adlens.schema import LOG_FIELD_CODES
+
 # Conditions of the KPI rules: a NULL makes each one false.
 _BID = "coalesce(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0, false)"
 _WIN = "coalesce(iseffective = 1 AND isbilling = 1 AND iswin = 1, false)"
@@ -229,7 +231,6 @@ SELECT {LOG_PREVIEW} FROM ad_log WHERE appid <> '' OR appname <> ''
 
 # --- Ingest ------------------------------------------------------------------
 
-from adlens.schema import LOG_FIELD_CODES  # noqa: E402
 
 _INT_OK = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL)"
 _DOUBLE_OK = (

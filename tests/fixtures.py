@@ -16,7 +16,11 @@ def log_rows(spark, rows: list[dict]):
 
 
 def raw_line(overrides: dict[int, str] | None = None, width: int = 85) -> str:
-    """An ingestible raw line: valid text in every field unless overridden."""
+    """An ingestible raw line: valid text in every field unless overridden.
+
+    Lines built here, including the deliberately corrupted ones the tests
+    make with ``overrides``, are made up for the tests.
+    """
     sample = {"s": "x", "i": "1", "d": "1.5"}
     fields = [sample[c] for _, c in LOG_FIELD_CODES]
     fields = (fields + ["extra"] * max(0, width - 85))[:width]
@@ -28,8 +32,8 @@ def raw_line(overrides: dict[int, str] | None = None, width: int = 85) -> str:
 KEYS = ["provincename", "cityname", "appid", "appname", "requestmode", "processnode",
         "iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "adpayment"]
 
-# Eleven events covering every KPI branch and lookup case; the last row has
-# NULLs, which only Parquet written by other tools can hold.
+# Eleven made-up events covering every KPI branch and lookup case; the last
+# row has NULLs, which only Parquet written by other tools can hold.
 GOLDEN = [
     ("P1", "C1", "a1", "Alpha", 1, 1, 0, 0, 0, 0, 0, 0.0, 0.0),
     ("P1", "C1", "a1", "", 1, 2, 0, 0, 0, 0, 0, 0.0, 0.0),
@@ -49,8 +53,8 @@ def golden_log(spark):
     return log_rows(spark, [dict(zip(KEYS, r)) for r in GOLDEN])
 
 
-# Dictionary file lines (tab separated): repeats, an empty name, an empty id
-# in the last field and a four-field line that must be ignored.
+# Made-up dictionary file lines (tab separated): repeats, an empty name, an
+# empty id in the last field and a four-field line that must be ignored.
 DICT_LINES = [
     "x\tAlpha\tx\tx\ta1",
     "x\tBetaOld\tx\tx\ta2",

@@ -49,6 +49,7 @@ def _brute(rows):
     return graph, {(a, len(v[0]), v[1]) for a, v in apps.items()}
 
 
+# Device identifiers below are made up for the test.
 ROWS = [
     # a chain a-b-c-d over four rows, to be stitched into one device
     {"appid": "x", "imei": "111", "androidid": "a1"},
