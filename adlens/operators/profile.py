@@ -14,6 +14,10 @@ def _type_name(dt: T.DataType) -> str:
             T.DoubleType(): "double"}.get(dt, dt.simpleString())
 
 
+# Text longer than this many characters is counted by digest in the profile.
+LONG_TEXT = 32
+
+
 def column_profile(log: DataFrame) -> DataFrame:
     """One row per column: NULLs, empty values ('' or 0) and distinct non-NULL values.
 
@@ -23,23 +27,28 @@ def column_profile(log: DataFrame) -> DataFrame:
     map-side partial aggregation (a column with few values collapses before
     the shuffle).  The per-column figures are then sums over those counts.
     This avoids Spark's expand plan for many distinct aggregates, which
-    would copy every row once per column with all columns attached.
+    would copy every row once per column with all columns attached.  Text
+    longer than ``LONG_TEXT`` characters is carried as its 128-bit digest.
     """
     fields = log.schema.fields
+    none_s, none_b = F.lit(None).cast("string"), F.lit(None).cast("binary")
 
     def slot(i: int, f: T.StructField) -> Column:
         c = F.col(f"`{f.name}`")
         is_str = isinstance(f.dataType, T.StringType)
         is_int = isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+        # Long text travels as its 16-byte MD5 digest; short text as itself.
+        short = F.when(F.length(c) <= LONG_TEXT, c) if is_str else none_s
+        digest = F.when(F.length(c) > LONG_TEXT, F.unhex(F.md5(c))) if is_str else none_b
         return F.struct(
-            F.lit(i).alias("pos"),
-            (c if is_str else F.lit(None).cast("string")).alias("s"),
+            F.lit(i).alias("pos"), short.alias("s"), digest.alias("h"),
             (c.cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("i"),
             (c.cast("double") if not (is_str or is_int) else F.lit(None).cast("double")).alias("d"))
 
     pairs = log.select(F.explode(F.array(*[slot(i, f) for i, f in enumerate(fields)])).alias("v"))
-    counted = pairs.groupBy("v.pos", "v.s", "v.i", "v.d").agg(F.count(F.lit(1)).alias("n"))
-    is_null = F.col("s").isNull() & F.col("i").isNull() & F.col("d").isNull()
+    counted = pairs.groupBy("v.pos", "v.s", "v.h", "v.i", "v.d").agg(F.count(F.lit(1)).alias("n"))
+    is_null = (F.col("s").isNull() & F.col("h").isNull() & F.col("i").isNull()
+               & F.col("d").isNull())
     is_empty = F.coalesce((F.col("s") == "") | (F.col("i") == 0) | (F.col("d") == 0), F.lit(False))
     per_column = counted.groupBy("pos").agg(
         F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("null_count"),

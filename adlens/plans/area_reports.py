@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import tables
+from adlens.functions.kpi import KPI_INPUT_COLUMNS
 from adlens.functions.times import event_date, event_hour
+from adlens.operators.dedup import distinct_rows_projected
 from adlens.operators.kpis import kpi_report, kpi_totals as _kpi_totals, win_rule_diff, with_kpi_values
 from adlens.schema import KPI_COLUMNS
 
@@ -63,8 +65,14 @@ def area_kpi_report_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_kpi_report_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPIs per region after removing exact repeated rows (all 85 columns)."""
-    return area_kpis(tables.ad_log(spark, tables_dir).distinct(), "independent")
+    """KPIs per region after removing exact repeated rows (all 85 columns compared).
+
+    Repeats are removed by row digest, carrying only the region keys and the
+    KPI inputs through the shuffle rather than all 85 columns.
+    """
+    log = tables.ad_log(spark, tables_dir)
+    unique = distinct_rows_projected(log, [*REGION, *KPI_INPUT_COLUMNS])
+    return area_kpis(unique, "independent")
 
 
 def region_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:

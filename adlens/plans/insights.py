@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens import tables
 from adlens.functions.kpi import bid, kpi_conditions, win
 from adlens.operators import devices, quantiles
+from adlens.operators.dedup import session_duplicates
 from adlens.operators.heavy_hitters import heavy_hitters
 from adlens.operators.profile import column_profile, schema_check
 from adlens.operators.kpis import kpi_report
@@ -101,20 +102,8 @@ def top_cities_per_province(spark: SparkSession, tables_dir: str, k: int = 3) ->
 
 
 def duplicate_session_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session ids on two or more rows, with their number of distinct rows.
-
-    First every distinct full row is counted (map-side partial aggregation
-    collapses exact repeats), then the per-row counts are added up per
-    session id.  Both shuffles carry pre-aggregated rows, so a session id
-    repeated on a large share of the log is never gathered row by row.
-    """
-    log = tables.ad_log(spark, tables_dir)
-    per_row = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_session = per_row.groupBy("sessionid").agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return (per_session.where(F.col("rows") >= 2)
-            .select("sessionid", "rows", "distinct_rows",
-                    (F.col("distinct_rows") > 1).alias("conflicting")))
+    """Session ids on two or more rows, with their number of distinct rows."""
+    return session_duplicates(tables.ad_log(spark, tables_dir), "sessionid")
 
 
 def log_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
