@@ -23,9 +23,20 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE) & (seconds < 60), made)
 
 
+def hour_start(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, without passing through a time zone.
+
+    ``date_trunc`` returns a session-zone timestamp, which would shift wall
+    clock hours (and break around daylight-saving changes) when the session
+    zone is not UTC.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0).cast("decimal(16,6)"))
+
+
 def event_hour(text: Column) -> Column:
     """Event time truncated to the hour (TIMESTAMP_NTZ) or NULL."""
-    return F.date_trunc("hour", event_time(text))
+    return hour_start(event_time(text))
 
 
 def event_date(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import numbers
-from adlens.functions.times import event_time, file_hour
+from adlens.functions.times import event_time, file_hour, hour_start
 from adlens.schema import LOG_FIELD_CODES, LOG_WIDTH, TYPE_NAMES
 
 FIELDS = "__fields"
@@ -142,7 +142,7 @@ def late_line_audit(lines: DataFrame) -> DataFrame:
     t = event_time(_field(REQUESTDATE_FIELD))
     fh = file_hour(F.col("file_name"))
     late = t < fh
-    hours = F.timestamp_diff("HOUR", F.date_trunc("hour", t), fh)
+    hours = F.timestamp_diff("HOUR", hour_start(t), fh)
     flagged = split.select("file_name", t.isNull().alias("undated"),
                            F.coalesce(late, F.lit(False)).alias("late"),
                            F.when(late, hours).alias("late_hours"))

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.kpi import kpi_aggregates
-from adlens.functions.times import event_time
+from adlens.functions.times import event_time, hour_start
 from adlens.operators import ingest
 from adlens.operators.apps import (
     clean_entries,
@@ -226,13 +226,19 @@ def hourly_kpis_with_watermark(lines: DataFrame, lateness: str = "2 hours") -> D
     dropped by the watermark.
     """
     typed = ingest.parse_log(lines.select("value"), mode="lenient")
-    timed = (typed.withColumn("event_ts", event_time(F.col("requestdate")).cast("timestamp"))
+    t = event_time(F.col("requestdate"))
+    # The watermark needs an instant: read the zone-less event time as UTC,
+    # so hour windows line up with the event's wall-clock hours in any
+    # session time zone.
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
+                                 F.lit(0).cast("decimal(16,6)"))
+    timed = (typed.withColumn("event_ts", F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, t)))
+             .withColumn("event_hour", hour_start(t))
              .where(F.col("event_ts").isNotNull())
              .withWatermark("event_ts", lateness))
-    agg = timed.groupBy(F.window("event_ts", "1 hour").alias("w"), "provincename", "cityname") \
+    agg = timed.groupBy(F.window("event_ts", "1 hour"), "event_hour", "provincename", "cityname") \
         .agg(*kpi_aggregates("independent"))
-    return agg.select(F.col("w.start").alias("event_hour"), "provincename", "cityname",
-                      *KPI_COLUMNS)
+    return agg.select("event_hour", "provincename", "cityname", *KPI_COLUMNS)
 
 
 def start_hourly_kpis(lines: DataFrame, output_path: str, checkpoint: str,
