@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.schema import AMOUNT_KPIS, COUNT_KPIS, KPI_COLUMNS
+from adlens.schema import AMOUNT_KPIS, COUNT_KPIS
 
 RULE_SETS = ("independent", "exclusive", "narrow")
 

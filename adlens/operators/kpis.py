@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.kpi import (
-    KPI_INPUT_COLUMNS,
     kpi_aggregates,
     kpi_conditions,
     kpi_finish_columns,
@@ -21,7 +20,7 @@ from adlens.schema import KPI_COLUMNS
 KeyLike = str | Column
 
 
-def _key_names(keys: Sequence[KeyLike], df: DataFrame) -> list[Column]:
+def _key_columns(keys: Sequence[KeyLike]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
@@ -35,7 +34,7 @@ def kpi_report(log: DataFrame, keys: Sequence[KeyLike], rules: str = "independen
     present appears, NULL and '' being separate groups; feed it the log
     itself, not per-row KPI values.
     """
-    return log.groupBy(*_key_names(keys, log)).agg(*kpi_aggregates(rules))
+    return log.groupBy(*_key_columns(keys)).agg(*kpi_aggregates(rules))
 
 
 def kpi_totals(log: DataFrame, rules: str = "independent") -> DataFrame:
@@ -46,7 +45,7 @@ def kpi_totals(log: DataFrame, rules: str = "independent") -> DataFrame:
 def kpi_partial_report(log: DataFrame, keys: Sequence[KeyLike],
                        rules: str = "independent") -> DataFrame:
     """Counts and undivided amounts per key, for reports finished in two phases."""
-    return log.groupBy(*_key_names(keys, log)).agg(*kpi_partial_aggregates(rules))
+    return log.groupBy(*_key_columns(keys)).agg(*kpi_partial_aggregates(rules))
 
 
 def finish_partial_report(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,7 +72,30 @@ def win_rule_diff(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-__all__ = [
-    "KPI_COLUMNS", "KPI_INPUT_COLUMNS", "kpi_report", "kpi_totals", "kpi_partial_report",
-    "finish_partial_report", "with_kpi_values", "win_rule_diff",
-]
+
+def _values(log: DataFrame, names: Sequence[str], rules: str, keep: Sequence[str]) -> DataFrame:
+    values = dict(zip(KPI_COLUMNS, kpi_row_values(rules)))
+    return log.select(*keep, *[values[n] for n in names])
+
+
+def request_funnel(log: DataFrame, rules: str = "independent",
+                   keep: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """Raw, valid and ad-request flags (rawReq, effReq, adReq) of each event."""
+    return _values(log, ["rawReq", "effReq", "adReq"], rules, keep)
+
+
+def auction(log: DataFrame, rules: str = "independent",
+            keep: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """Bid and win flags (rtbReq, winReq) of each event."""
+    return _values(log, ["rtbReq", "winReq"], rules, keep)
+
+
+def show_click(log: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """Valid impression and click flags (adShow, adClick) of each event."""
+    return _values(log, ["adShow", "adClick"], "independent", keep)
+
+
+def spend(log: DataFrame, rules: str = "independent",
+          keep: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """Cost and payment of each event (adCost, adPayment), in currency units."""
+    return _values(log, ["adCost", "adPayment"], rules, keep)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import tables
-from adlens.functions.kpi import bid, kpi_conditions, win
+from adlens.functions.kpi import kpi_conditions, win
 from adlens.operators import devices, quantiles
 from adlens.operators.dedup import session_duplicates
 from adlens.operators.heavy_hitters import heavy_hitters
@@ -115,5 +115,3 @@ def log_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log table's columns compared with the expected 85-column schema."""
     return schema_check(spark, tables.read_table(spark, tables_dir, "ad_log"))
 
-
-__all__ = ["bid", "win"]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from adlens import tables
 from adlens.functions.times import event_date
-from adlens.operators import ingest
 from adlens.operators.apps import media_kpis
 from adlens.plans import area_reports
 from adlens.plans.dictionary import published_store
@@ -201,5 +200,3 @@ def daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.app_dict_lines(spark, tables_dir), tables.table_path(tables_dir, "app_dict_store"),
         root)
 
-
-__all__ = ["JdbcTarget", "ingest"]

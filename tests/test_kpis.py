@@ -113,3 +113,26 @@ def test_media_report_stored_dictionary(spark):
     store = latest_per_id(clean_entries(dict_entries(dict_lines(spark))))
     df = media_kpis(golden_log(spark), store, on_miss="null", rules="independent")
     assert {r[0]: tuple(r[1:]) for r in df.collect()} == A6
+
+
+def test_named_kpi_parts_equal_the_full_vector(spark):
+    from adlens.operators.kpis import auction, request_funnel, show_click, spend
+    log = golden_log(spark)
+    keep = ("provincename", "cityname", "appid", "appname")
+    full = sorted(map(tuple, with_kpi_values(log, keep=keep).collect()), key=repr)
+    parts = [request_funnel(log, keep=keep), auction(log, keep=keep), show_click(log, keep=keep),
+             spend(log, keep=keep)]
+    rows = [p.collect() for p in parts]
+    joined = sorted([tuple(a[:4]) + tuple(a[4:]) + tuple(b[4:]) + tuple(c[4:]) + tuple(d[4:])
+                     for a, b, c, d in zip(*rows)], key=repr)
+    assert joined == full
+
+
+def test_sql_registration_supports_select_and_group_by(spark):
+    from adlens.plans.sql_views import register
+    store = latest_per_id(clean_entries(dict_entries(dict_lines(spark))))
+    register(spark, golden_log(spark), store)
+    got = {r.appName: r.n for r in spark.sql(
+        "SELECT app_name_of(appid, appname) AS appName, count(*) AS n FROM log "
+        "WHERE appid <> '' OR appname <> '' GROUP BY app_name_of(appid, appname)").collect()}
+    assert got == {"Alpha": 3, "Beta": 1, "Gamma": 1, None: 2, "Own": 1, " ": 1}

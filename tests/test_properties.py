@@ -2,7 +2,6 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from adlens.operators.apps import clean_entries, latest_per_id, upsert_store
 from adlens.operators.kpis import kpi_report, kpi_totals
