@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import tables
-from adlens.functions.kpi import KPI_INPUT_COLUMNS
+from adlens.functions.kpi import KPI_INPUT_COLUMNS, kpi_finish_columns, kpi_merge_aggregates
 from adlens.functions.times import event_date, event_hour
 from adlens.operators.dedup import distinct_rows_projected
-from adlens.operators.kpis import kpi_report, kpi_totals as _kpi_totals, win_rule_diff, with_kpi_values
+from adlens.operators.kpis import (
+    kpi_partial_report,
+    kpi_report,
+    win_rule_diff,
+    with_kpi_values,
+)
+from adlens.operators.kpis import kpi_totals as _kpi_totals
 from adlens.schema import KPI_COLUMNS
 
 REGION = ["provincename", "cityname"]
@@ -138,3 +144,25 @@ def daily_area_kpis(log: DataFrame, rules: str = "independent") -> DataFrame:
     """KPIs per event date, province and city."""
     keyed = log.withColumn("event_date", event_date(F.col("requestdate")))
     return kpi_report(keyed, ["event_date", *REGION], rules)
+
+
+def area_kpis_with_subtotals(log: DataFrame, rules: str = "independent") -> DataFrame:
+    """City rows, province subtotals and a grand total of the nine KPIs.
+
+    ``level`` is 'city', 'province' or 'total'.  NULL is a real province or
+    city value in the log, so the level (not a NULL key) marks subtotal rows.
+    The rollup runs on the per-city partial report, not on the log: the log
+    is aggregated once (partial and final, one shuffle), and the subtotals
+    are sums over a table with one row per city.
+    """
+    partial = kpi_partial_report(log, REGION, rules)
+    rolled = (partial.rollup(*REGION)
+              .agg(F.grouping_id().alias("__gid"), *kpi_merge_aggregates()))
+    level = (F.when(F.col("__gid") == 0, F.lit("city"))
+             .when(F.col("__gid") == 1, F.lit("province")).otherwise(F.lit("total")))
+    return rolled.select(level.alias("level"), *REGION, *kpi_finish_columns())
+
+
+def province_kpi_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area KPIs with province subtotals and a grand total."""
+    return area_kpis_with_subtotals(tables.ad_log(spark, tables_dir))

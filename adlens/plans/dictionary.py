@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import tables
@@ -105,3 +105,31 @@ def unknown_app_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                             .where(F.col("batch") == FILE_BATCH)).select("appid")
     known = file_ids.unionByName(tables.app_dict_store(spark, tables_dir).select("appid")).distinct()
     return counts.join(known, "appid", "left_anti")
+
+
+def name_history(store: DataFrame, entries: DataFrame) -> DataFrame:
+    """Valid-from / valid-to batches of every app name the store has held.
+
+    Batch 0 is the initial store.  Each later batch sets the names of the
+    ids it mentions (cleaned, last line winning); a row is emitted whenever
+    an id's name changes, with ``to_batch`` the last batch it was current
+    in (NULL while it still is).  The window runs per id over its few
+    batches, never over the dictionary lines themselves.
+    """
+    per_batch = (clean_entries(entries).groupBy("appid", "batch")
+                 .agg(F.max_by("appname", "line_id").alias("appname")))
+    initial = store.select("appid", F.lit(0).alias("batch"), "appname")
+    states = initial.unionByName(per_batch)
+    w = Window.partitionBy("appid").orderBy("batch")
+    changes = (states.withColumn("__prev", F.lag("appname").over(w))
+               .withColumn("__first", F.row_number().over(w) == 1)
+               .where(F.col("__first") | ~F.col("appname").eqNullSafe(F.col("__prev"))))
+    return changes.select(
+        "appid", "appname", F.col("batch").alias("from_batch"),
+        (F.lead("batch").over(w) - 1).alias("to_batch"))
+
+
+def app_dict_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's name history across the dictionary batches."""
+    return name_history(tables.app_dict_store(spark, tables_dir),
+                        dict_entries(tables.app_dict_lines(spark, tables_dir)))

@@ -446,3 +446,26 @@ DAILY_AREA_KPIS_SQL = f"""
 SELECT CAST({EVENT_TIME} AS DATE) AS event_date, provincename, cityname, {KPIS_INDEPENDENT}
 FROM ad_log GROUP BY ALL
 """
+
+# --- Added reports -----------------------------------------------------------
+
+AREA_KPIS_WITH_SUBTOTALS_SQL = f"""
+SELECT CASE GROUPING(provincename, cityname) WHEN 0 THEN 'city' WHEN 1 THEN 'province'
+            ELSE 'total' END AS level,
+       provincename, cityname, {KPIS_INDEPENDENT}
+FROM ad_log GROUP BY ROLLUP (provincename, cityname)
+"""
+
+STORE_NAME_HISTORY_SQL = f"""
+WITH per_batch AS (
+  SELECT appid, batch, arg_max(appname, line_id) AS appname FROM ({DICT_ENTRIES})
+  WHERE appid <> '' AND appname <> '' GROUP BY appid, batch),
+states AS (SELECT appid, 0 AS batch, appname FROM app_dict_store
+           UNION ALL SELECT appid, batch, appname FROM per_batch),
+marked AS (SELECT *, lag(appname) OVER (PARTITION BY appid ORDER BY batch) AS prev,
+                  row_number() OVER (PARTITION BY appid ORDER BY batch) AS rn FROM states),
+changes AS (SELECT * FROM marked WHERE rn = 1 OR appname IS DISTINCT FROM prev)
+SELECT appid, appname, batch AS from_batch,
+       lead(batch) OVER (PARTITION BY appid ORDER BY batch) - 1 AS to_batch
+FROM changes
+"""
