@@ -103,3 +103,17 @@ def test_hourly_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
     assert got["00"] == 1
     assert got["01"] == 1
     assert "09" not in got
+
+
+def test_text_file_stream_ingest_resumes(spark, tmp_path):
+    landing = tmp_path / "text"
+    landing.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = [raw_line({0: "t1"}), "short", raw_line({0: "t2"})]
+    (landing / "node00.log").write_text("\n".join(first) + "\n", encoding="utf-8")
+    jobs.start_ingest(sources.raw_text_stream(spark, str(landing)), out, ckpt, ONCE).awaitTermination()
+    (landing / "node01.log").write_text(raw_line({0: "t3"}) + "\n", encoding="utf-8")
+    jobs.start_ingest(sources.raw_text_stream(spark, str(landing)), out, ckpt, ONCE).awaitTermination()
+    jobs.start_ingest(sources.raw_text_stream(spark, str(landing)), out, ckpt, ONCE).awaitTermination()
+    got = sorted(r.sessionid for r in spark.read.schema(LOG_SCHEMA).parquet(out).collect())
+    assert got == ["t1", "t2", "t3"]
