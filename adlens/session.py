@@ -39,24 +39,41 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job-owned tables.
 
     Read from the session: the checkpoint folder set on the SparkContext,
-    else the ``spark.checkpoint.dir`` setting.  Jobs that must cut lineage
-    or stage intermediate tables write there, never to a machine-local
-    temporary folder, so that the data survives the loss of an executor.
+    else the ``spark.checkpoint.dir`` setting.  Only when neither is set,
+    a folder under the session's warehouse directory (the cluster's table
+    storage) is used and registered as the checkpoint folder.  Jobs that
+    cut lineage or stage intermediate tables write there, never to a
+    machine-local temporary folder, so the data survives the loss of an
+    executor.
     """
-    found = None
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
+    found = _context_checkpoint_dir(spark)
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise RuntimeError(
+                    "No shared folder: set spark.checkpoint.dir (or call "
+                    "SparkContext.setCheckpointDir) to a folder every executor can reach")
+            found = f"{warehouse.rstrip('/')}/adlens_checkpoints"
+        _set_context_checkpoint_dir(spark, found)
     return found.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:
+        pass
+
+
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/adlens/{job}/{uuid.uuid4().hex}"
@@ -68,4 +85,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used by iterative jobs so that the plan does not grow with every round
     and a lost executor does not force recomputation from the start.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

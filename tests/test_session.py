@@ -17,17 +17,38 @@ def test_recommended_settings_do_not_change_write_semantics():
     assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
 
 
-def test_missing_shared_dir_is_an_error():
-    class NoDir:
-        class sparkContext:
+class _Session:
+    """A stand-in session with no checkpoint folder set (made up for the test)."""
+
+    def __init__(self, warehouse):
+        self.set_to = None
+        self.settings = {"spark.sql.warehouse.dir": warehouse} if warehouse else {}
+        outer = self
+
+        class Context:
             @staticmethod
             def getCheckpointDir():
-                return None
+                return outer.set_to
+
+            @staticmethod
+            def setCheckpointDir(folder):
+                outer.set_to = folder
 
-        class conf:
+        class Conf:
             @staticmethod
             def get(key, default=None):
-                return default
+                return outer.settings.get(key, default)
+
+        self.sparkContext = Context()
+        self.conf = Conf()
+
+
+def test_unset_shared_dir_falls_back_to_the_warehouse():
+    session = _Session("hdfs://nn/warehouse/")
+    assert shared_dir(session) == "hdfs://nn/warehouse/adlens_checkpoints"
+    assert session.set_to == "hdfs://nn/warehouse/adlens_checkpoints"
+
 
+def test_no_storage_at_all_is_an_error():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_dir(NoDir())
+        shared_dir(_Session(None))
