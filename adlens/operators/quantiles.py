@@ -26,22 +26,46 @@ def _rank_at(n: Column, num: int, den: int) -> Column:
 def exact_quantiles(prices: DataFrame, keys: Sequence[str], value: str = "winprice") -> DataFrame:
     """Per group, ``n`` and the value at ascending rank ceil(q * n) for each quantile.
 
-    Rows are first counted per (keys, value), so repeated prices collapse on
-    the map side; the running count per group then runs over distinct
-    values only, and the answer is the first value whose running count
-    reaches the target rank.
+    A distributed prefix sum, so that no task holds a whole group:
+
+    1. rows are counted per (keys, value), collapsing repeated prices on
+       the map side;
+    2. those counts are range-partitioned on (keys, value), so every task
+       holds one contiguous slice of the sorted order (a large group spans
+       several tasks);
+    3. each slice's total per group gives, through a window over the small
+       table of slice totals, the number of rows before the slice;
+    4. a running count inside each slice plus that offset is the rank of
+       each value, and the answer is the first value whose rank reaches
+       ceil(q * n), computed in exact integer arithmetic.
     """
     counted = prices.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    totals = Window.partitionBy(*keys)
-    running = (counted.withColumn("__cum", F.sum("__c").over(w))
-               .withColumn("n", F.sum("__c").over(totals)))
+    ranged = (counted.repartitionByRange(*keys, value)
+              .withColumn("__slice", F.spark_partition_id()))
+    slice_totals = ranged.groupBy("__slice", *keys).agg(F.sum("__c").alias("__s"))
+    before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    offsets = (slice_totals
+               .withColumn("__off", F.coalesce(F.sum("__s").over(before), F.lit(0)))
+               .withColumn("n", F.sum("__s").over(group))
+               .drop("__s"))
+    inside = Window.partitionBy("__slice", *keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = ranged.withColumn("__run", F.sum("__c").over(inside)).alias("r")
+    offs = offsets.alias("o")
+    # NULL is a group of its own, so keys are matched null-safely.
+    cond = [F.col("r.__slice") == F.col("o.__slice")]
+    cond += [F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    ranked = (running.join(offs, cond)
+              .select(*[F.col(f"r.{k}").alias(k) for k in keys], F.col(f"r.{value}").alias(value),
+                      "o.n", (F.col("o.__off") + F.col("r.__run")).alias("__cum")))
     picks = []
     for name, (num, den) in QUANTILES.items():
         target = _rank_at(F.col("n"), num, den)
         picks.append(F.min_by(F.col(value), F.when(F.col("__cum") >= target, F.col("__cum")))
                      .alias(name))
-    return running.groupBy(*keys).agg(F.first("n").alias("n"), *picks)
+    return ranked.groupBy(*keys).agg(F.first("n").alias("n"), *picks)
 
 
 def approx_quantiles(prices: DataFrame, keys: Sequence[str], value: str = "winprice",

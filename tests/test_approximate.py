@@ -78,3 +78,22 @@ def test_heavy_hitters_bounded_counters_on_skewed_input(spark):
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 3000) <= n / 51 * 1.0 + 1
     assert math.isclose(got["warm"], 150, abs_tol=n / 51 + 1)
+
+
+def test_exact_quantiles_across_many_slices(spark):
+    from adlens.operators.quantiles import exact_quantiles
+    # one group holds most rows and spans several range slices
+    rows = [("big", float(v % 997)) for v in range(20000)] + [("small", 5.0), ("small", 1.0)]
+    rows += [(None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, winprice double")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r.g: (r.n, r.p50, r.p90, r.p99) for r in exact_quantiles(df, ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {}
+    for g in ("big", "small", None):
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        expected[g] = (n, vals[-(-n // 2) - 1], vals[-(-9 * n // 10) - 1], vals[-(-99 * n // 100) - 1])
+    assert got == expected
