@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.kpi import win
+from adlens.session import cut_lineage
 
 QUANTILES = {"p50": (1, 2), "p90": (9, 10), "p99": (99, 100)}
 
@@ -32,7 +33,7 @@ def exact_quantiles(prices: DataFrame, keys: Sequence[str], value: str = "winpri
        the map side;
     2. those counts are range-partitioned on (keys, value), so every task
        holds one contiguous slice of the sorted order (a large group spans
-       several tasks);
+       several tasks), and checkpointed with their slice number;
     3. each slice's total per group gives, through a window over the small
        table of slice totals, the number of rows before the slice;
     4. a running count inside each slice plus that offset is the rank of
@@ -40,8 +41,9 @@ def exact_quantiles(prices: DataFrame, keys: Sequence[str], value: str = "winpri
        ceil(q * n), computed in exact integer arithmetic.
     """
     counted = prices.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    ranged = (counted.repartitionByRange(*keys, value)
-              .withColumn("__slice", F.spark_partition_id()))
+    # Materialised once, so both uses below see the same slice numbers.
+    ranged = cut_lineage(counted.repartitionByRange(*keys, value)
+                         .withColumn("__slice", F.spark_partition_id()))
     slice_totals = ranged.groupBy("__slice", *keys).agg(F.sum("__c").alias("__s"))
     before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(
         Window.unboundedPreceding, -1)
