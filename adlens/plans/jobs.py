@@ -19,7 +19,12 @@ from adlens.operators.apps import media_kpis
 from adlens.plans import area_reports
 from adlens.plans.dictionary import published_store
 from adlens.plans.ingest_jobs import write_typed_log
-from adlens.schema import AREA_REPORT_TABLE, MEDIA_REPORT_TABLE, REGION_REPORT_TABLE
+from adlens.schema import (
+    AREA_REPORT_TABLE,
+    KPI_COLUMNS,
+    MEDIA_REPORT_TABLE,
+    REGION_REPORT_TABLE,
+)
 from adlens.session import cut_lineage, new_job_dir
 from adlens.sources.app_dict import read_store, write_store_snapshot
 from adlens.sources.log import read_log
@@ -118,7 +123,7 @@ def merge_daily_area_report(log: DataFrame, table_path: str) -> None:
 
 
 def read_daily_area_report(spark: SparkSession, table_path: str) -> DataFrame:
-    from adlens.schema import KPI_COLUMNS
+    """The daily area table with its key columns first."""
     df = spark.read.option("basePath", table_path).parquet(table_path)
     return df.select(F.col("event_date").cast("date"), "provincename", "cityname", *KPI_COLUMNS)
 
