@@ -15,7 +15,7 @@ def _type_name(dt: T.DataType) -> str:
 
 
 # Text longer than this many characters is counted by digest in the profile.
-LONG_TEXT = 32
+LONG_TEXT = 64
 
 
 def column_profile(log: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every adlens job relies on.  Adaptive execution re-plans joins
 # and coalesces shuffle partitions from runtime sizes, and splits skewed
-# partitions (one app id can carry a large share of all rows).
+# partitions (one app id can carry a large share of all rows).  The web UI
+# is off: batch jobs report through logs and event logs instead.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
