@@ -136,3 +136,22 @@ def test_sql_registration_supports_select_and_group_by(spark):
         "SELECT app_name_of(appid, appname) AS appName, count(*) AS n FROM log "
         "WHERE appid <> '' OR appname <> '' GROUP BY app_name_of(appid, appname)").collect()}
     assert got == {"Alpha": 3, "Beta": 1, "Gamma": 1, None: 2, "Own": 1, " ": 1}
+
+
+def test_last_dictionary_line_wins_across_file_splits(spark, tmp_path):
+    from adlens.sources.app_dict import read_dict_files
+    lines = [f"c\tname{i}\tpkg\tv\tapp{i % 7}" for i in range(2000)]
+    path = tmp_path / "dict.txt"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_dict_files(spark, str(path))
+        assert read.rdd.getNumPartitions() > 5
+        got = {r.appid: r.appname for r in file_dictionary(read).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {}
+    for i in range(2000):
+        expected[f"app{i % 7}"] = f"name{i}"
+    assert got == expected
