@@ -106,6 +106,13 @@ def media_kpis(log: DataFrame, names: DataFrame, on_miss: str, rules: str,
     """
     keys = list(keys)
     partial = kpi_partial_report(identified_rows(log), [*keys, "appid", "appname"], rules)
-    named = resolve_app_names(partial, names, on_miss=on_miss, output=name_col)
+    return media_kpis_from_partials(partial, names, on_miss, keys, name_col)
+
+
+def media_kpis_from_partials(partial: DataFrame, names: DataFrame, on_miss: str,
+                             keys: Sequence[str] = (), name_col: str = "appName") -> DataFrame:
+    """Finish a media report from partial KPI rows keyed by (keys, appid, appname)."""
+    keys = list(keys)
+    named = resolve_app_names(identified_rows(partial), names, on_miss=on_miss, output=name_col)
     return finish_partial_report(named.select(*keys, name_col, *PARTIAL_COLUMNS),
                                  [*keys, name_col])

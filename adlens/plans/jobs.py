@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from adlens import tables
 from adlens.functions.times import event_date
-from adlens.operators.apps import media_kpis
+from adlens.functions.kpi import PARTIAL_COLUMNS, kpi_partial_aggregates
+from adlens.operators.apps import media_kpis, media_kpis_from_partials
+from adlens.operators.kpis import finish_partial_report
 from adlens.plans import area_reports
 from adlens.plans.dictionary import published_store
 from adlens.plans.ingest_jobs import write_typed_log
@@ -31,6 +33,9 @@ from adlens.sources.log import read_log
 from adlens.sources.sinks import write_jdbc, write_json_lines, write_parquet
 
 
+REGION = ["provincename", "cityname"]
+
+
 @dataclass
 class JdbcTarget:
     """Where report tables are written: a JDBC URL and connection properties."""
@@ -40,6 +45,8 @@ class JdbcTarget:
 
 
 def _sink(report: DataFrame, table: str, jdbc: JdbcTarget | None, path: str | None) -> None:
+    if jdbc is not None and path is not None:
+        report = cut_lineage(report)
     if jdbc is not None:
         write_jdbc(report, jdbc.url, table, jdbc.properties, writers=jdbc.writers)
     if path is not None:
@@ -107,9 +114,6 @@ def ingest_then_media_report_job(spark: SparkSession, lines: DataFrame, dict_lin
                             on_miss="null", rules="independent", jdbc=jdbc, path=report_path)
 
 
-DAILY_AREA_KEYS = ["event_date", "provincename", "cityname"]
-
-
 def merge_daily_area_report(log: DataFrame, table_path: str) -> None:
     """Upsert the daily area KPIs of ``log``'s dates into the table at ``table_path``.
 
@@ -172,18 +176,34 @@ def daily_batch_run_job(spark: SparkSession, raw_lines: DataFrame, history: Data
     store snapshot (``app_dict_store``), the region counts as JSON lines
     (``region_counts``), and the area and media reports (``area_kpis``,
     ``media_kpis``), each also written to its database table when ``jdbc``
-    is given.  Reports cover the history log plus the newly ingested day.
-    Returns one row per output with its row count.
+    is given.  Reports cover the history log plus the newly ingested day;
+    the log is scanned and shuffled once for all three of them.  Returns
+    one row per output with its row count.
     """
     day_path = f"{out_root}/log_day"
     write_typed_log(raw_lines.select("value"), day_path)
     store_snapshot = f"{out_root}/app_dict_store"
     write_store_snapshot(published_store(read_store(spark, store_path), dict_lines), store_snapshot)
     log = history.unionByName(read_log(spark, day_path))
-    region_report_job(spark, log, f"{out_root}/region_counts", jdbc)
-    area_report_job(log, "independent", jdbc, f"{out_root}/area_kpis")
-    media_report_job(log, read_store(spark, store_snapshot), "null", "independent", jdbc,
-                     f"{out_root}/media_kpis")
+    # One pass over the log: counts and partial KPIs per region and app,
+    # from which all three reports are finished.
+    keys = ["provincename", "cityname", "appid", "appname"]
+    partial = cut_lineage(log.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("ct"), *kpi_partial_aggregates("independent")))
+    region = (partial.groupBy(*REGION).agg(F.sum("ct").alias("ct"))
+              .select("ct", *REGION))
+    write_json_lines(region, f"{out_root}/region_counts", files=1)
+    area = finish_partial_report(partial.select(*REGION, *PARTIAL_COLUMNS), REGION)
+    media = media_kpis_from_partials(partial.select("appid", "appname", *PARTIAL_COLUMNS),
+                                     read_store(spark, store_snapshot), on_miss="null")
+    write_parquet(area, f"{out_root}/area_kpis")
+    write_parquet(media, f"{out_root}/media_kpis")
+    if jdbc is not None:
+        write_jdbc(region, jdbc.url, REGION_REPORT_TABLE, jdbc.properties, writers=jdbc.writers)
+        write_jdbc(spark.read.parquet(f"{out_root}/area_kpis"), jdbc.url, AREA_REPORT_TABLE,
+                   jdbc.properties, writers=jdbc.writers)
+        write_jdbc(spark.read.parquet(f"{out_root}/media_kpis"), jdbc.url, MEDIA_REPORT_TABLE,
+                   jdbc.properties, writers=jdbc.writers)
     outputs = [("log_day", spark.read.parquet(day_path)),
                ("app_dict_store", spark.read.parquet(store_snapshot)),
                ("region_counts", spark.read.json(f"{out_root}/region_counts")),
