@@ -8,6 +8,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -48,6 +51,15 @@ def start_ingest(lines: DataFrame, output_path: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+def _drop_partition_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the first copy of each line text within one partition of a micro-batch."""
+    seen: set = set()
+    for batch in batches:
+        fresh = batch[~batch["value"].isin(seen)].drop_duplicates("value")
+        seen.update(fresh["value"])
+        yield fresh
+
+
 def start_dedup_ingest(lines: DataFrame, output_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Ingest only the first arrival of each distinct kept line text.
@@ -56,11 +68,16 @@ def start_dedup_ingest(lines: DataFrame, output_path: str, checkpoint: str,
     keyed by the SHA-256 digest of the line text so that state holds 32
     bytes per distinct line rather than the line itself; lines differing in
     any byte, a trailing carriage return included, have different digests.
+    Streaming de-duplication has no map-side combine, so copies are first
+    dropped within each partition of a micro-batch (a stateless step):
+    however many copies of one line arrive, at most one per partition
+    reaches the state store's shuffle.
     """
-    keyed = (ingest.kept(ingest.with_fields(lines.select("value")))
-             .withColumn("__line_key", F.sha2(F.col("value"), 256))
+    kept = ingest.kept(ingest.with_fields(lines.select("value"))).select("value")
+    local = kept.mapInPandas(_drop_partition_copies, schema="value string")
+    keyed = (local.withColumn("__line_key", F.sha2(F.col("value"), 256))
              .dropDuplicates(["__line_key"]))
-    typed = keyed.select(*ingest.typed_columns("lenient"))
+    typed = ingest.parse_log(keyed.select("value"), mode="lenient")
     writer = (typed.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)

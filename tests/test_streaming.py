@@ -117,3 +117,14 @@ def test_text_file_stream_ingest_resumes(spark, tmp_path):
     jobs.start_ingest(sources.raw_text_stream(spark, str(landing)), out, ckpt, ONCE).awaitTermination()
     got = sorted(r.sessionid for r in spark.read.schema(LOG_SCHEMA).parquet(out).collect())
     assert got == ["t1", "t2", "t3"]
+
+
+def test_copies_are_dropped_within_a_partition_before_the_state_shuffle():
+    import pandas as pd
+
+    from adlens.streaming.jobs import _drop_partition_copies
+    # a made-up hot line arriving thousands of times across batches of one partition
+    batches = [pd.DataFrame({"value": ["hot"] * 1000 + ["a", "b"]}),
+               pd.DataFrame({"value": ["hot"] * 2000 + ["a", "c", "c\r"]})]
+    out = pd.concat(list(_drop_partition_copies(iter(batches))))
+    assert sorted(out["value"]) == ["a", "b", "c", "c\r", "hot"]
