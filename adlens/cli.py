@@ -8,6 +8,8 @@ Examples::
     python -m adlens.cli region-report /data/ad_log /data/reports/region --jdbc-url jdbc:mysql://db/rpt
     python -m adlens.cli area-report /data/ad_log --rules exclusive --out /data/reports/area
     python -m adlens.cli media-report /data/ad_log --store /data/store/v2 --out /data/reports/media
+    python -m adlens.cli stream-ingest /landing/raw /data/ad_log_stream /chk/ingest --text
+    python -m adlens.cli stream-area-report /landing/raw /data/reports/area_live /chk/area --text
 
 Database passwords are read from the environment variable named by
 ``--jdbc-password-env`` and never passed on the command line.
@@ -29,6 +31,8 @@ from adlens.sources.app_dict import read_dict_files, read_store
 from adlens.sources.log import read_log
 from adlens.operators.profile import require_log_schema
 from adlens.sources.sinks import PARQUET_CODECS
+from adlens.streaming import jobs as stream_jobs
+from adlens.streaming.sources import raw_line_stream, raw_text_stream
 
 
 def _jdbc(args) -> JdbcTarget | None:
@@ -87,12 +91,39 @@ def parser() -> argparse.ArgumentParser:
     src.add_argument("--store", help="store snapshot: name else NULL, independent rules")
     p.add_argument("--out")
     _add_jdbc(p)
+
+    for name, help_text in (("stream-ingest", "continuously ingest arriving raw files"),
+                            ("stream-dedup-ingest", "ingest only the first copy of each line"),
+                            ("stream-area-report", "keep the area KPI report current"),
+                            ("stream-region-counts", "keep region row counts current")):
+        p = sub.add_parser(name, help=help_text)
+        p.add_argument("landing", help="folder where raw files arrive")
+        p.add_argument("output")
+        p.add_argument("checkpoint", help="query checkpoint folder (shared storage)")
+        p.add_argument("--text", action="store_true",
+                       help="arriving files are raw text (default: Parquet line files)")
+        p.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+        p.add_argument("--every", default="1 minute", help="trigger interval")
     return ap
 
 
+def _stream(spark, args) -> int:
+    reader = raw_text_stream if args.text else raw_line_stream
+    lines = reader(spark, args.landing)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    start = {"stream-ingest": stream_jobs.start_ingest,
+             "stream-dedup-ingest": stream_jobs.start_dedup_ingest,
+             "stream-area-report": stream_jobs.start_area_kpis,
+             "stream-region-counts": stream_jobs.start_region_counts}[args.command]
+    start(lines, args.output, args.checkpoint, trigger).awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(app_name=f"adlens-{args.command}")
+    if args.command.startswith("stream-"):
+        return _stream(spark, args)
     if args.command == "ingest":
         keys = [k for k in args.partition_by.split(",") if k]
         ingest_job(spark, args.input, args.output, codec=args.codec,

@@ -40,3 +40,15 @@ def test_cli_ingest_reports_and_dictionary(spark, tmp_path):
 
     with pytest.raises(SystemExit):
         cli.main(["ingest", str(raw), "zip", log_dir])
+
+
+def test_cli_stream_ingest_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "node00.log").write_text(raw_line({0: "a"}) + "\n" + raw_line({0: "b"}) + "\n",
+                                        encoding="utf-8")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    args = ["stream-ingest", str(landing), out, ckpt, "--text", "--once"]
+    assert cli.main(args) == 0
+    assert cli.main(args) == 0
+    assert sorted(r.sessionid for r in read_log(spark, out).collect()) == ["a", "b"]
