@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 # sketch keeps 2^14 registers (about 12 KB) per group and a 5% error is five
 # standard deviations away; small groups are counted almost exactly.
 APPROX_RSD = 0.01
+# The sketch hashes its input with a fixed seed, so device ids that happen
+# (or are made) to share sketch registers would be undercounted in every
+# run.  Feeding it a salted 64-bit hash of the id instead spreads them
+# independently of how the ids were formed.
+SKETCH_SALT = "adlens-device"
 
 
 def device_id(col: str = "uuid") -> Column:
@@ -36,6 +41,9 @@ def approx_distinct_devices(log: DataFrame, keys: Sequence[str], rsd: float = AP
     """Approximate distinct devices per key with a mergeable HyperLogLog++ sketch.
 
     One shuffle of fixed-size sketches; each group's estimate depends only
-    on its own rows.
+    on its own rows.  The sketch sees a salted hash of the device id (NULL
+    stays NULL, so rows without a device are not counted).
     """
-    return log.groupBy(*keys).agg(F.approx_count_distinct(device_id(), rsd).alias("devices"))
+    device = device_id()
+    hashed = F.when(device.isNotNull(), F.xxhash64(F.lit(SKETCH_SALT), device))
+    return log.groupBy(*keys).agg(F.approx_count_distinct(hashed, rsd).alias("devices"))

@@ -13,7 +13,9 @@ from tests.conftest import tables_dir
 FOLDERS = ["sf0.01", "odd"]
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+# sf0.1 holds an app whose device ids share sketch registers under the
+# sketch's own fixed-seed hash; the salted input must still meet the bound.
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
 @pytest.mark.parametrize("approx,exact", [
     (insights.approx_distinct_devices_per_app, insights.distinct_devices_per_app),
     (insights.approx_distinct_devices_per_region, insights.distinct_devices_per_region),
