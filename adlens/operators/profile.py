@@ -28,7 +28,7 @@ def column_profile(log: DataFrame) -> DataFrame:
     the shuffle).  The per-column figures are then sums over those counts.
     This avoids Spark's expand plan for many distinct aggregates, which
     would copy every row once per column with all columns attached.  Text
-    longer than ``LONG_TEXT`` characters is carried as its 128-bit digest.
+    longer than ``LONG_TEXT`` characters is carried as its SHA-256 digest.
     """
     fields = log.schema.fields
     none_s, none_b = F.lit(None).cast("string"), F.lit(None).cast("binary")
@@ -37,9 +37,9 @@ def column_profile(log: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         is_str = isinstance(f.dataType, T.StringType)
         is_int = isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
-        # Long text travels as its 16-byte MD5 digest; short text as itself.
+        # Long text travels as its 32-byte SHA-256 digest; short text as itself.
         short = F.when(F.length(c) <= LONG_TEXT, c) if is_str else none_s
-        digest = F.when(F.length(c) > LONG_TEXT, F.unhex(F.md5(c))) if is_str else none_b
+        digest = F.when(F.length(c) > LONG_TEXT, F.unhex(F.sha2(c, 256))) if is_str else none_b
         return F.struct(
             F.lit(i).alias("pos"), short.alias("s"), digest.alias("h"),
             (c.cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("i"),
