@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     # Iterative jobs checkpoint every round; let Spark remove the files of
     # rounds that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (seen lines, running reports) kept on local disk with
+    # RocksDB instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
