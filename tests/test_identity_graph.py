@@ -83,3 +83,21 @@ def test_identity_graph_on_table(spark):
     graph, apps = _brute(rows)
     assert {tuple(r) for r in identity_graph(log).collect()} == graph
     assert {tuple(r) for r in stitched_devices(log).collect()} == apps
+
+
+def test_long_chain_and_hub_converge(spark):
+    # a made-up chain of 1,500 identifiers linked pairwise across rows, in shuffled order,
+    # and a made-up hub identifier shared by 300 otherwise separate devices
+    import random
+    rng = random.Random(7)
+    chain = [{"appid": "c", "imei": f"i{i:05d}", "androidid": f"a{i:05d}"} for i in range(750)]
+    chain += [{"appid": "c", "androidid": f"a{i:05d}", "imei": f"i{i + 1:05d}"} for i in range(749)]
+    hub = [{"appid": "h", "mac": "hub", "idfa": f"d{i}"} for i in range(300)]
+    rows = chain + hub
+    rng.shuffle(rows)
+    graph, apps = _brute(rows)
+    got = {tuple(r) for r in identity_graph(log_rows(spark, rows)).collect()}
+    assert got == graph
+    sizes = {r[3] for r in got}
+    assert sizes == {1500, 301}
+    assert {tuple(r) for r in stitched_devices(log_rows(spark, rows)).collect()} == apps
