@@ -25,10 +25,17 @@ import sys
 from adlens.functions.kpi import RULE_SETS
 from adlens.plans.dictionary import file_dictionary, publish_app_dict_job
 from adlens.plans.ingest_jobs import ingest_job
-from adlens.plans.jobs import JdbcTarget, area_report_job, media_report_job, region_report_job
+from adlens.plans.jobs import (
+    JdbcTarget,
+    area_report_job,
+    daily_batch_run_job,
+    media_report_job,
+    region_report_job,
+)
 from adlens.session import build_session
 from adlens.sources.app_dict import read_dict_files, read_store
 from adlens.sources.log import read_log
+from adlens.sources.raw_log import read_raw_log
 from adlens.operators.profile import require_log_schema
 from adlens.sources.sinks import PARQUET_CODECS
 from adlens.streaming import jobs as stream_jobs
@@ -92,6 +99,15 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--out")
     _add_jdbc(p)
 
+    p = sub.add_parser("daily-run", help="ingest a day, publish the dictionary, write the reports")
+    p.add_argument("raw", help="the day's raw log files (file, folder or glob)")
+    p.add_argument("history", help="typed log the reports also cover")
+    p.add_argument("store", help="current store snapshot (read only)")
+    p.add_argument("out_root", help="new folder for the day's outputs")
+    p.add_argument("--dict", action="append", default=[],
+                   help="dictionary file(s) of one batch; repeat in batch order")
+    _add_jdbc(p)
+
     for name, help_text in (("stream-ingest", "continuously ingest arriving raw files"),
                             ("stream-dedup-ingest", "ingest only the first copy of each line"),
                             ("stream-area-report", "keep the area KPI report current"),
@@ -128,6 +144,18 @@ def main(argv: list[str] | None = None) -> int:
         keys = [k for k in args.partition_by.split(",") if k]
         ingest_job(spark, args.input, args.output, codec=args.codec,
                    mode="strict" if args.strict else "lenient", partition_by=keys)
+    elif args.command == "daily-run":
+        raw = read_raw_log(spark, args.raw).select("value")
+        batches = [read_dict_files(spark, path, batch=i + 1) for i, path in enumerate(args.dict)]
+        dict_lines = batches[0] if batches else None
+        for more in batches[1:]:
+            dict_lines = dict_lines.unionByName(more)
+        if dict_lines is None:
+            dict_lines = spark.createDataFrame([], "line_id bigint, batch int, value string")
+        summary = daily_batch_run_job(spark, raw, read_log(spark, args.history), dict_lines,
+                                      args.store, args.out_root, _jdbc(args))
+        for row in summary.collect():
+            print(f"{row.output}\t{row.rows}")
     elif args.command == "publish-dict":
         lines = read_dict_files(spark, args.dict_files, batch=args.batch)
         publish_app_dict_job(spark, args.store, lines, args.snapshot)

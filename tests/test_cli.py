@@ -52,3 +52,25 @@ def test_cli_stream_ingest_once(spark, tmp_path):
     assert cli.main(args) == 0
     assert cli.main(args) == 0
     assert sorted(r.sessionid for r in read_log(spark, out).collect()) == ["a", "b"]
+
+
+def test_cli_daily_run(spark, tmp_path, capsys):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "node00.log").write_text("\n".join([
+        raw_line({24: "P1", 25: "C1", 13: "a1", 14: ""}),
+        raw_line({24: "P2", 25: "C1", 13: "a2", 14: ""}), "short"]) + "\n", encoding="utf-8")
+    history = str(tmp_path / "history")
+    cli.main(["ingest", str(raw), "snappy", history])
+    store0 = str(tmp_path / "store0")
+    spark.createDataFrame([("a1", "Old")], "appid string, appname string").write.parquet(store0)
+    (tmp_path / "b1.txt").write_text("x\tAlpha\tx\tx\ta1\n", encoding="utf-8")
+    (tmp_path / "b2.txt").write_text("x\tBeta\tx\tx\ta2\n", encoding="utf-8")
+    capsys.readouterr()
+    cli.main(["daily-run", str(raw), history, store0, str(tmp_path / "day"),
+              "--dict", str(tmp_path / "b1.txt"), "--dict", str(tmp_path / "b2.txt")])
+    lines = dict(x.split("\t") for x in capsys.readouterr().out.strip().splitlines())
+    assert lines == {"log_day": "2", "app_dict_store": "2", "region_counts": "2",
+                     "area_kpis": "2", "media_kpis": "2"}
+    media = {r.appName: r.rawReq for r in spark.read.parquet(str(tmp_path / "day/media_kpis")).collect()}
+    assert media == {"Alpha": 2, "Beta": 2}
