@@ -69,3 +69,25 @@ def test_upsert_is_idempotent_and_keeps_absent_ids(spark, old, new):
         kept[k] = v
     assert once == kept
     assert "" not in once.values()
+
+
+ids = st.sampled_from(["a1", "a2", " a1", "", None])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(ids, st.sampled_from(["n", "", " ", None])), max_size=20),
+       st.lists(st.tuples(st.sampled_from(["a1", "a2", "", " a1"]), names), max_size=10),
+       st.sampled_from(["id", "null"]))
+def test_name_backfill_keeps_every_row(spark, rows, dictionary, on_miss):
+    from adlens.operators.apps import resolve_app_names
+    log = spark.createDataFrame(rows, "appid string, appname string")
+    lookup = latest_per_id(spark.createDataFrame(
+        [(i, a, n) for i, (a, n) in enumerate(dictionary)], "line_id bigint, appid string, appname string"))
+    out = resolve_app_names(log, lookup, on_miss=on_miss).collect()
+    assert len(out) == len(rows)
+    table = {r.appid: r.appname for r in lookup.collect()}
+    for r in out:
+        own = r.appname if r.appname not in (None, "") else None
+        fallback = r.appid if on_miss == "id" else None
+        expected = own if own is not None else table.get(r.appid, fallback) if r.appid is not None else fallback
+        assert r.app_name == expected
