@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,32 +23,34 @@ LONG_TEXT = 64
 def column_profile(log: DataFrame) -> DataFrame:
     """One row per column: NULLs, empty values ('' or 0) and distinct non-NULL values.
 
-    A single pass: every row is unpivoted into (position, value) pairs, the
-    value kept in a typed slot so doubles compare by value with all NaNs
-    equal, and the pairs are counted per distinct (position, value) with
-    map-side partial aggregation (a column with few values collapses before
-    the shuffle).  The per-column figures are then sums over those counts.
-    This avoids Spark's expand plan for many distinct aggregates, which
-    would copy every row once per column with all columns attached.  Text
-    longer than ``LONG_TEXT`` characters is carried as its SHA-256 digest.
+    One aggregate over the union of 85 single-column projections of the log:
+    each branch reads only its own column from Parquet (column pruning), so
+    the data is read once in total, and every (position, value) pair is
+    counted with map-side partial aggregation (a column with few values
+    collapses before the single shuffle).  Values sit in typed slots so
+    doubles compare by value with all NaNs equal; text longer than
+    ``LONG_TEXT`` characters travels as its SHA-256 digest.  The per-column
+    figures are then sums over those counts.  This avoids Spark's expand
+    plan for many distinct aggregates, which copies every row once per
+    column with all columns attached.
     """
     fields = log.schema.fields
     none_s, none_b = F.lit(None).cast("string"), F.lit(None).cast("binary")
+    none_i, none_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
 
-    def slot(i: int, f: T.StructField) -> Column:
+    def branch(i: int, f: T.StructField) -> DataFrame:
         c = F.col(f"`{f.name}`")
         is_str = isinstance(f.dataType, T.StringType)
         is_int = isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
-        # Long text travels as its 32-byte SHA-256 digest; short text as itself.
         short = F.when(F.length(c) <= LONG_TEXT, c) if is_str else none_s
         digest = F.when(F.length(c) > LONG_TEXT, F.unhex(F.sha2(c, 256))) if is_str else none_b
-        return F.struct(
-            F.lit(i).alias("pos"), short.alias("s"), digest.alias("h"),
-            (c.cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("i"),
-            (c.cast("double") if not (is_str or is_int) else F.lit(None).cast("double")).alias("d"))
+        whole = c.cast("bigint") if is_int else none_i
+        real = c.cast("double") if not (is_str or is_int) else none_d
+        return log.select(F.lit(i).alias("pos"), short.alias("s"), digest.alias("h"),
+                          whole.alias("i"), real.alias("d"))
 
-    pairs = log.select(F.explode(F.array(*[slot(i, f) for i, f in enumerate(fields)])).alias("v"))
-    counted = pairs.groupBy("v.pos", "v.s", "v.h", "v.i", "v.d").agg(F.count(F.lit(1)).alias("n"))
+    pairs = reduce(DataFrame.unionAll, [branch(i, f) for i, f in enumerate(fields)])
+    counted = pairs.groupBy("pos", "s", "h", "i", "d").agg(F.count(F.lit(1)).alias("n"))
     is_null = (F.col("s").isNull() & F.col("h").isNull() & F.col("i").isNull()
                & F.col("d").isNull())
     is_empty = F.coalesce((F.col("s") == "") | (F.col("i") == 0) | (F.col("d") == 0), F.lit(False))
