@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _parts(text: Column) -> list[Column]:
+    """Year, month, day, hour, minute and second of ``yyyy-MM-dd HH:mm:ss`` text."""
+    return [F.substring(text, pos, length).cast("int") for pos, length in
+            ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+
+
 def event_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP_NTZ, NULL for anything else.
 
     Read with no time zone.  Text that has the shape but names no real time
     (month 13, 30 February, hour 24) is NULL as well.
     """
-    parts = [F.substring(text, pos, length).cast("int") for pos, length in
-             ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
-    seconds = F.substring(text, 18, 2).cast("int")
-    made = F.try_make_timestamp_ntz(*parts, seconds.cast("decimal(16,6)"))
+    y, mo, d, h, mi, sec = _parts(text)
+    made = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(16,6)"))
     # make_timestamp would roll second 60 over into the next minute.
-    return F.when(text.rlike(EVENT_TIME_SHAPE) & (seconds < 60), made)
+    return F.when(text.rlike(EVENT_TIME_SHAPE) & (sec < 60), made)
 
 
 def hour_start(ts: Column) -> Column:
@@ -35,8 +39,14 @@ def hour_start(ts: Column) -> Column:
 
 
 def event_hour(text: Column) -> Column:
-    """Event time truncated to the hour (TIMESTAMP_NTZ) or NULL."""
-    return hour_start(event_time(text))
+    """Event time truncated to the hour (TIMESTAMP_NTZ) or NULL.
+
+    Built from the same text fields as the event time (shared by common
+    subexpression elimination) rather than by taking the time apart again.
+    """
+    y, mo, d, h, _, _ = _parts(text)
+    start = F.make_timestamp_ntz(y, mo, d, h, F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    return F.when(event_time(text).isNotNull(), start)
 
 
 def event_date(text: Column) -> Column:
