@@ -1,4 +1,7 @@
-"""The command-line jobs, run in-process on files the test writes."""
+"""The command-line jobs, run in-process on files the test writes.
+
+All log lines, dictionary files and store rows here are made up for the tests.
+"""
 
 import json
 

@@ -40,6 +40,7 @@ def test_parquet_codec_round_trip_keeps_rows(spark, tmp_path, codec):
 
 
 def test_partitioned_round_trip_keeps_odd_keys(spark, tmp_path):
+    # made-up region names, including empty, digit-only, Chinese and path-like keys
     rows = [{"sessionid": "1", "provincename": "", "cityname": "", "title": "t" * 5000},
             {"sessionid": "2", "provincename": "01", "cityname": "007"},
             {"sessionid": "3", "provincename": "岚璇省", "cityname": "涞珩市 "},

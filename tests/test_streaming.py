@@ -1,4 +1,7 @@
-"""Streaming jobs over small landed files, with stops and restarts between arrivals."""
+"""Streaming jobs over small landed files, with stops and restarts between arrivals.
+
+The landed lines and dictionary batches are made up for the tests.
+"""
 
 from adlens.operators import ingest
 from adlens.plans.area_reports import area_kpis
