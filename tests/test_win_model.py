@@ -13,8 +13,10 @@ def test_win_model_quality_and_persistence(spark, tmp_path):
     train = tables.ad_log(spark, tables_dir("sf0.1"))
     held_out = tables.ad_log(spark, tables_dir("sf0.01"))
     path = str(tmp_path / "model")
-    model, training_auc = train_win_model(train, path)
+    model, training_auc = train_win_model(train, path, str(tmp_path / "metrics"))
     assert training_auc >= 0.75
+    metrics = spark.read.json(str(tmp_path / "metrics")).first()
+    assert metrics.training_auc == training_auc and metrics.training_rows > 0
     scored = score_bids(PipelineModel.load(path), held_out)
     assert win_model.auc(scored) >= 0.75
     bounds = scored.agg(F.min("p_win"), F.max("p_win")).first()
