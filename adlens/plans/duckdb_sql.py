@@ -469,3 +469,46 @@ SELECT appid, appname, batch AS from_batch,
        lead(batch) OVER (PARTITION BY appid ORDER BY batch) - 1 AS to_batch
 FROM changes
 """
+
+# --- Identity graph -----------------------------------------------------------
+
+_ID_KINDS = ["imei", "androidid", "mac", "idfa", "openudid"]
+
+
+def _valid_id(kind: str) -> str:
+    cond = f"{kind} IS NOT NULL AND {kind} <> '' AND NOT regexp_full_match({kind}, '[0:\\-]+')"
+    if kind == "mac":
+        cond += " AND mac <> '02:00:00:00:00:00'"
+    return cond
+
+
+_ROW_NODES = " UNION ALL ".join(
+    f"SELECT rid, appid, '{k}:' || {k} AS node FROM ids WHERE {_valid_id(k)}" for k in _ID_KINDS)
+
+_IDENTITY_CLOSURE = f"""
+ids AS (SELECT row_number() OVER () AS rid, appid, {", ".join(_ID_KINDS)} FROM ad_log),
+row_nodes AS ({_ROW_NODES}),
+edges AS (SELECT DISTINCT a.node AS src, b.node AS dst
+          FROM row_nodes a JOIN row_nodes b ON a.rid = b.rid),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+comp AS (SELECT src AS node, min(dst) AS component FROM reach GROUP BY src)
+"""
+
+IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_IDENTITY_CLOSURE},
+sizes AS (SELECT component, count(*) AS component_size FROM comp GROUP BY component)
+SELECT split_part(c.node, ':', 1) AS id_kind, substr(c.node, strpos(c.node, ':') + 1) AS id_value,
+       c.component, s.component_size
+FROM comp c JOIN sizes s ON c.component = s.component
+"""
+
+STITCHED_DEVICES_PER_APP_SQL = f"""
+WITH RECURSIVE {_IDENTITY_CLOSURE},
+anchors AS (SELECT rid, any_value(appid) AS appid, min(node) AS node FROM row_nodes GROUP BY rid)
+SELECT a.appid, count(DISTINCT c.component) AS devices, count(*) AS rows
+FROM anchors a JOIN comp c ON a.node = c.node
+GROUP BY a.appid
+"""
