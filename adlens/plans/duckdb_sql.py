@@ -512,3 +512,21 @@ SELECT a.appid, count(DISTINCT c.component) AS devices, count(*) AS rows
 FROM anchors a JOIN comp c ON a.node = c.node
 GROUP BY a.appid
 """
+
+# --- Nightly run ---------------------------------------------------------------
+
+_NIGHTLY_LOG = (f"SELECT provincename, cityname, appid, appname FROM ad_log UNION ALL "
+                f"SELECT provincename, cityname, appid, appname FROM ({LENIENT_INGEST_PREVIEW_SQL})")
+
+NIGHTLY_OUTPUT_ROWS_SQL = f"""
+WITH store AS ({PUBLISHED_STORE_SQL}), log AS ({_NIGHTLY_LOG}),
+regions AS (SELECT DISTINCT provincename, cityname FROM log),
+names AS (SELECT coalesce(nullif(l.appname, ''), s.appname) AS app_name
+          FROM log l LEFT JOIN store s ON l.appid = s.appid
+          WHERE l.appid <> '' OR l.appname <> '' GROUP BY 1)
+SELECT 'log_day' AS output, (SELECT count(*) FROM ({LENIENT_INGEST_PREVIEW_SQL})) AS rows
+UNION ALL SELECT 'app_dict_store', (SELECT count(*) FROM store)
+UNION ALL SELECT 'region_counts', (SELECT count(*) FROM regions)
+UNION ALL SELECT 'area_kpis', (SELECT count(*) FROM regions)
+UNION ALL SELECT 'media_kpis', (SELECT count(*) FROM names)
+"""

@@ -25,3 +25,9 @@ def test_nightly_run_outputs(spark):
              f"SELECT coalesce(nullif(l.appname, ''), s.appname) FROM ({apps}) l "
              f"LEFT JOIN s ON l.appid = s.appid WHERE l.appid <> '' OR l.appname <> '' GROUP BY 1")
     assert summary["media_kpis"] == _count(folder, names)
+
+
+def test_nightly_run_matches_its_duckdb_statement(spark):
+    from tests.helpers import assert_same
+    folder = tables_dir("odd")
+    assert_same(daily_batch_run(spark, folder), folder, q.NIGHTLY_OUTPUT_ROWS_SQL)
