@@ -530,3 +530,22 @@ UNION ALL SELECT 'region_counts', (SELECT count(*) FROM regions)
 UNION ALL SELECT 'area_kpis', (SELECT count(*) FROM regions)
 UNION ALL SELECT 'media_kpis', (SELECT count(*) FROM names)
 """
+
+# --- Schema check ---------------------------------------------------------------
+
+_TYPE_WORDS = {"s": "string", "i": "int", "d": "double"}
+_EXPECTED_COLUMNS = ", ".join(
+    f"({i}, '{name}', '{_TYPE_WORDS[code]}')"
+    for i, (name, code) in enumerate(LOG_FIELD_CODES))
+
+LOG_SCHEMA_CHECK_SQL = f"""
+WITH expected(position, column_name, expected_type) AS (VALUES {_EXPECTED_COLUMNS}),
+found AS (
+  SELECT lower(column_name) AS name, ordinal_position - 1 AS pos,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS found_type
+  FROM information_schema.columns WHERE table_name = 'ad_log')
+SELECT CAST(e.position AS INTEGER) AS position, e.column_name, e.expected_type, f.found_type,
+       coalesce(f.found_type = e.expected_type AND f.pos = e.position, false) AS ok
+FROM expected e LEFT JOIN found f ON f.name = lower(e.column_name)
+"""

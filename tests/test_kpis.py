@@ -155,3 +155,19 @@ def test_last_dictionary_line_wins_across_file_splits(spark, tmp_path):
     for i in range(2000):
         expected[f"app{i % 7}"] = f"name{i}"
     assert got == expected
+
+
+def test_schema_check_flags_type_order_and_missing_columns(spark):
+    import pytest as _pytest
+
+    from adlens.operators.profile import require_log_schema, schema_check
+    log = golden_log(spark)
+    assert all(r.ok for r in schema_check(spark, log).collect())
+    require_log_schema(spark, log)
+    broken = (log.withColumn("adorderid", F.col("adorderid").cast("string"))
+              .withColumnRenamed("title", "TITLE").drop("mediatype"))
+    bad = {r.column_name: (r.found_type, r.ok) for r in schema_check(spark, broken).collect()
+           if not r.ok}
+    assert bad == {"adorderid": ("string", False), "mediatype": (None, False)}
+    with _pytest.raises(ValueError, match="adorderid"):
+        require_log_schema(spark, broken)
