@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 # Largest lookup table (rows) that is shipped to every task.  A dictionary of
 # app ids stays far below this; anything larger is joined by shuffle, where
-# adaptive execution splits skewed partitions.
+# adaptive execution splits skewed partitions.  A session can change the
+# bound with the setting below.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS_SETTING = "spark.adlens.maxBroadcastRows"
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``lookup`` for broadcast only when its measured row count is small.
 
-    The count runs one small job over the (already reduced) lookup table.
-    Above the bound the table is returned unhinted, so the join falls back to
-    a shuffle join, which adaptive execution may still convert at runtime.
+    The count runs one small job over the (already reduced) lookup table,
+    stopping after one row more than the bound.  Above the bound the table
+    is returned unhinted, so the join falls back to a shuffle join, which
+    adaptive execution may still convert at runtime.
     """
+    if max_rows is None:
+        setting = lookup.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
+        max_rows = int(setting) if setting else MAX_BROADCAST_ROWS
     rows = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if rows <= max_rows else lookup

@@ -59,3 +59,18 @@ def test_ranking_windows_run_on_aggregates(spark):
     plan = _plan(insights.top_cities_per_province(spark, tables_dir("sf0.01")))
     ops = {name: int(n) for n, name in reversed(re.findall(r"^\((\d+)\) (\w+)", plan, re.M))}
     assert ops["HashAggregate"] < ops["Window"]
+
+
+def test_lookup_is_broadcast_only_under_the_bound(spark):
+    from adlens.plans import media_reports
+    folder = tables_dir("sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(media_reports.app_name_or_null(spark, folder))
+        spark.conf.set("spark.adlens.maxBroadcastRows", "10")
+        assert "BroadcastHashJoin" not in _plan(media_reports.app_name_or_null(spark, folder))
+    finally:
+        spark.conf.unset("spark.adlens.maxBroadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
