@@ -127,3 +127,20 @@ def test_ingest_job_reads_compressed_text_and_checks_arguments(spark, tmp_path):
         check_ingest_args(str(src), str(src), "snappy")
     with pytest.raises(ValueError):
         check_ingest_args(str(src), out, "zip")
+
+
+def test_raw_reader_takes_gzip_and_globs(spark, tmp_path):
+    import gzip
+
+    from adlens.sources.raw_log import read_raw_log
+    for hour in ("00", "01"):
+        folder = tmp_path / "ad" / "2026-11-01" / hour
+        folder.mkdir(parents=True)
+        (folder / "node00.log.gz").write_bytes(gzip.compress((raw_line() + "\n").encode()))
+        (folder / "node01.log").write_text(raw_line() + "\nshort\n", encoding="utf-8")
+    lines = read_raw_log(spark, str(tmp_path / "ad" / "2026-11-01" / "*" / "*.log*"))
+    got = sorted((r.file_name.split("/")[-2] + "/" + r.file_name.split("/")[-1], r.value == "short")
+                 for r in lines.collect())
+    assert got == [("00/node00.log.gz", False), ("00/node01.log", False), ("00/node01.log", True),
+                   ("01/node00.log.gz", False), ("01/node01.log", False), ("01/node01.log", True)]
+    assert ingest.parse_log(lines).count() == 4
