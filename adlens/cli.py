@@ -64,6 +64,7 @@ def _add_jdbc(p: argparse.ArgumentParser) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The argument parser with one sub-command per job."""
     ap = argparse.ArgumentParser(prog="adlens", description=__doc__.splitlines()[0])
     sub = ap.add_subparsers(dest="command", required=True)
 
@@ -136,6 +137,7 @@ def _stream(spark, args) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     args = parser().parse_args(argv)
     spark = build_session(app_name=f"adlens-{args.command}")
     if args.command.startswith("stream-"):

@@ -51,15 +51,18 @@ def _true(cond: Column) -> Column:
 
 
 def req() -> Column:
+    """REQ: the row is an ad request."""
     return _true(F.col("requestmode") == 1)
 
 
 def bid() -> Column:
+    """BID: a valid, billable bid on an ad order."""
     return _true((F.col("iseffective") == 1) & (F.col("isbilling") == 1)
                  & (F.col("isbid") == 1) & (F.col("adorderid") != 0))
 
 
 def win() -> Column:
+    """WIN: a valid, billable won auction."""
     return _true((F.col("iseffective") == 1) & (F.col("isbilling") == 1)
                  & (F.col("iswin") == 1))
 

@@ -48,6 +48,7 @@ def features(entries: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> Data
 
 
 def model_pipeline() -> Pipeline:
+    """One-hot categories, assemble features, logistic regression."""
     cat_in = [f"{c}_cat" for c in CATEGORY_FEATURES]
     cat_out = [f"{c}_vec" for c in CATEGORY_FEATURES]
     encoder = OneHotEncoder(inputCols=cat_in, outputCols=cat_out, handleInvalid="keep",

@@ -10,6 +10,7 @@ PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "lzo", "brotli", "uncompresse
 
 
 def check_codec(codec: str) -> str:
+    """Normalise a Parquet codec name; unknown names are an error."""
     codec = (codec or "snappy").lower()
     if codec not in PARQUET_CODECS:
         raise ValueError(f"unknown Parquet codec {codec!r}; expected one of {PARQUET_CODECS}")

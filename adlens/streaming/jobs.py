@@ -110,6 +110,7 @@ def start_area_kpis(lines: DataFrame, table_path: str, checkpoint: str,
 
 
 def running_region_counts(lines: DataFrame) -> DataFrame:
+    """Streaming aggregate: kept rows per province and city so far."""
     typed = ingest.parse_log(lines.select("value"), mode="lenient")
     return (typed.groupBy("provincename", "cityname").agg(F.count(F.lit(1)).alias("ct"))
             .select("ct", "provincename", "cityname"))
@@ -143,6 +144,7 @@ def start_media_kpis(lines: DataFrame, store: DataFrame, table_path: str, checkp
 
 
 def late_flags(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
+    """Kept lines with their event time text and lateness flag."""
     return ingest.late_line_flags(lines, max_delay_seconds)
 
 
@@ -180,6 +182,7 @@ def start_late_line_split(lines: DataFrame, output_path: str, checkpoint: str,
 
 
 def read_late_line_split(spark: SparkSession, output_path: str) -> DataFrame:
+    """Read both outputs of the late-line router back as one table."""
     cols = ["file_name", "line_no", "sessionid", "requestdate", "is_late"]
     parts = []
     for name in ("late", "on_time"):
@@ -230,6 +233,7 @@ def start_dict_updates(dict_lines: DataFrame, store_root: str, initial_store: st
 
 
 def read_current_store(spark: SparkSession, store_root: str, initial_store: str) -> DataFrame:
+    """The newest store version, or the initial store before any batch."""
     latest = _latest_version(spark, store_root)
     return spark.read.schema(STORE_SCHEMA).parquet(latest or initial_store)
 

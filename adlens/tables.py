@@ -8,10 +8,12 @@ from adlens.schema import DICT_LINE_SCHEMA, LOG_SCHEMA, RAW_LINE_SCHEMA, STORE_S
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with the schema stored in its files."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

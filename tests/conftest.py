@@ -1,3 +1,5 @@
+"""Shared test session; table folders come from TEST_DATA_DIR."""
+
 import os
 
 import pytest
