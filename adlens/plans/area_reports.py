@@ -166,3 +166,8 @@ def area_kpis_with_subtotals(log: DataFrame, rules: str = "independent") -> Data
 def province_kpi_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area KPIs with province subtotals and a grand total."""
     return area_kpis_with_subtotals(tables.ad_log(spark, tables_dir))
+
+
+def channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs per traffic channel and ad platform provider, to compare traffic sources."""
+    return kpi_report(tables.ad_log(spark, tables_dir), ["channelid", "adplatformproviderid"])

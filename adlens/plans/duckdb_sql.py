@@ -549,3 +549,7 @@ SELECT CAST(e.position AS INTEGER) AS position, e.column_name, e.expected_type,
        coalesce(f.found_type = e.expected_type AND f.pos = e.position, false) AS ok
 FROM expected e LEFT JOIN found f ON f.name = lower(e.column_name)
 """
+
+CHANNEL_KPIS_SQL = f"""
+SELECT channelid, adplatformproviderid, {KPIS_INDEPENDENT} FROM ad_log GROUP BY ALL
+"""
