@@ -34,7 +34,7 @@ from adlens.plans.jobs import (
 )
 from adlens.session import build_session
 from adlens.sources.app_dict import read_dict_files, read_store
-from adlens.sources.log import read_log
+from adlens.sources.log import read_log, read_partitioned_log
 from adlens.sources.raw_log import read_raw_log
 from adlens.operators.profile import require_log_schema
 from adlens.sources.sinks import PARQUET_CODECS
@@ -63,6 +63,11 @@ def _add_jdbc(p: argparse.ArgumentParser) -> None:
     p.add_argument("--jdbc-writers", type=int, default=2, help="at most this many connections")
 
 
+def _add_log_layout(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--partitioned", action="store_true",
+                   help="the log was written with one folder per province and city")
+
+
 def parser() -> argparse.ArgumentParser:
     """The argument parser with one sub-command per job."""
     ap = argparse.ArgumentParser(prog="adlens", description=__doc__.splitlines()[0])
@@ -83,17 +88,20 @@ def parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("region-report", help="row counts per province and city")
     p.add_argument("log")
+    _add_log_layout(p)
     p.add_argument("json_out")
     _add_jdbc(p)
 
     p = sub.add_parser("area-report", help="nine KPIs per province and city")
     p.add_argument("log")
+    _add_log_layout(p)
     p.add_argument("--rules", choices=RULE_SETS, default="independent")
     p.add_argument("--out")
     _add_jdbc(p)
 
     p = sub.add_parser("media-report", help="nine KPIs per resolved app name")
     p.add_argument("log")
+    _add_log_layout(p)
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--dict-files", help="dictionary file(s): name else app id, exclusive rules")
     src.add_argument("--store", help="store snapshot: name else NULL, independent rules")
@@ -162,8 +170,12 @@ def main(argv: list[str] | None = None) -> int:
         lines = read_dict_files(spark, args.dict_files, batch=args.batch)
         publish_app_dict_job(spark, args.store, lines, args.snapshot)
     else:
-        log = read_log(spark, args.log)
-        require_log_schema(spark, spark.read.parquet(args.log))
+        if args.partitioned:
+            log = read_partitioned_log(spark, args.log)
+            require_log_schema(spark, log)
+        else:
+            log = read_log(spark, args.log)
+            require_log_schema(spark, spark.read.parquet(args.log))
         if args.command == "region-report":
             region_report_job(spark, log, args.json_out, _jdbc(args))
         elif args.command == "area-report":

@@ -77,3 +77,18 @@ def test_cli_daily_run(spark, tmp_path, capsys):
                      "area_kpis": "2", "media_kpis": "2"}
     media = {r.appName: r.rawReq for r in spark.read.parquet(str(tmp_path / "day/media_kpis")).collect()}
     assert media == {"Alpha": 2, "Beta": 2}
+
+
+def test_cli_reports_on_a_partitioned_log(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "node00.log").write_text("\n".join([
+        raw_line({24: "P1", 25: "", 8: "1", 35: "1"}), raw_line({24: "P1", 25: "C2"})]) + "\n",
+        encoding="utf-8")
+    log_dir = str(tmp_path / "log")
+    cli.main(["ingest", str(raw), "snappy", log_dir, "--partition-by", "provincename,cityname"])
+    cli.main(["area-report", log_dir, "--partitioned", "--out", str(tmp_path / "area")])
+    got = {(r.provincename, r.cityname): r.rawReq for r in spark.read.parquet(str(tmp_path / "area")).collect()}
+    assert got == {("P1", ""): 1, ("P1", "C2"): 1}
+    with pytest.raises(ValueError, match="expected schema"):
+        cli.main(["area-report", log_dir, "--out", str(tmp_path / "area2")])
