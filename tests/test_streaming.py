@@ -26,6 +26,7 @@ def _files(spark):
 
 
 def _run(spark, tmp_path, start):
+    tmp_path.mkdir(parents=True, exist_ok=True)
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     everything = []
     for i, rows in enumerate(_files(spark)):
@@ -131,3 +132,17 @@ def test_copies_are_dropped_within_a_partition_before_the_state_shuffle():
                pd.DataFrame({"value": ["hot"] * 2000 + ["a", "c", "c\r"]})]
     out = pd.concat(list(_drop_partition_copies(iter(batches))))
     assert sorted(out["value"]) == ["a", "b", "c", "c\r", "hot"]
+
+
+def test_stream_region_counts_and_media_report(spark, tmp_path):
+    from adlens.operators.apps import media_kpis
+    from adlens.plans.area_reports import region_counts
+    out_r, out_m = str(tmp_path / "regions"), str(tmp_path / "media")
+    store = spark.createDataFrame([("A1", "Alpha")], "appid string, appname string")
+    lines = _run(spark, tmp_path / "r",
+                 lambda s, c: jobs.start_region_counts(s, out_r, c, ONCE))
+    typed = ingest.parse_log(lines)
+    assert multiset(spark.read.parquet(out_r).collect()) == multiset(region_counts(typed).collect())
+    _run(spark, tmp_path / "m", lambda s, c: jobs.start_media_kpis(s, store, out_m, c, ONCE))
+    expected = media_kpis(typed, store, on_miss="null", rules="independent")
+    assert multiset(spark.read.parquet(out_m).collect()) == multiset(expected.collect())
