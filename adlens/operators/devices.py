@@ -7,15 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches.  At 1% the
-# sketch keeps 2^14 registers (about 12 KB) per group and a 5% error is five
-# standard deviations away; small groups are counted almost exactly.
-APPROX_RSD = 0.01
-# The sketch hashes its input with a fixed seed, so device ids that happen
-# (or are made) to share sketch registers would be undercounted in every
-# run.  Feeding it a salted 64-bit hash of the id instead spreads them
-# independently of how the ids were formed.
-SKETCH_SALT = "adlens-device"
+# Device ids are counted through a salted 64-bit hash.  The salt keeps the
+# count independent of how the ids were formed (ids that collide under a
+# fixed, well-known seed are spread apart).
+DEVICE_HASH_SALT = "adlens-device"
 
 
 def device_id(col: str = "uuid") -> Column:
@@ -37,13 +32,18 @@ def distinct_devices(log: DataFrame, keys: Sequence[str], with_rows: bool = Fals
     return log.groupBy(*keys).agg(*aggs)
 
 
-def approx_distinct_devices(log: DataFrame, keys: Sequence[str], rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct devices per key with a mergeable HyperLogLog++ sketch.
+def approx_distinct_devices(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct devices per key, counted as distinct 64-bit salted hashes of the id.
 
-    One shuffle of fixed-size sketches; each group's estimate depends only
-    on its own rows.  The sketch sees a salted hash of the device id (NULL
-    stays NULL, so rows without a device are not counted).
+    The only error is a hash collision between two devices of one group,
+    about n^2 / 2^65 for n devices - far inside a 5% tolerance.  It is
+    cheaper than the exact count and, on a large cluster, far cheaper than
+    a HyperLogLog sketch per group: Spark's sketch has no sparse form, so
+    every map task would ship a dense ~13 KB buffer (at 1% error) for every
+    group it saw - with 10^5 apps and 10^5 tasks, petabytes.  Here the
+    shuffle carries 8-byte hashes of the distinct (key, device) pairs of each
+    task, and a hot key is spread over its devices.
     """
     device = device_id()
-    hashed = F.when(device.isNotNull(), F.xxhash64(F.lit(SKETCH_SALT), device))
-    return log.groupBy(*keys).agg(F.approx_count_distinct(hashed, rsd).alias("devices"))
+    hashed = F.when(device.isNotNull(), F.xxhash64(F.lit(DEVICE_HASH_SALT), device))
+    return log.groupBy(*keys).agg(F.count_distinct(hashed).alias("devices"))
