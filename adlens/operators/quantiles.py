@@ -71,11 +71,14 @@ def exact_quantiles(prices: DataFrame, keys: Sequence[str], value: str = "winpri
 
 
 def approx_quantiles(prices: DataFrame, keys: Sequence[str], value: str = "winprice",
-                     accuracy: int = 10_000) -> DataFrame:
+                     accuracy: int = 1_000) -> DataFrame:
     """Per group, exact ``n`` and approximate quantiles from a mergeable sketch.
 
     ``percentile_approx`` keeps a bounded summary per group and returns
-    observed values whose rank error is at most ``n / accuracy``.
+    observed values whose rank error is at most ``n / accuracy``.  Every
+    map task ships one summary per group it saw, and the summary grows
+    with ``accuracy``; 1,000 keeps the error ten times inside a tolerance
+    of 1% of the ranks while keeping the summaries small.
     """
     qs = [num / den for num, den in QUANTILES.values()]
     approx = F.percentile_approx(F.col(value), qs, accuracy)
