@@ -6,13 +6,6 @@ and ``-`` characters, and the mac ``02:00:00:00:00:00``, are ignored: they
 recur across unrelated devices and would merge them.  A node is
 ``id_kind:id_value``; identifiers on the same log row are linked, and each
 connected group is one stitched device, labelled by its smallest node.
-
-Components are found with the alternating Large-Star / Small-Star rounds
-of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
-2014), expressed as DataFrame aggregations and joins.  Each round is
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor costs at most one round.  The number of rounds grows with
-the logarithm of the number of nodes.
 """
 
 from __future__ import annotations
@@ -20,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import cut_lineage
+from adlens.operators.components import connected_components
 
 ID_KINDS = ("imei", "androidid", "mac", "idfa", "openudid")
 # Placeholder identifiers: only 0, ':' and '-' characters, or the fixed mac
 # that mobile systems report instead of the real one.
 PLACEHOLDER_ID = r"\A[0:\-]+\z"
 PLACEHOLDER_MAC = "02:00:00:00:00:00"
-MAX_ROUNDS = 64
 
 
 def _node(kind: str) -> Column:
@@ -51,41 +43,10 @@ def _edges(rows: DataFrame) -> DataFrame:
     return anchored.where(F.col("u") != F.col("v")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    joined = both.join(least, "u")
-    return (joined.where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    least = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    joined = oriented.join(least, "u")
-    moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = least.select("u", F.col("m").alias("v"))
-    out = moved.unionByName(own).where(F.col("u") != F.col("v"))
-    return out.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a child (u) and a parent (v) of oriented edges."""
-    parents = edges.select(F.col("v").alias("u")).distinct()
-    return edges.select("u").join(parents, "u", "left_semi").isEmpty()
-
-
 def components(rows: DataFrame) -> DataFrame:
     """Map every node to its component label: ``(node, component)``."""
-    edges = cut_lineage(_edges(rows))
-    for _ in range(MAX_ROUNDS):
-        edges = cut_lineage(_small_star(_large_star(edges)))
-        if _is_star_forest(edges):
-            break
-    else:
-        raise RuntimeError("identity graph did not converge")
+    parent = connected_components(_edges(rows))
     nodes = rows.select(F.explode("nodes").alias("node")).distinct()
-    parent = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (nodes.join(parent, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 

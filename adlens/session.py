@@ -96,3 +96,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Later plans start from the written files: nothing is computed twice, the
+    table survives lost executors, and its size is known to the optimizer.
+    """
+    folder = new_job_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
