@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm import top_k
 from adlens.llm.common import id_remainder
 from adlens.llm.exact_dedup import exact_duplicates
+from adlens.llm.mixing import mix_sources
+from adlens.llm.piece_codec import encode_texts, read_vocabulary
 from adlens.llm.quality import quality_scores
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.toxicity import toxicity_scores
@@ -35,3 +38,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 5) == 0
     scores = toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def exact_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return top_k.exact_top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slot of every document in a mix where large sources are toned down."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), smoothing=0.5)
+
+
+def sentencepiece_codec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    return encode_texts(read_table(spark, tables_dir, "documents"), read_vocabulary())
