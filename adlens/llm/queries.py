@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from adlens.llm import top_k
 from adlens.llm.common import id_remainder
 from adlens.llm.exact_dedup import exact_duplicates
+from adlens.llm.lattice_lm import lattice_scores
 from adlens.llm.mixing import mix_sources
 from adlens.llm.piece_codec import encode_texts, read_vocabulary
+from adlens.llm.pii import pseudonymise
 from adlens.llm.quality import quality_scores
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.toxicity import toxicity_scores
@@ -53,3 +55,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentencepiece_codec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     return encode_texts(read_table(spark, tables_dir, "documents"), read_vocabulary())
+
+
+def lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out of learning."""
+    held_out = id_remainder("doc_id", 7) == 2
+    scores = lattice_scores(read_table(spark, tables_dir, "documents"), read_vocabulary(), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pii_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal numbers, dates and addresses.
+
+    The key comes from the session setting ``spark.adlens.pseudonymKey``.
+    Without it, a public default applies, which links values but hides nothing
+    from a reader of this code.
+    """
+    key = spark.conf.get("spark.adlens.pseudonymKey", None) or "public-default-key"
+    return pseudonymise(read_table(spark, tables_dir, "documents"), key)
