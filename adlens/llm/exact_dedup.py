@@ -5,7 +5,8 @@ fingerprints compose: for texts a and b, f(ab) = f(a) * base^len(b) + f(b).  So
 the chunks of a huge document are hashed side by side and joined afterwards.
 Texts with equal fingerprints are then compared chunk by chunk: equal chunks
 collapse within each task before the shuffle, so thousands of copies of one
-text cost one copy per task, and no task holds a group.
+text cost one copy per task, and no task holds a group.  Texts that share no
+fingerprint stay where they are read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from adlens.session import stage_table
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 69_069_069)
 CHUNK = 1 << 16
+MAX_BITS = 1 << 29
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
@@ -85,24 +87,44 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, primes: tuple[int
     return source.mapInArrow(run, f"`{id_col}` {kind}, hash long, n_bytes long, text_sha256 string")
 
 
-def _chunks(texts: DataFrame) -> DataFrame:
-    """Rows (id, text, hash, n_bytes) cut into numbered chunks of the normalised text."""
+def _shared_bits(shared: DataFrame) -> tuple[int, dict[int, bytes]]:
+    """A bitmap of the shared fingerprints: its size, and its parts that have a bit set.
+
+    It has some 16 bits per fingerprint but never over MAX_BITS.  A fuller
+    bitmap only lets more texts through to the comparison.
+    """
+    size = 1 << 15
+    while size < min(MAX_BITS, 16 * shared.count()):
+        size *= 2
+    bit = F.pmod("hash", F.lit(size)) + 1  # Spark's bitmaps count from 1
+    parts = shared.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    return size, {r["part"]: bytes(r["bits"]) for r in parts}
+
+
+def _shared_chunks(docs: DataFrame, shared: DataFrame, id_col: str, text_col: str, primes: tuple[int, int]) -> DataFrame:
+    """Numbered chunks of the texts whose fingerprint others may share."""
+    source = id_and_text(docs, id_col, text_col).toDF("id", "text")
+    bitmap = docs.sparkSession.sparkContext.broadcast(_shared_bits(shared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                text = normalise(one.column("text")[0].as_py())
-                starts = range(0, max(1, len(text)), CHUNK)
-                head = [one.column(c).take(pa.array([0] * len(starts))) for c in ("id", "hash", "n_bytes")]
-                yield pa.RecordBatch.from_arrays(
-                    [*head, pa.array(range(len(starts)), pa.int64()),
-                     pa.array([text[s:s + CHUNK] for s in starts], pa.binary())],
-                    ["id", "hash", "n_bytes", "chunk_no", "chunk"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text", "hash", "n_bytes").mapInArrow(
-        run, f"id {kind}, hash long, n_bytes long, chunk_no long, chunk binary")
+        prints, (size, parts) = Fingerprinter(primes), bitmap.value
+        for ids, texts in text_slices(batches):
+            rows = []
+            for row, text in enumerate(map(normalise, texts)):
+                (a, b), n = prints.text(text)
+                value = a << 31 | b
+                bit = value % size
+                bits = parts.get((bit >> 15) + 1)
+                if bits and bits[(bit & 32767) >> 3] >> (bit & 7) & 1:
+                    rows += [(row, value, n, i, text[i:i + CHUNK]) for i in range(0, max(1, n), CHUNK)]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(columns[0], pa.int32())), *(pa.array(c, pa.int64()) for c in columns[1:4]),
+                 pa.array(columns[4], pa.binary())], ["id", "hash", "n_bytes", "chunk_at", "chunk"])
+
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(run, f"id {kind}, hash long, n_bytes long, chunk_at long, chunk binary")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -118,10 +140,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prints = stage_table(_fingerprints(docs, id_col, text_col, primes), "exact_dedup")
     shared = stage_table(prints.groupBy("hash", "n_bytes").agg(F.count(F.lit(1)).alias("n"))
                          .where("n > 1").drop("n"), "exact_dedup")
-    candidates = prints.select(F.col(id_col).alias("id"), "hash", "n_bytes").join(shared, ["hash", "n_bytes"])
-    texts = id_and_text(docs, id_col, text_col).toDF("id", "text")
-    chunks = _chunks(texts.join(stage_table(candidates, "exact_dedup"), "id"))
-    key = ["hash", "n_bytes", "chunk_no"]
+    chunks = _shared_chunks(docs, shared, id_col, text_col, primes)
+    key = ["hash", "n_bytes", "chunk_at"]
     variants = stage_table(chunks.select(*key, "chunk").distinct().groupBy(*key)
                            .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "exact_dedup")
     keyed = prints.withColumn("variant", F.lit(""))
@@ -131,7 +151,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         clashing = chunks.join(unequal, ["hash", "n_bytes"])
         first = clashing.groupBy(*key, "chunk").agg(F.min("id").alias("first_id"))
         marks = (clashing.join(first, [*key, "chunk"]).groupBy("id")
-                 .agg(F.to_json(F.array_sort(F.collect_set(F.struct("chunk_no", "first_id")))).alias("mark")))
+                 .agg(F.to_json(F.array_sort(F.collect_set(F.struct("chunk_at", "first_id")))).alias("mark")))
         keyed = (prints.join(marks.withColumnRenamed("id", id_col), id_col, "left")
                  .withColumn("variant", F.coalesce("mark", F.lit(""))).drop("mark"))
     group = ["hash", "n_bytes", "variant"]
