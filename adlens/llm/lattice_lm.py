@@ -21,6 +21,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import compress
 from os.path import commonprefix
 
 import numpy as np
@@ -106,22 +107,21 @@ def _word_counts(source: DataFrame) -> DataFrame:
     """(word, class, n) over rows (class, text); rows without a class count 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: dict[int, Counter] = {}
 
-        def flush() -> pa.RecordBatch:
-            words, classes = zip(*counts) if counts else ((), ())
-            out = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(classes, pa.int32()),
-                                              pa.array(counts.values(), pa.int64())], ["word", "class", "n"])
+        def flush() -> Iterator[pa.RecordBatch]:
+            for number, found in counts.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.binary()), pa.array([number] * len(found), pa.int32()),
+                     pa.array(found.values(), pa.int64())], ["word", "class", "n"])
             counts.clear()
-            return out
 
         for classes, texts in text_slices(batches):
             for number, text in zip(classes.to_pylist(), texts, strict=True):
-                for word, n in Counter(words_of(text)).items():
-                    counts[word, number] += n
-            if len(counts) > COUNTED:
-                yield flush()
-        yield flush()
+                counts.setdefault(number, Counter()).update(words_of(text))
+            if sum(map(len, counts.values())) > COUNTED:
+                yield from flush()
+        yield from flush()
 
     n = F.when(F.col("class") >= 0, F.col("n")).otherwise(0)
     return source.select("class", "text").mapInArrow(run, "word binary, class int, n long").groupBy("word", "class").agg(
@@ -187,29 +187,31 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
                                              ["word", "n", *parts])
 
     scored = stage_table(in_order.mapInArrow(score_words, f"word binary, n long, {part_schema}"), "lattice_lm")
-    hot = {bytes(r[0]): tuple(r[1:]) for r in scored.orderBy(F.desc("n"), "word").limit(hot_words).select("word", *parts).collect()}
+    top = scored.orderBy(F.desc("n"), "word").limit(hot_words).select("word", *parts).collect()
+    hot = ({bytes(r[0]): i for i, r in enumerate(top)}, np.array([r[1:] for r in top]).reshape(-1, len(parts)))
     shared = docs.sparkSession.sparkContext.broadcast(hot)
     end = tuple(values(np.array(end_counts, float)[:, None], np.zeros(1))[:, 0])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text a row with the sums of its end and hot words, and a row for each other word."""
-        table = shared.value
+        places, table = shared.value
         for ids, texts in text_slices(batches):
             rows, words, times, totals = [], [], [], []
             for row, text in enumerate(texts):
                 found = Counter(words_of(text))
-                own = [(table[w], n) for w, n in found.items() if w in table]
-                rest = [(w, n) for w, n in found.items() if w not in table]
-                sums = np.array(end) + (np.array([n for _, n in own]) @ np.array([v for v, _ in own]) if own else 0)
-                rows += [row] * (1 + len(rest))
-                words += [None, *(w for w, _ in rest)]
-                times += [1 + sum(n for _, n in own), *(n for _, n in rest)]
-                totals += [sums, *[None] * len(rest)]
-            heads = [i for i, t in enumerate(totals) if t is not None]
+                counts = np.fromiter(found.values(), np.int64, len(found))
+                place = np.fromiter([places.get(w, -1) for w in found], np.int64, len(found))
+                known = place >= 0
+                rare = ~known
+                rows += [row] * (1 + int(rare.sum()))
+                words.append(None)
+                words += compress(found, rare)
+                times += [np.array([1 + counts[known].sum()]), counts[rare]]
+                totals.append(np.array(end) + counts[known] @ table[place[known]])
             columns = np.zeros((len(parts), len(rows)))
-            columns[:, heads] = np.array([totals[i] for i in heads]).T
+            columns[:, np.flatnonzero(np.diff(rows, prepend=-1))] = np.array(totals).T
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int32())), pa.array(words, pa.binary()),
-                                              pa.array(times, pa.int64()), *map(pa.array, columns)],
+                                              pa.array(np.concatenate(times)), *map(pa.array, columns)],
                                              [id_col, "word", "times", *parts])
 
     kind = source.schema[id_col].dataType.simpleString()
