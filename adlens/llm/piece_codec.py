@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -49,6 +50,16 @@ def read_vocabulary(path: str | None = None) -> tuple[tuple[str, float], ...]:
     return tuple((model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()))
 
 
+def _marked_words(text: str) -> list[str]:
+    """The words of a text, each without its first mark."""
+    if not text:
+        return []
+    words = text.split(" ")
+    if "" in words or SPACE in text:  # runs of spaces belong to the next word
+        words = [w[1:] for w in _MARKED.findall(SPACE + text.replace(" ", SPACE))]
+    return words
+
+
 class PieceCodec:
     """Encodes texts to piece ids and back."""
 
@@ -116,13 +127,13 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
-        marked = [_MARKED.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        distinct = set().union(*marked)
+        marked = list(map(_marked_words, texts))
+        distinct = set(chain.from_iterable(marked))
         if len(self.words) + len(distinct) > REMEMBERED:
             self.words.clear()
         new, coded = sorted(distinct - self.words.keys()), self.coded
-        for word, pieces in self.segment_sorted(new):
-            self.words[word] = b"".join([coded[p] if p in coded else self._spell(p) for p in pieces])
+        for word, pieces in self.segment_sorted(SPACE + w for w in new):
+            self.words[word[1:]] = b"".join([coded[p] if p in coded else self._spell(p) for p in pieces])
         return [np.frombuffer(b"".join(map(self.words.__getitem__, m)), np.int32) for m in marked]
 
     def decode(self, ids: Iterable[int]) -> str:
