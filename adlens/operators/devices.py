@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Device ids are counted through a salted 64-bit hash.  The salt keeps the
-# count independent of how the ids were formed (ids that collide under a
-# fixed, well-known seed are spread apart).
-DEVICE_HASH_SALT = "adlens-device"
+# 2^14 registers per sketch: a standard error of 0.8%, and small groups are exact.
+SKETCH_SIZE = 14
 
 
 def device_id(col: str = "uuid") -> Column:
@@ -33,17 +31,10 @@ def distinct_devices(log: DataFrame, keys: Sequence[str], with_rows: bool = Fals
 
 
 def approx_distinct_devices(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct devices per key, counted as distinct 64-bit salted hashes of the id.
-
-    The only error is a hash collision between two devices of one group,
-    about n^2 / 2^65 for n devices - far inside a 5% tolerance.  It is
-    cheaper than the exact count and, on a large cluster, far cheaper than
-    a HyperLogLog sketch per group: Spark's sketch has no sparse form, so
-    every map task would ship a dense ~13 KB buffer (at 1% error) for every
-    group it saw - with 10^5 apps and 10^5 tasks, petabytes.  Here the
-    shuffle carries 8-byte hashes of the distinct (key, device) pairs of each
-    task, and a hot key is spread over its devices.
+    """Distinct devices per key, estimated with a HyperLogLog sketch per group.
+
+    Each task sends one sketch per group it saw, which takes a few bytes while
+    the group is small and at most some 8 KB, whatever the number of devices.
     """
-    device = device_id()
-    hashed = F.when(device.isNotNull(), F.xxhash64(F.lit(DEVICE_HASH_SALT), device))
-    return log.groupBy(*keys).agg(F.count_distinct(hashed).alias("devices"))
+    sketch = F.hll_sketch_agg(device_id(), SKETCH_SIZE)
+    return log.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0).cast("long")).alias("devices"))

@@ -4,13 +4,13 @@ Uses the mergeable Misra-Gries frequent-items summary.  Each task keeps at
 most ``counters`` keys for its partition (memory is bounded however many
 distinct keys there are); summing the per-partition counters undercounts a
 key by at most N / (counters + 1), where N is the number of rows.  With the
-default 2,000 counters the error is below 0.05% of N, so a threshold at
-``share * N`` returns every key above ``share + 0.05%`` and no key below
-``share - 0.05%``.
+default of 20 / share counters the error is below a twentieth of the
+threshold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adlens.session import cut_lineage
 
-DEFAULT_COUNTERS = 2000
+COUNTERS_PER_SHARE = 20
 
 
 def _reduce(counts: dict, counters: int) -> dict:
@@ -46,13 +46,14 @@ def _summarise(counters: int):
 
 
 def heavy_hitters(log: DataFrame, key: str, share: float = 0.01,
-                  counters: int = DEFAULT_COUNTERS) -> DataFrame:
+                  counters: int | None = None) -> DataFrame:
     """Keys of ``key`` (NULL never reported) with an estimated count >= ``share`` * N.
 
     One pass over the log: every partition emits its bounded summary and its
     row count; the summaries (at most ``counters`` rows per partition) are
     checkpointed, and the estimates are their per-key sums.
     """
+    counters = counters or math.ceil(COUNTERS_PER_SHARE / share)
     summaries = log.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _summarise(counters), schema="key string, cnt long, is_total boolean")
     summaries = cut_lineage(summaries)

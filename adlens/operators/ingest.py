@@ -116,19 +116,21 @@ def file_audit(lines: DataFrame) -> DataFrame:
     """Per file: lines read, kept, dropped, kept with a bad number, and kept repeats.
 
     A repeat is a kept line whose text equals an earlier line of the same
-    file, so per file it is ``kept - distinct kept texts``.
+    file, so per file it is ``kept - distinct kept texts``.  Texts are counted by
+    digest, so none is shuffled.
     """
     split = with_fields(lines)
     is_kept = F.size(FIELDS) >= LOG_WIDTH
     flagged = split.select(
-        "file_name", "value", is_kept.alias("kept"),
+        "file_name", is_kept.alias("kept"),
+        F.when(is_kept, F.unhex(F.sha2("value", 256))).alias("digest"),
         (is_kept & (bad_field_count() > 0)).alias("bad"))
     return (flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("kept").alias("kept"),
         F.count_if(~F.col("kept")).alias("dropped"),
         F.count_if("bad").alias("bad_number"),
-        (F.count_if("kept") - F.count_distinct(F.when(F.col("kept"), F.col("value"))))
+        (F.count_if("kept") - F.count_distinct("digest"))
         .alias("repeated")))
 
 

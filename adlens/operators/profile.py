@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,48 +14,30 @@ def _type_name(dt: T.DataType) -> str:
             T.DoubleType(): "double"}.get(dt, dt.simpleString())
 
 
-# Text longer than this many characters is counted by digest in the profile.
-LONG_TEXT = 64
-
-
 def column_profile(log: DataFrame) -> DataFrame:
     """One row per column: NULLs, empty values ('' or 0) and distinct non-NULL values.
 
-    One aggregate over the union of 85 single-column projections of the log:
-    each branch reads only its own column from Parquet (column pruning), so
-    the data is read once in total, and every (position, value) pair is
-    counted with map-side partial aggregation (a column with few values
-    collapses before the single shuffle).  Values sit in typed slots so
-    doubles compare by value with all NaNs equal; text longer than
-    ``LONG_TEXT`` characters travels as its SHA-256 digest.  The per-column
-    figures are then sums over those counts.  This avoids Spark's expand
-    plan for many distinct aggregates, which copies every row once per
-    column with all columns attached.
+    The log is scanned once.  Each row becomes one cell per column: its
+    position, whether it is empty, and a SHA-256 digest of its value, so text
+    of any length travels alike.  Equal cells collapse before the single
+    shuffle.  Doubles compare by value: all NaNs are equal, and so are 0.0 and -0.0.
     """
     fields = log.schema.fields
-    none_s, none_b = F.lit(None).cast("string"), F.lit(None).cast("binary")
-    none_i, none_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
 
-    def branch(i: int, f: T.StructField) -> DataFrame:
+    def cell(i: int, f: T.StructField) -> Column:
         c = F.col(f"`{f.name}`")
-        is_str = isinstance(f.dataType, T.StringType)
-        is_int = isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
-        short = F.when(F.length(c) <= LONG_TEXT, c) if is_str else none_s
-        digest = F.when(F.length(c) > LONG_TEXT, F.unhex(F.sha2(c, 256))) if is_str else none_b
-        whole = c.cast("bigint") if is_int else none_i
-        real = c.cast("double") if not (is_str or is_int) else none_d
-        return log.select(F.lit(i).alias("pos"), short.alias("s"), digest.alias("h"),
-                          whole.alias("i"), real.alias("d"))
-
-    pairs = reduce(DataFrame.unionAll, [branch(i, f) for i, f in enumerate(fields)])
-    counted = pairs.groupBy("pos", "s", "h", "i", "d").agg(F.count(F.lit(1)).alias("n"))
-    is_null = (F.col("s").isNull() & F.col("h").isNull() & F.col("i").isNull()
-               & F.col("d").isNull())
-    is_empty = F.coalesce((F.col("s") == "") | (F.col("i") == 0) | (F.col("d") == 0), F.lit(False))
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        empty = c == "" if isinstance(f.dataType, T.StringType) else c == 0
+        return F.struct(F.lit(i).alias("pos"), F.coalesce(empty, F.lit(False)).alias("empty"),
+                        F.unhex(F.sha2(c.cast("string").cast("binary"), 256)).alias("digest"))
+
+    cells = log.select(F.explode(F.array(*(cell(i, f) for i, f in enumerate(fields)))).alias("c")).select("c.*")
+    counted = cells.groupBy("pos", "empty", "digest").agg(F.count(F.lit(1)).alias("n"))
     per_column = counted.groupBy("pos").agg(
-        F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(is_empty, F.col("n")).otherwise(0)).alias("empty_count"),
-        F.count_if(~is_null).alias("distinct_count"))
+        F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).alias("empty_count"),
+        F.count("digest").alias("distinct_count"))
     names = log.sparkSession.createDataFrame(
         [(i, f.name) for i, f in enumerate(fields)], "pos int, column_name string")
     return (F.broadcast(names).join(per_column, "pos", "left")
@@ -87,5 +67,5 @@ def require_log_schema(spark: SparkSession, log: DataFrame) -> None:
     """Stop a report job when the log does not have the expected schema."""
     problems = [r for r in schema_check(spark, log).collect() if not r.ok]
     if problems:
-        listed = ", ".join(f"{r.column_name}@{r.position} ({r.found_type})" for r in problems[:10])
+        listed = ", ".join(f"{r.column_name}@{r.position} ({r.found_type})" for r in problems)
         raise ValueError(f"the log does not match the expected schema: {listed}")

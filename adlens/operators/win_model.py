@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMERIC_FEATURES = ("bidprice", "bidfloor", "margin", "margin_ratio")
+NUMERIC_FEATURES = ("bidprice", "bidfloor", "margin", "log_margin")
 CATEGORY_FEATURES = ("adspacetype", "devicetype", "networkmannerid", "client")
-CATEGORY_LIMIT = 64
 
 
 def auction_entries(log: DataFrame) -> DataFrame:
@@ -38,25 +37,28 @@ def features(entries: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> Data
     """Feature columns (and the label) of auction entries."""
     bidp, floor = _num("bidprice"), _num("bidfloor")
     margin = bidp - floor
-    ratio = F.when(floor > 0, F.least(margin / floor, F.lit(100.0))).otherwise(F.lit(0.0))
-    cats = [F.when((F.col(c) >= 0) & (F.col(c) < CATEGORY_LIMIT), F.col(c))
-            .otherwise(F.lit(CATEGORY_LIMIT)).cast("double").alias(f"{c}_cat")
-            for c in CATEGORY_FEATURES]
+    log_margin = F.log1p(F.greatest(bidp, F.lit(0.0))) - F.log1p(F.greatest(floor, F.lit(0.0)))
+    cats = [F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(f"{c}_cat") for c in CATEGORY_FEATURES]
     label = F.coalesce((F.col("iswin") == 1).cast("int"), F.lit(0)).alias("label")
     return entries.select(*keep, label, bidp.alias("bidprice"), floor.alias("bidfloor"),
-                          margin.alias("margin"), ratio.alias("margin_ratio"), *cats)
+                          margin.alias("margin"), log_margin.alias("log_margin"), *cats)
 
 
 def model_pipeline() -> Pipeline:
-    """One-hot categories, assemble features, logistic regression."""
+    """Codes learned from the data, one-hot categories, logistic regression.
+
+    Every code seen in training has a weight of its own; unseen codes share one.
+    """
     cat_in = [f"{c}_cat" for c in CATEGORY_FEATURES]
     cat_out = [f"{c}_vec" for c in CATEGORY_FEATURES]
-    encoder = OneHotEncoder(inputCols=cat_in, outputCols=cat_out, handleInvalid="keep",
+    cat_index = [f"{c}_index" for c in CATEGORY_FEATURES]
+    indexer = StringIndexer(inputCols=cat_in, outputCols=cat_index, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=cat_index, outputCols=cat_out, handleInvalid="keep",
                             dropLast=False)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *cat_out], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                             regParam=1e-4, standardization=True)
-    return Pipeline(stages=[encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit(training: DataFrame) -> PipelineModel:

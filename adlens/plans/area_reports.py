@@ -81,12 +81,6 @@ def area_kpi_report_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return area_kpis(unique, "independent")
 
 
-def region_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per province and city, computed in SQL over the view ``log``."""
-    register_log_view(spark, tables.ad_log(spark, tables_dir))
-    return spark.sql(REGION_COUNTS_SQL)
-
-
 def region_count_report_keys_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region counts in the keys-first layout."""
     return region_counts_keys_first(tables.ad_log(spark, tables_dir))

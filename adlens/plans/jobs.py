@@ -44,13 +44,16 @@ class JdbcTarget:
     writers: int = 2
 
 
-def _sink(report: DataFrame, table: str, jdbc: JdbcTarget | None, path: str | None) -> None:
+def _sink(report: DataFrame, table: str, jdbc: JdbcTarget | None, path: str | None) -> DataFrame:
+    """Write a report; returns the written table where there is one to read."""
     if jdbc is not None and path is not None:
         report = cut_lineage(report)
     if jdbc is not None:
         write_jdbc(report, jdbc.url, table, jdbc.properties, writers=jdbc.writers)
-    if path is not None:
-        write_parquet(report, path)
+    if path is None:
+        return report
+    write_parquet(report, path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
 
 
 def region_report_job(spark: SparkSession, log: DataFrame, json_path: str,
@@ -68,8 +71,7 @@ def region_report_keys_first_job(log: DataFrame, jdbc: JdbcTarget | None = None,
                                  path: str | None = None) -> DataFrame:
     """Keys-first region counts written to the region report table."""
     report = area_reports.region_counts_keys_first(log)
-    _sink(report, REGION_REPORT_TABLE, jdbc, path)
-    return report
+    return _sink(report, REGION_REPORT_TABLE, jdbc, path)
 
 
 def area_report_job(log: DataFrame, rules: str = "independent", jdbc: JdbcTarget | None = None,
@@ -78,8 +80,7 @@ def area_report_job(log: DataFrame, rules: str = "independent", jdbc: JdbcTarget
     report = area_reports.area_kpis(log, rules)
     if rules == "exclusive":
         report = report.withColumnsRenamed({"provincename": "provinceName", "cityname": "cityName"})
-    _sink(report, AREA_REPORT_TABLE, jdbc, path)
-    return report
+    return _sink(report, AREA_REPORT_TABLE, jdbc, path)
 
 
 def media_report_job(log: DataFrame, names: DataFrame, on_miss: str = "null",
@@ -87,8 +88,7 @@ def media_report_job(log: DataFrame, names: DataFrame, on_miss: str = "null",
                      path: str | None = None) -> DataFrame:
     """Media KPI report written to the media report table."""
     report = media_kpis(log, names, on_miss=on_miss, rules=rules)
-    _sink(report, MEDIA_REPORT_TABLE, jdbc, path)
-    return report
+    return _sink(report, MEDIA_REPORT_TABLE, jdbc, path)
 
 
 def ingest_then_area_report_job(spark: SparkSession, lines: DataFrame, log_path: str,
@@ -134,6 +134,12 @@ def read_daily_area_report(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- Registered jobs --------------------------------------------------------
 
+def region_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per province and city, also published as one JSON-lines file."""
+    out = f"{new_job_dir(spark, 'region_count_report')}/report"
+    return region_report_job(spark, tables.ad_log(spark, tables_dir), out)
+
+
 def ingest_then_area_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines -> typed Parquet log -> area KPI report."""
     root = new_job_dir(spark, "ingest_then_area_report")
@@ -160,7 +166,7 @@ def daily_area_report_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = tables.ad_log(spark, tables_dir)
     merge_daily_area_report(log, table_path)
     dated = log.withColumn("__d", event_date(F.col("requestdate")))
-    first_day = dated.agg(F.min("__d")).first()[0]
+    first_day = read_daily_area_report(spark, table_path).agg(F.min("event_date")).first()[0]
     if first_day is not None:
         one_day = dated.where(F.col("__d") == F.lit(first_day)).drop("__d")
         merge_daily_area_report(one_day, table_path)

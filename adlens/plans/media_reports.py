@@ -17,19 +17,25 @@ from adlens.schema import KPI_COLUMNS, LOG_PREVIEW_COLUMNS
 # ``app_store``.
 MEDIA_KPIS_SQL = """
 SELECT app_name_of(appid, appname) AS appName,
-  count_if(requestmode = 1 AND processnode >= 1) AS rawReq,
-  count_if(requestmode = 1 AND processnode >= 2) AS effReq,
-  count_if(requestmode = 1 AND processnode = 3) AS adReq,
-  count_if(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0) AS rtbReq,
-  count_if(iseffective = 1 AND isbilling = 1 AND iswin = 1) AS winReq,
-  count_if(iseffective = 1 AND requestmode = 2) AS adShow,
-  count_if(iseffective = 1 AND requestmode = 3) AS adClick,
-  coalesce(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-                    THEN coalesce(winprice, 0) ELSE 0 END), 0) / 1000 AS adCost,
-  coalesce(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-                    THEN coalesce(adpayment, 0) ELSE 0 END), 0) / 1000 AS adPayment
-FROM log
-WHERE appid <> '' OR appname <> ''
+  sum(rawReq) AS rawReq, sum(effReq) AS effReq, sum(adReq) AS adReq,
+  sum(rtbReq) AS rtbReq, sum(winReq) AS winReq, sum(adShow) AS adShow, sum(adClick) AS adClick,
+  sum(cost) / 1000 AS adCost, sum(payment) / 1000 AS adPayment
+FROM (
+  SELECT appid, appname,
+    count_if(requestmode = 1 AND processnode >= 1) AS rawReq,
+    count_if(requestmode = 1 AND processnode >= 2) AS effReq,
+    count_if(requestmode = 1 AND processnode = 3) AS adReq,
+    count_if(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0) AS rtbReq,
+    count_if(iseffective = 1 AND isbilling = 1 AND iswin = 1) AS winReq,
+    count_if(iseffective = 1 AND requestmode = 2) AS adShow,
+    count_if(iseffective = 1 AND requestmode = 3) AS adClick,
+    sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
+             THEN coalesce(winprice, 0) ELSE 0 END) AS cost,
+    sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
+             THEN coalesce(adpayment, 0) ELSE 0 END) AS payment
+  FROM log
+  WHERE appid <> '' OR appname <> ''
+  GROUP BY appid, appname)
 GROUP BY app_name_of(appid, appname)
 """
 

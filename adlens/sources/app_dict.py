@@ -24,7 +24,7 @@ def read_dict_files(spark: SparkSession, path: str, batch: int = 1) -> DataFrame
     ``line_id`` orders lines as they appear: by file, by split and by
     position within the split, so that "last line wins" is well defined.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     order = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

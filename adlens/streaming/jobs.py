@@ -22,9 +22,7 @@ from adlens.operators import ingest
 from adlens.operators.apps import (
     clean_entries,
     identified_rows,
-    latest_over_batches,
     resolve_app_names,
-    upsert_store,
 )
 from adlens.schema import KPI_COLUMNS, STORE_SCHEMA
 from adlens.sources.app_dict import dict_entries
@@ -51,12 +49,15 @@ def start_ingest(lines: DataFrame, output_path: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+STORE_VERSION_SCHEMA = "appid string, appname string, batch int, line_id long"
+
+
 def _drop_partition_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the first copy of each line text within one partition of a micro-batch."""
+    """Keep the first copy of each line within one partition of a micro-batch, by its digest."""
     seen: set = set()
     for batch in batches:
-        fresh = batch[~batch["value"].isin(seen)].drop_duplicates("value")
-        seen.update(fresh["value"])
+        fresh = batch[~batch["digest"].isin(seen)].drop_duplicates("digest")
+        seen.update(fresh["digest"])
         yield fresh
 
 
@@ -73,10 +74,10 @@ def start_dedup_ingest(lines: DataFrame, output_path: str, checkpoint: str,
     however many copies of one line arrive, at most one per partition
     reaches the state store's shuffle.
     """
-    kept = ingest.kept(ingest.with_fields(lines.select("value"))).select("value")
-    local = kept.mapInPandas(_drop_partition_copies, schema="value string")
-    keyed = (local.withColumn("__line_key", F.sha2(F.col("value"), 256))
-             .dropDuplicates(["__line_key"]))
+    kept = ingest.kept(ingest.with_fields(lines.select("value"))).select(
+        "value", F.unhex(F.sha2("value", 256)).alias("digest"))
+    keyed = (kept.mapInPandas(_drop_partition_copies, schema="value string, digest binary")
+             .dropDuplicates(["digest"]))
     typed = ingest.parse_log(keyed.select("value"), mode="lenient")
     writer = (typed.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint))
@@ -192,18 +193,25 @@ def read_late_line_split(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _upsert_store_versions(store_root: str, initial_store: str):
-    """foreachBatch sink applying one dictionary batch as an upsert.
+    """foreachBatch sink applying arriving dictionary lines to the store.
 
-    Store versions live in ``store_root/v=<batch id>``.  A batch reads the
-    newest version older than itself (or the initial store), so replaying a
-    batch after a failure rewrites the same version with the same content.
+    Store versions live in ``store_root/v=<batch id>`` and keep the dictionary
+    batch and line that each name comes from.  A name gives way only to one from
+    a later line, so lines may arrive again, or in any order, without effect.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         previous = _latest_version(spark, store_root, before=epoch_id)
-        base = spark.read.schema(STORE_SCHEMA).parquet(previous or initial_store)
-        updates = latest_over_batches(clean_entries(dict_entries(batch)))
-        upsert_store(base, updates).write.mode("overwrite").parquet(f"{store_root}/v={epoch_id}")
+        if previous:
+            base = spark.read.schema(STORE_VERSION_SCHEMA).parquet(previous)
+        else:
+            base = spark.read.schema(STORE_SCHEMA).parquet(initial_store).select(
+                "appid", "appname", F.lit(0).alias("batch"), F.lit(0).cast("long").alias("line_id"))
+        names = base.unionByName(clean_entries(dict_entries(batch)))
+        at = F.struct("batch", "line_id")
+        latest = names.groupBy("appid").agg(F.max_by("appname", at).alias("appname"), F.max(at).alias("at"))
+        (latest.select("appid", "appname", "at.batch", "at.line_id")
+         .write.mode("overwrite").parquet(f"{store_root}/v={epoch_id}"))
     return write
 
 

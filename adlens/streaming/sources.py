@@ -24,7 +24,7 @@ def raw_line_stream(spark: SparkSession, landing_path: str,
 def raw_text_stream(spark: SparkSession, landing_path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving raw log text files as ``(file_name, value)`` lines (no line numbers)."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_path).select(

@@ -99,3 +99,10 @@ def test_exact_quantiles_across_many_slices(spark):
         n = len(vals)
         expected[g] = (n, vals[-(-n // 2) - 1], vals[-(-9 * n // 10) - 1], vals[-(-99 * n // 100) - 1])
     assert got == expected
+
+
+def test_heavy_hitters_at_a_small_share(spark):
+    # made-up keys: ten hold 0.2% of the rows each, all others appear once
+    rows = [(f"h{i % 10}",) for i in range(600)] + [(f"k{i}",) for i in range(29_400)]
+    df = spark.createDataFrame(rows, "appid string").repartition(3)
+    assert {r.appid for r in heavy_hitters(df, "appid", 0.001).collect()} == {f"h{i}" for i in range(10)}

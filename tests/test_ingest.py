@@ -11,6 +11,7 @@ from adlens.operators import ingest
 from adlens.plans.ingest_jobs import check_ingest_args, ingest_job, write_typed_log
 from adlens.schema import LOG_COLUMNS
 from adlens.sources.log import read_log
+from tests.conftest import tables_dir
 from tests.fixtures import raw_line
 
 ADORDERID, WINPRICE, MEDIATYPE = 2, 41, 84
@@ -144,3 +145,24 @@ def test_raw_reader_takes_gzip_and_globs(spark, tmp_path):
     assert got == [("00/node00.log.gz", False), ("00/node01.log", False), ("00/node01.log", True),
                    ("01/node00.log.gz", False), ("01/node01.log", False), ("01/node01.log", True)]
     assert ingest.parse_log(lines).count() == 4
+
+
+def test_failed_strict_rerun_keeps_the_last_log(spark, tmp_path):
+    from adlens.plans.ingest_jobs import ingest_job
+    from adlens.schema import LOG_FIELD_CODES
+    # made-up lines: a good one with a trailing carriage return, then one with a bad number
+    good = ",".join({"s": "x", "i": "1", "d": "2.5"}[code] for _, code in LOG_FIELD_CODES[:-1])
+    (tmp_path / "good.log").write_bytes((good + ",1\n").encode())
+    (tmp_path / "bad.log").write_bytes((good + ",1\r\n").encode())
+    out = str(tmp_path / "log")
+    ingest_job(spark, str(tmp_path / "good.log"), out, mode="strict")
+    with pytest.raises(Exception, match="unparseable"):
+        ingest_job(spark, str(tmp_path / "bad.log"), out, mode="strict")
+    assert spark.read.parquet(out).count() == 1
+
+
+def test_column_profile_scans_the_log_once(spark):
+    from adlens.operators.profile import column_profile
+    from adlens.tables import ad_log
+    plan = column_profile(ad_log(spark, tables_dir("odd")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

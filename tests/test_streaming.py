@@ -75,13 +75,13 @@ def test_stream_late_split(spark, tmp_path):
     assert on_time.count() == 5
 
 
-def test_stream_dict_updates_are_idempotent(spark, tmp_path):
+def test_stream_dict_updates_ignore_replays_in_any_order(spark, tmp_path):
     landing, ckpt, root = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "store")
     initial = str(tmp_path / "initial")
     spark.createDataFrame([("a1", "Old"), ("z", "Zed")], "appid string, appname string").write.parquet(initial)
     batches = [[(1, 1, "x\tAlpha\tx\tx\ta1"), (2, 1, "x\tBeta\tx\tx\ta2")],
                [(3, 2, "x\t\tx\tx\ta1"), (4, 2, "x\tBeta2\tx\tx\ta2"), (5, 2, "x\tGamma\tx\tx\ta3")]]
-    for i, rows in enumerate(batches + batches[-1:]):
+    for i, rows in enumerate(batches + batches[::-1]):
         df = spark.createDataFrame(rows, "line_id bigint, batch int, value string")
         df.repartition(1).write.parquet(f"{landing}/arrival_{i}")
         jobs.start_dict_updates(sources.dict_line_stream(spark, f"{landing}/*", 1), root, initial,

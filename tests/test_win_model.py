@@ -27,3 +27,12 @@ def test_win_model_quality_and_persistence(spark, tmp_path):
     a = sorted((r.sessionid, r.p_win) for r in scored.collect())
     b = sorted((r.sessionid, r.p_win) for r in again.collect())
     assert a == b
+
+
+def test_high_category_codes_stay_distinct(spark):
+    # made-up auctions in which the ad space code alone decides the result
+    rows = [(f"s{i}", 1, 1, 1, i % 2, 5.0, 5.0, 70 + i % 2, None, -3, 1) for i in range(200)]
+    log = spark.createDataFrame(rows, "sessionid string, isbid int, iseffective int, isbilling int, iswin int, bidprice double, "
+                                      "bidfloor double, adspacetype int, devicetype int, networkmannerid int, client int")
+    feats = win_model.features(win_model.auction_entries(log))
+    assert win_model.auc(win_model.score(win_model.fit(feats), feats)) == 1.0
