@@ -32,8 +32,8 @@ from adlens.llm.common import id_and_text, text_slices
 
 SPACE = "▁"
 # Words and pairs of pieces whose result a Python process remembers, at most:
-# some 200 MB of words.
-REMEMBERED = 1_000_000
+# some 120 MB of words.
+REMEMBERED = 600_000
 _MARKED = re.compile(f"{SPACE}+[^{SPACE}]*")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
