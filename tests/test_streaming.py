@@ -128,8 +128,8 @@ def test_copies_are_dropped_within_a_partition_before_the_state_shuffle():
 
     from adlens.streaming.jobs import _drop_partition_copies
     # a made-up hot line arriving thousands of times across batches of one partition
-    batches = [pd.DataFrame({"value": ["hot"] * 1000 + ["a", "b"]}),
-               pd.DataFrame({"value": ["hot"] * 2000 + ["a", "c", "c\r"]})]
+    texts = [["hot"] * 1000 + ["a", "b"], ["hot"] * 2000 + ["a", "c", "c\r"]]
+    batches = [pd.DataFrame({"value": t, "digest": [v.encode() for v in t]}) for t in texts]
     out = pd.concat(list(_drop_partition_copies(iter(batches))))
     assert sorted(out["value"]) == ["a", "b", "c", "c\r", "hot"]
 
