@@ -20,6 +20,8 @@ ID_KINDS = ("imei", "androidid", "mac", "idfa", "openudid")
 # that mobile systems report instead of the real one.
 PLACEHOLDER_ID = r"\A[0:\-]+\z"
 PLACEHOLDER_MAC = "02:00:00:00:00:00"
+# Columns whose value is a tag of the row's device; each keyword is one as well.
+TAG_COLUMNS = ("appid", "provincename", "cityname", "adspacetypename", "networkmannername", "channelid")
 
 
 def _node(kind: str) -> Column:
@@ -76,3 +78,21 @@ def stitched_devices(log: DataFrame, key: str = "appid") -> DataFrame:
     joined = anchored.join(mapping, "node")
     return joined.groupBy(key).agg(F.count_distinct("component").alias("devices"),
                                    F.sum("rows").alias("rows"))
+
+
+def tag_profiles(log: DataFrame) -> DataFrame:
+    """Interest and context tags of every stitched device, with the number of its rows that carry them.
+
+    NULL and '' are no tags, and a keyword counts once per row.  Rows collapse
+    to counts per (anchor node, tag) before they meet the node -> device table.
+    """
+    plain = [F.struct(F.lit(c).alias("tag_kind"), F.col(c).alias("tag")) for c in TAG_COLUMNS]
+    keywords = F.transform(F.array_distinct(F.split(F.coalesce("keywords", F.lit("")), r"\|", -1)),
+                           lambda word: F.struct(F.lit("keywords").alias("tag_kind"), word.alias("tag")))
+    rows = row_nodes(log, keep=(*TAG_COLUMNS, "keywords"))
+    tagged = (rows.where(F.size("nodes") >= 1)
+              .select(F.array_min("nodes").alias("node"), F.inline(F.concat(F.array(*plain), keywords)))
+              .where(F.col("tag") != "")
+              .groupBy("node", "tag_kind", "tag").agg(F.count(F.lit(1)).alias("rows")))
+    return (tagged.join(components(rows), "node")
+            .groupBy("component", "tag_kind", "tag").agg(F.sum("rows").alias("weight")))

@@ -1,11 +1,13 @@
-"""Identity graph jobs: stitched devices across identifiers."""
+"""Device jobs: stitched devices, their audience tags, hashed identifiers, reach and clicks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens import tables
-from adlens.operators.identity_graph import identity_graph, stitched_devices
+from adlens.operators.campaigns import attribute_clicks, reach_frequency
+from adlens.operators.hashed_ids import resolve_hashed_ids
+from adlens.operators.identity_graph import identity_graph, stitched_devices, tag_profiles
 from adlens.session import new_job_dir
 from adlens.sources.sinks import write_parquet
 
@@ -25,3 +27,27 @@ def device_identity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stitched_devices_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stitched devices and rows with a device, per app id."""
     return stitched_devices(tables.ad_log(spark, tables_dir), "appid")
+
+
+def audience_tag_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stitched device -> tags and weights, written as Parquet and read back."""
+    out = new_job_dir(spark, "audience_tags")
+    write_parquet(tag_profiles(tables.ad_log(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def hashed_id_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed identifier -> raw identifier table, written as Parquet and read back."""
+    out = new_job_dir(spark, "hashed_ids")
+    write_parquet(resolve_hashed_ids(tables.ad_log(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def campaign_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad order, the number of devices at each impression frequency, to set caps."""
+    return reach_frequency(tables.ad_log(spark, tables_dir))
+
+
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid click with the impression that it is credited to, if any."""
+    return attribute_clicks(tables.ad_log(spark, tables_dir))

@@ -486,7 +486,7 @@ _ROW_NODES = " UNION ALL ".join(
     f"SELECT rid, appid, '{k}:' || {k} AS node FROM ids WHERE {_valid_id(k)}" for k in _ID_KINDS)
 
 _IDENTITY_CLOSURE = f"""
-ids AS (SELECT row_number() OVER () AS rid, appid, {", ".join(_ID_KINDS)} FROM ad_log),
+ids AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ad_log),
 row_nodes AS ({_ROW_NODES}),
 edges AS (SELECT DISTINCT a.node AS src, b.node AS dst
           FROM row_nodes a JOIN row_nodes b ON a.rid = b.rid),
@@ -553,3 +553,49 @@ FROM expected e LEFT JOIN found f ON f.name = lower(e.column_name)
 CHANNEL_KPIS_SQL = f"""
 SELECT channelid, adplatformproviderid, {KPIS_INDEPENDENT} FROM ad_log GROUP BY ALL
 """
+
+# --- Devices and campaigns ----------------------------------------------------------
+
+_TAG_COLUMNS = ("appid", "provincename", "cityname", "adspacetypename", "networkmannername", "channelid")
+_ROW_TAGS = " UNION ALL ".join(
+    [f"SELECT rid, '{c}' AS tag_kind, {c} AS tag FROM ids" for c in _TAG_COLUMNS]
+    + ["SELECT DISTINCT rid, 'keywords', unnest(string_split(keywords, '|')) FROM ids"])
+
+DEVICE_TAG_WEIGHTS_SQL = f"""
+WITH RECURSIVE {_IDENTITY_CLOSURE},
+anchors AS (SELECT rid, min(node) AS node FROM row_nodes GROUP BY rid),
+tags AS ({_ROW_TAGS})
+SELECT c.component, t.tag_kind, t.tag, count(*) AS weight
+FROM tags t JOIN anchors a ON a.rid = t.rid JOIN comp c ON c.node = a.node
+WHERE t.tag <> '' GROUP BY ALL
+"""
+
+REACH_FREQUENCY_SQL = """
+WITH per_device AS (
+  SELECT adorderid, uuid, count(*) AS frequency FROM ad_log
+  WHERE requestmode = 2 AND iseffective = 1 AND adorderid <> 0 AND uuid <> '' GROUP BY ALL)
+SELECT a.adorderid, a.frequency, count(*) AS devices,
+       (SELECT count(*) FROM per_device b WHERE b.adorderid = a.adorderid AND b.frequency >= a.frequency)
+         AS devices_at_least,
+       sum(a.frequency) AS impressions
+FROM per_device a GROUP BY a.adorderid, a.frequency
+"""
+
+HASHED_IDS_SQL = "WITH " + ", ".join(
+    f"{k}_{h} AS (SELECT '{k}' AS id_kind, '{h}' AS hash_kind, {k}{h} AS hash_value, "
+    f"(SELECT min(r.{k}) FROM ad_log r WHERE r.{k} <> '' AND {h}(r.{k}) = lower(l.{k}{h})) AS raw_value, "
+    f"count(*) AS rows FROM ad_log l WHERE {k}{h} <> '' GROUP BY ALL)"
+    for k in _ID_KINDS for h in ("md5", "sha1")) + " " + " UNION ALL ".join(
+    f"SELECT * FROM {k}_{h}" for k in _ID_KINDS for h in ("md5", "sha1"))
+
+CLICK_ATTRIBUTION_SQL = f"""
+WITH events AS (
+  SELECT row_number() OVER () AS rid, sessionid, uuid, adorderid, requestmode, {EVENT_TIME} AS t
+  FROM ad_log WHERE iseffective = 1 AND requestmode IN (2, 3)),
+credited AS (
+  SELECT c.rid, i.sessionid, i.t, row_number() OVER (PARTITION BY c.rid ORDER BY i.t DESC, i.sessionid) AS n
+  FROM events c JOIN events i ON c.uuid = i.uuid AND c.adorderid = i.adorderid AND i.t <= c.t
+  WHERE c.requestmode = 3 AND i.requestmode = 2 AND c.uuid <> '' AND c.adorderid <> 0)
+SELECT c.sessionid, c.adorderid, c.t AS click_time, i.sessionid AS impression_sessionid, i.t AS impression_time
+FROM events c LEFT JOIN credited i ON i.rid = c.rid AND i.n = 1 WHERE c.requestmode = 3
+"""
