@@ -24,7 +24,7 @@ import sys
 
 from adlens.functions.kpi import RULE_SETS
 from adlens.plans.dictionary import file_dictionary, publish_app_dict_job
-from adlens.plans.ingest_jobs import ingest_job
+from adlens.plans.ingest_jobs import REGION_PARTITIONS, ingest_job
 from adlens.plans.jobs import (
     JdbcTarget,
     area_report_job,
@@ -36,7 +36,7 @@ from adlens.session import build_session
 from adlens.sources.app_dict import read_dict_files, read_store
 from adlens.sources.log import read_log, read_partitioned_log
 from adlens.sources.raw_log import read_raw_log
-from adlens.operators.profile import require_log_schema
+from adlens.operators.profile import require_log_schema, stored_log
 from adlens.sources.sinks import PARQUET_CODECS
 from adlens.streaming import jobs as stream_jobs
 from adlens.streaming.sources import raw_line_stream, raw_text_stream
@@ -146,7 +146,10 @@ def _stream(spark, args) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     """Run one job from command-line arguments; returns the exit status."""
-    args = parser().parse_args(argv)
+    arguments = parser()
+    args = arguments.parse_args(argv)
+    if args.command in ("area-report", "media-report") and not (args.out or args.jdbc_url):
+        arguments.error(f"{args.command} needs --out, --jdbc-url or both")
     spark = build_session(app_name=f"adlens-{args.command}")
     if args.command.startswith("stream-"):
         return _stream(spark, args)
@@ -155,6 +158,7 @@ def main(argv: list[str] | None = None) -> int:
         ingest_job(spark, args.input, args.output, codec=args.codec,
                    mode="strict" if args.strict else "lenient", partition_by=keys)
     elif args.command == "daily-run":
+        require_log_schema(spark, stored_log(spark, args.history))
         raw = read_raw_log(spark, args.raw).select("value")
         batches = [read_dict_files(spark, path, batch=i + 1) for i, path in enumerate(args.dict)]
         dict_lines = batches[0] if batches else None
@@ -171,11 +175,10 @@ def main(argv: list[str] | None = None) -> int:
         publish_app_dict_job(spark, args.store, lines, args.snapshot)
     else:
         if args.partitioned:
-            log = read_partitioned_log(spark, args.log)
-            require_log_schema(spark, log)
+            log, keys = read_partitioned_log(spark, args.log), REGION_PARTITIONS
         else:
-            log = read_log(spark, args.log)
-            require_log_schema(spark, spark.read.parquet(args.log))
+            log, keys = read_log(spark, args.log), ()
+        require_log_schema(spark, stored_log(spark, args.log, keys))
         if args.command == "region-report":
             region_report_job(spark, log, args.json_out, _jdbc(args))
         elif args.command == "area-report":

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import numbers
 from adlens.functions.times import event_time, file_hour, hour_start
-from adlens.schema import LOG_FIELD_CODES, LOG_WIDTH, TYPE_NAMES
+from adlens.schema import DOUBLE_COLUMNS, INT_COLUMNS, LOG_COLUMNS, LOG_FIELD_CODES, LOG_WIDTH, TYPE_NAMES
 
 FIELDS = "__fields"
 MODES = ("lenient", "strict")
@@ -89,21 +89,33 @@ def parse_log(lines: DataFrame, mode: str = "lenient", keep: Sequence[str] = ())
     return kept(with_fields(lines)).select(*keep, *typed_columns(mode))
 
 
-def quarantine(lines: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+SHORT = "__short"
+
+
+def typed_or_null(lines: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """Every line typed once, dropped ones too: a number that does not parse is NULL.
+
+    Store the result before ``rejected`` and ``accepted`` read it, so that the
+    text is split and parsed a single time.
+    """
+    columns = [numbers.parsed(_field(i), TYPE_NAMES[code]).alias(name) for i, (name, code) in enumerate(LOG_FIELD_CODES)]
+    return with_fields(lines).select(*keys, (F.size(FIELDS) < LOG_WIDTH).alias(SHORT), *columns)
+
+
+def _null_numbers() -> Column:
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in INT_COLUMNS + DOUBLE_COLUMNS))
+
+
+def rejected(typed: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """Lines that ingest drops ('short') or cannot type strictly ('bad_number')."""
-    split = with_fields(lines)
-    short = F.size(FIELDS) < LOG_WIDTH
-    bad = F.when(short, F.lit(0)).otherwise(bad_field_count())
-    flagged = split.select(*keys, short.alias("short"), bad.alias("bad_fields"))
-    return (flagged.where(F.col("short") | (F.col("bad_fields") > 0))
-            .select(*keys,
-                    F.when(F.col("short"), F.lit("short")).otherwise(F.lit("bad_number")).alias("reason"),
-                    F.col("bad_fields").cast("int").alias("bad_fields")))
-
-
-def good_lines(lines: DataFrame) -> DataFrame:
-    """Lines that type strictly: wide enough and every number parses."""
-    return kept(with_fields(lines)).where(bad_field_count() == 0).drop(FIELDS)
+    bad = F.when(F.col(SHORT), 0).otherwise(_null_numbers())
+    return (typed.where(F.col(SHORT) | (_null_numbers() > 0))
+            .select(*keys, F.when(F.col(SHORT), "short").otherwise("bad_number").alias("reason"), bad.alias("bad_fields")))
+
+
+def accepted(typed: DataFrame) -> DataFrame:
+    """The log rows of the lines that type strictly: wide enough and every number parses."""
+    return typed.where(~F.col(SHORT) & (_null_numbers() == 0)).select(*LOG_COLUMNS)
 
 
 def line_widths(lines: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:

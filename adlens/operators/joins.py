@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 # bound with the setting below.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_ROWS_SETTING = "spark.adlens.maxBroadcastRows"
+# Rows alone do not bound memory, so the text of all values is measured too.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``lookup`` for broadcast only when its measured row count is small.
+    """Mark ``lookup`` for broadcast only when its measured rows and bytes are few.
 
-    The count runs one small job over the (already reduced) lookup table,
-    stopping after one row more than the bound.  Above the bound the table
-    is returned unhinted, so the join falls back to a shuffle join, which
+    The measurement runs one small job over the (already reduced) lookup
+    table.  Above a bound the table is returned unhinted, so the join falls back to a shuffle join, which
     adaptive execution may still convert at runtime.
     """
     if max_rows is None:
         setting = lookup.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
         max_rows = int(setting) if setting else MAX_BROADCAST_ROWS
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in lookup.columns), F.lit(0))
+    size = lookup.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(lookup) if size["rows"] <= max_rows and size["bytes"] <= MAX_BROADCAST_BYTES else lookup

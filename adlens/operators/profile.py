@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.schema import LOG_FIELD_CODES, TYPE_NAMES
+from adlens.schema import LOG_COLUMNS, LOG_FIELD_CODES, TYPE_NAMES
 
 
 def _type_name(dt: T.DataType) -> str:
@@ -63,6 +65,20 @@ def schema_check(spark: SparkSession, log: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def stored_log(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """A written log with the columns and types that its files really have.
+
+    The schemas of all files are merged, so one file with another type for a
+    column fails here, with an error that names the column.  Partition keys are
+    strings in folder names; they are put back in their place.
+    """
+    found = spark.read.option("mergeSchema", "true").parquet(path)
+    names = [c for c in found.columns if c not in partition_by]
+    for key in sorted(partition_by, key=LOG_COLUMNS.index):
+        names.insert(LOG_COLUMNS.index(key), key)
+    return found.select(*(F.col(c).cast("string") if c in partition_by else F.col(c) for c in names))
+
+
 def require_log_schema(spark: SparkSession, log: DataFrame) -> None:
     """Stop a report job when the log does not have the expected schema."""
     problems = [r for r in schema_check(spark, log).collect() if not r.ok]

@@ -10,7 +10,7 @@ from adlens.functions.kpi import kpi_conditions, win
 from adlens.operators import devices, quantiles
 from adlens.operators.dedup import session_duplicates
 from adlens.operators.heavy_hitters import heavy_hitters
-from adlens.operators.profile import column_profile, schema_check
+from adlens.operators.profile import column_profile, schema_check, stored_log
 from adlens.operators.kpis import kpi_report
 
 REGION = ["provincename", "cityname"]
@@ -113,5 +113,5 @@ def log_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log table's columns compared with the expected 85-column schema."""
-    return schema_check(spark, tables.read_table(spark, tables_dir, "ad_log"))
+    return schema_check(spark, stored_log(spark, tables.table_path(tables_dir, "ad_log")))
 

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.kpi import kpi_aggregates
-from adlens.functions.times import event_time, hour_start
+from adlens.functions.times import event_time, file_hour, hour_start
 from adlens.operators import ingest
 from adlens.operators.apps import (
     clean_entries,
@@ -84,18 +84,23 @@ def start_dedup_ingest(lines: DataFrame, output_path: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def _replace_table(path: str):
-    """foreachBatch sink that replaces a small report table with the batch's result.
+def _publish_version(path: str):
+    """foreachBatch sink that writes the whole current report as a new version.
 
-    Used with complete output mode: every micro-batch carries the whole
-    current report (one row per group), so rewriting the table is
-    idempotent when a batch is replayed after a failure.
+    Used with complete output mode.  Versions live in ``path/v=<batch id>``, so
+    readers always find a finished report, and a replayed batch only rewrites
+    its own version.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/v={epoch_id}")
     return write
 
 
+def read_current_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a running report."""
+    return spark.read.parquet(_latest_version(spark, path) or path)
+
+
 def running_area_kpis(lines: DataFrame) -> DataFrame:
     """Streaming aggregate: KPIs per region over all ingested lines so far."""
     typed = ingest.parse_log(lines.select("value"), mode="lenient")
@@ -106,7 +111,7 @@ def start_area_kpis(lines: DataFrame, table_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Keep the area KPI report table current after each batch of arrivals."""
     writer = (running_area_kpis(lines).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_replace_table(table_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_publish_version(table_path)))
     return _start(writer, trigger)
 
 
@@ -121,7 +126,7 @@ def start_region_counts(lines: DataFrame, table_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep a running count of ingested rows per province and city."""
     writer = (running_region_counts(lines).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_replace_table(table_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_publish_version(table_path)))
     return _start(writer, trigger)
 
 
@@ -140,7 +145,7 @@ def start_media_kpis(lines: DataFrame, store: DataFrame, table_path: str, checkp
                      trigger: dict | None = None) -> StreamingQuery:
     """Keep the media KPI report table (stored dictionary names) current."""
     writer = (running_media_kpis(lines, store).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_replace_table(table_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_publish_version(table_path)))
     return _start(writer, trigger)
 
 
@@ -215,20 +220,20 @@ def _upsert_store_versions(store_root: str, initial_store: str):
     return write
 
 
-def _latest_version(spark: SparkSession, store_root: str, before: int | None = None) -> str | None:
-    """Path of the newest committed store version (optionally older than ``before``).
+def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Path of the newest committed version of a table (optionally older than ``before``).
 
-    Versions are discovered as the partition column ``v`` of ``store_root``;
+    Versions are discovered as the partition column ``v`` of ``root``;
     a version whose write failed holds no committed file and is not seen.
     """
     try:
-        versions = spark.read.schema("appid string, appname string, v long").parquet(store_root)
+        versions = spark.read.schema("v long").parquet(root)
     except AnalysisException:
         return None
     if before is not None:
         versions = versions.where(F.col("v") < before)
     best = versions.agg(F.max("v")).first()[0]
-    return None if best is None else f"{store_root.rstrip('/')}/v={best}"
+    return None if best is None else f"{root.rstrip('/')}/v={best}"
 
 
 def start_dict_updates(dict_lines: DataFrame, store_root: str, initial_store: str,
@@ -246,16 +251,19 @@ def read_current_store(spark: SparkSession, store_root: str, initial_store: str)
     return spark.read.schema(STORE_SCHEMA).parquet(latest or initial_store)
 
 
-def hourly_kpis_with_watermark(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def hourly_kpis_with_watermark(lines: DataFrame, lateness: str = "2 hours", max_ahead_hours: int = 24) -> DataFrame:
     """Area KPIs per event hour, each hour closed once the watermark passes it.
 
     Event time comes from the line's requestdate; lines without a valid
     time are skipped, and lines arriving after their hour has closed
     (event time older than the newest event time minus ``lateness``) are
-    dropped by the watermark.
+    dropped by the watermark.  A time more than ``max_ahead_hours`` after the
+    start of the file's hour is a wrong clock and is skipped as well: it would
+    close every hour before it.
     """
-    typed = ingest.parse_log(lines.select("value"), mode="lenient")
+    typed = ingest.parse_log(lines, mode="lenient", keep=("file_name",))
     t = event_time(F.col("requestdate"))
+    ahead = F.timestamp_diff("SECOND", file_hour(F.col("file_name")), t) > max_ahead_hours * 3600
     # The watermark needs an instant: read the zone-less event time as UTC,
     # so hour windows line up with the event's wall-clock hours in any
     # session time zone.
@@ -263,7 +271,7 @@ def hourly_kpis_with_watermark(lines: DataFrame, lateness: str = "2 hours") -> D
                                  F.lit(0).cast("decimal(16,6)"))
     timed = (typed.withColumn("event_ts", F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, t)))
              .withColumn("event_hour", hour_start(t))
-             .where(F.col("event_ts").isNotNull())
+             .where(F.col("event_ts").isNotNull() & ~F.coalesce(ahead, F.lit(False)))
              .withWatermark("event_ts", lateness))
     agg = timed.groupBy(F.window("event_ts", "1 hour"), "event_hour", "provincename", "cityname") \
         .agg(*kpi_aggregates("independent"))

@@ -6,10 +6,11 @@ All log lines, dictionary files and store rows here are made up for the tests.
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlens import cli
 from adlens.sources.log import read_log
-from tests.fixtures import raw_line
+from tests.fixtures import log_rows, raw_line
 
 
 def test_cli_ingest_reports_and_dictionary(spark, tmp_path):
@@ -92,3 +93,26 @@ def test_cli_reports_on_a_partitioned_log(spark, tmp_path):
     assert got == {("P1", ""): 1, ("P1", "C2"): 1}
     with pytest.raises(ValueError, match="expected schema"):
         cli.main(["area-report", log_dir, "--out", str(tmp_path / "area2")])
+
+
+def test_one_file_with_other_types_stops_every_report(spark, tmp_path):
+    log_dir, store = str(tmp_path / "log"), str(tmp_path / "store")
+    log = log_rows(spark, [{"appid": "a1"}])
+    log.write.parquet(log_dir)
+    log.withColumn("iswin", F.col("iswin").cast("string")).write.mode("append").parquet(log_dir)
+    spark.createDataFrame([("a1", "Stored")], "appid string, appname string").write.parquet(store)
+    (tmp_path / "raw.log").write_text(raw_line() + "\n", encoding="utf-8")
+    out = str(tmp_path / "out")
+    for args in (["region-report", log_dir, out], ["area-report", log_dir, "--out", out],
+                 ["media-report", log_dir, "--store", store, "--out", out],
+                 ["daily-run", str(tmp_path / "raw.log"), log_dir, store, out]):
+        with pytest.raises(Exception, match="(?i)merge|iswin"):
+            cli.main(args)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_report_without_a_place_to_go_is_an_argument_error(tmp_path):
+    with pytest.raises(SystemExit):
+        cli.main(["area-report", str(tmp_path)])
+    with pytest.raises(SystemExit):
+        cli.main(["media-report", str(tmp_path), "--store", str(tmp_path)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adlens.operators import ingest
 from adlens.plans.ingest_jobs import check_ingest_args, ingest_job, write_typed_log
 from adlens.schema import LOG_COLUMNS
+from adlens.session import stage_table
 from adlens.sources.log import read_log
 from tests.conftest import tables_dir
 from tests.fixtures import raw_line
@@ -88,9 +89,11 @@ def test_quarantine_reasons_and_counts(spark):
     header = ",".join(LOG_COLUMNS)
     lines = _lines(spark, [raw_line(), "", raw_line(width=80), header,
                            raw_line({ADORDERID: "x", WINPRICE: "nan"})])
-    got = {r.line_no: (r.reason, r.bad_fields) for r in ingest.quarantine(lines).collect()}
+    typed = stage_table(ingest.typed_or_null(lines), "typed")
+    got = {r.line_no: (r.reason, r.bad_fields) for r in ingest.rejected(typed).collect()}
     assert got == {2: ("short", 0), 3: ("short", 0), 4: ("bad_number", 37), 5: ("bad_number", 2)}
-    assert [r.line_no for r in ingest.good_lines(lines).collect()] == [1]
+    good = ingest.parse_log(lines.where("line_no = 1"), mode="strict").collect()
+    assert ingest.accepted(typed).collect() == good and len(good) == 1
 
 
 def test_file_audit_counts_repeats_per_file(spark):

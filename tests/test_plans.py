@@ -38,9 +38,8 @@ def test_media_report_pushes_the_app_filter_and_joins_after_aggregating(spark):
     assert "PushedFilters: [Or(Not(EqualTo(appid,))" in plan
     assert "BroadcastHashJoin" in plan
     assert not any(p in plan for p in PY_EVAL)
-    agg = plan.index("(4) HashAggregate")
-    join = plan.index("BroadcastHashJoin LeftOuter")
-    assert agg > 0 and join > 0
+    ops = {name: int(n) for n, name in reversed(re.findall(r"^\((\d+)\) (\w+)", plan, re.M))}
+    assert ops["HashAggregate"] < ops["BroadcastHashJoin"]
 
 
 def test_sql_name_function_is_planned_as_a_join(spark):

@@ -59,7 +59,7 @@ def test_stream_area_report_equals_batch_report(spark, tmp_path):
     out = str(tmp_path / "out")
     lines = _run(spark, tmp_path, lambda s, c: jobs.start_area_kpis(s, out, c, ONCE))
     expected = area_kpis(ingest.parse_log(lines))
-    assert multiset(spark.read.parquet(out).collect()) == multiset(expected.collect())
+    assert multiset(jobs.read_current_report(spark, out).collect()) == multiset(expected.collect())
 
 
 def test_stream_late_split(spark, tmp_path):
@@ -96,7 +96,8 @@ def test_hourly_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
         return raw_line({0: sid, 24: "P", 25: "C", 8: "1", 35: "1", 11: t})
     arrivals = [[line("a", "2026-11-01 00:10:00"), line("b", "2026-11-01 01:10:00")],
                 [line("c", "2026-11-01 05:00:00")],
-                [line("late", "2026-11-01 00:20:00"), line("d", "2026-11-01 09:00:00")]]
+                [line("wrong clock", "2031-01-01 00:00:00")],
+                [line("late", "2026-11-01 00:20:00"), line("in time", "2026-11-01 04:00:00"), line("d", "2026-11-01 09:00:00")]]
     for i, values in enumerate(arrivals):
         rows = [(f"ad/2026-11-01/0{i}/node00.log", j + 1, v) for j, v in enumerate(values)]
         spark.createDataFrame(rows, "file_name string, line_no bigint, value string") \
@@ -106,6 +107,7 @@ def test_hourly_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
     got = {str(r.event_hour)[11:13]: r.rawReq for r in spark.read.parquet(out).collect()}
     assert got["00"] == 1
     assert got["01"] == 1
+    assert got["04"] == 1
     assert "09" not in got
 
 
@@ -142,7 +144,7 @@ def test_stream_region_counts_and_media_report(spark, tmp_path):
     lines = _run(spark, tmp_path / "r",
                  lambda s, c: jobs.start_region_counts(s, out_r, c, ONCE))
     typed = ingest.parse_log(lines)
-    assert multiset(spark.read.parquet(out_r).collect()) == multiset(region_counts(typed).collect())
+    assert multiset(jobs.read_current_report(spark, out_r).collect()) == multiset(region_counts(typed).collect())
     _run(spark, tmp_path / "m", lambda s, c: jobs.start_media_kpis(s, store, out_m, c, ONCE))
     expected = media_kpis(typed, store, on_miss="null", rules="independent")
-    assert multiset(spark.read.parquet(out_m).collect()) == multiset(expected.collect())
+    assert multiset(jobs.read_current_report(spark, out_m).collect()) == multiset(expected.collect())
