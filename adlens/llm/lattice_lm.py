@@ -150,10 +150,13 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
     counts = stage_table(_word_counts(source).groupBy("word").agg(F.sum("n").alias("n"), *by_class), "lattice_lm")
     names = ["n", *(f"n{k}" for k in range(len(classes)))]
     sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names),
-                      *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in names)).first()
+                      *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in names),
+                      F.count_if(F.col("n") == 1).alias("once")).first()
     end_counts = [sum(ends.values()), *(ends[c] for c in classes)]
     tokens = [sums[c] + e for c, e in zip(names, end_counts)]
     kinds = [sums[f"{c}_kinds"] + (e > 0) for c, e in zip(names, end_counts)]
+    # Share of new words to expect: that of the words seen only once (Good and Turing).
+    new = (sums["once"] + 1) / (tokens[0] + 1)
 
     lattice = Lattice.from_vocabulary(vocabulary)
     in_order = counts.repartition("word").sortWithinPartitions("word")
@@ -172,8 +175,9 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
 
     def values(seen: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """known, base, then one log10 probability per class, for rows of counts."""
-        overall = (seen[0] + kinds[0] * spelled + 1e-300) / max(1, tokens[0] + kinds[0])
-        scores = [np.log10((s + k * overall + 1e-300) / max(1, t + k)) for s, k, t in zip(seen[1:], kinds[1:], tokens[1:])]
+        overall = seen[0] / max(1, tokens[0])
+        scores = [np.log10((1 - new) * (s + k * overall) / max(1, t + k) + new * spelled + 1e-300)
+                  for s, k, t in zip(seen[1:], kinds[1:], tokens[1:])]
         return np.stack([seen[0] > 0, np.log10((seen[0] + 1) / (tokens[0] + kinds[0] + 1)), *scores])
 
     parts = ["known", "base", *(f"s{k}" for k in range(len(classes)))]
