@@ -21,7 +21,9 @@ from adlens.session import stage_table
 
 SHORTEST = 16
 CANDIDATE = r"[A-Za-z0-9][A-Za-z0-9+/_.~-]{14,}[A-Za-z0-9]=*"
-NEIGHBOURS = 3
+# The words before a candidate's own, and how many of their last letters count:
+# each candidate of a word gets a copy.
+NEIGHBOURS, NEARBY_LETTERS = 3, 200
 # Labelled findings used for training, at most.
 MAX_FINDINGS = 20_000
 
@@ -37,19 +39,29 @@ FEATURES = ("length", "letter_digit_changes", "case_changes", "digit_share", "di
 
 
 def candidates(texts: DataFrame, id_col: str, text_col: str, path: Column) -> DataFrame:
-    """One row per candidate: id, ``word_no`` from 1, ``secret``, ``before`` (nearby text) and ``path``."""
+    """One row per candidate: id, ``word_no`` from 1, ``secret``, ``before`` (nearby text) and ``path``.
+
+    A word without white space can hold several, as in minified JSON.  The text
+    before a later one starts with the match ahead of it, which may be its name.
+    """
     words = texts.select(F.col(id_col), path.alias("_path"), F.split(text_col, r"\s+").alias("_words"))
 
     def read(word: Column, i: Column) -> Column:
-        found = F.when(F.length(word) >= SHORTEST, F.regexp_extract(word, CANDIDATE, 0))
-        return F.struct((i + 1).alias("word_no"), found.alias("secret"))
-
-    found = F.filter(F.transform("_words", read), lambda c: c.secret.rlike(r"\d"))
-    first = F.greatest(F.lit(1), F.col("_c.word_no") - NEIGHBOURS)
-    nearby = F.array_join(F.slice("_words", first, F.col("_c.word_no") - first), " ")
-    own = F.call_function("substring_index", F.element_at("_words", F.col("_c.word_no")), F.col("_c.secret"), F.lit(1))
-    return (words.select(id_col, "_path", "_words", F.explode(found).alias("_c"))
-            .select(id_col, "_c.word_no", "_c.secret", F.concat_ws(" ", nearby, own).alias("before"),
+        found = F.when(F.length(word) >= SHORTEST, F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)))
+        return F.struct((i + 1).alias("word_no"), word.alias("word"), found.alias("matches"))
+
+    def match(secret: Column, i: Column) -> Column:
+        ahead = F.when(i > 0, F.get("_w.matches", i - 1)).otherwise("")
+        return F.struct(secret.alias("secret"), F.concat(ahead, F.get("_between", i)).alias("own"))
+
+    with_any = F.filter(F.transform("_words", read), lambda w: F.exists(w.matches, lambda m: m.rlike(r"\d")))
+    first = F.greatest(F.lit(1), F.col("_w.word_no") - NEIGHBOURS)
+    nearby = F.right(F.array_join(F.slice("_words", first, F.col("_w.word_no") - first), " "), F.lit(NEARBY_LETTERS))
+    return (words.select(id_col, "_path", "_words", F.explode(with_any).alias("_w"))
+            .select(id_col, "_path", "_w", nearby.alias("_nearby"), F.split("_w.word", CANDIDATE, -1).alias("_between"))
+            .select(id_col, "_path", "_w.word_no", "_nearby", F.explode(F.transform("_w.matches", match)).alias("_c"))
+            .where(F.col("_c.secret").rlike(r"\d"))
+            .select(id_col, "word_no", "_c.secret", F.concat_ws(" ", "_nearby", "_c.own").alias("before"),
                     F.coalesce("_path", F.lit("")).alias("path")))
 
 
@@ -88,8 +100,8 @@ def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, id_col
                  path_col: str | None = None) -> DataFrame:
     """Every candidate in every text, with the forest's verdict.
 
-    Returns the id, ``word_no`` (place of the word that holds it, from 1), the
-    ``secret`` itself, ``score`` (probability of a real credential) and
+    Returns the id, ``word_no`` (place of the word that holds it, from 1;
+    candidates of one word share it), the ``secret`` itself, ``score`` (probability of a real credential) and
     ``is_secret``.  NULL and empty texts have no candidates, and a NULL path
     counts as empty.
     """

@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from adlens.llm.secret_scan import scan_secrets, train_filter
+from pyspark.sql import functions as F
+
+from adlens.llm.secret_scan import candidates, scan_secrets, train_filter
 
 FORMS = [('token = "{}"', 1), ("api_key={}", 1), ("password: {}", 1), ("commit {}", 0), ("md5 {}", 0), ("uuid {}", 0)]
 
@@ -32,3 +34,17 @@ def test_held_out_findings(spark):
     found = [(r["doc_id"], r["word_no"], r["secret"]) for r in scan_secrets(odd, model).collect()]
     assert sorted(found, key=str) == sorted([(1, 3, a), (1, 4, b), (1, 5, a), (None, 1, a)], key=str)
     assert scan_secrets(odd.limit(0), model).collect() == []
+
+
+def test_every_candidate_of_a_word(spark):
+    a, b = (hashlib.sha256(x).hexdigest()[:40] for x in (b"a", b"b"))  # made up for the test
+    texts = [f"export AWS_SECRET_ACCESS_KEY={a}", f'{{"token":"{a}","commit":"{b}","again":"{a}"}}',
+             f"see https://host.example.com/v1/data?token={a}", "no_digit_in_this_name=short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {}
+    for r in candidates(docs, "doc_id", "text", F.lit("")).collect():
+        got.setdefault(r["doc_id"], []).append((r["word_no"], r["secret"], r["before"]))
+    assert got == {
+        0: [(2, a, "export AWS_SECRET_ACCESS_KEY=")],
+        1: [(1, a, ' {"token":"'), (1, b, f' {a}","commit":"'), (1, a, f' {b}","again":"')],
+        2: [(2, "host.example.com/v1/data", "see https://"), (2, a, "see host.example.com/v1/data?token=")]}
