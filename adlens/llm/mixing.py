@@ -8,20 +8,31 @@ block away from its target.
 
 When a source runs out, the others share the slots from then on in proportion
 to their targets, with windows that start there.  Every document is placed once.
+
+Blocks have a fixed number of documents.  Where a schedule is longer than a
+frame, targets are rounded to whole blocks in a frame.  All sources then stand at
+their rounded targets when a frame ends, so the next one repeats it.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.session import stage_table
 
-# Blocks in a plan, beside one partly filled block per source.  The plan is made
-# on the driver, so its size is fixed; the blocks grow with the corpus.
-PLAN_BLOCKS = 4096
+# Documents in a block.
+BLOCK_ROWS = 16
+# Slots in a plan, about.  The plan is made on the driver, so its size is fixed.
+PLAN_SLOTS = 1 << 18
+# Frames end where a source runs out.  With more sources than this, frames would
+# be too short for their targets: all blocks are planned one by one, and they
+# grow once there are more than PLAN_SLOTS.
+FRAMED_SOURCES = 64
 # Weights are used in this precision.
 WEIGHT_UNITS = 1_000_000
 # Documents are numbered in ranges of about this many rows.
@@ -53,14 +64,45 @@ def earliest_deadline_first(blocks: dict[str, int], weights: dict[str, float]) -
     return slots
 
 
+def framed_plan(blocks: dict[str, int], weights: dict[str, float], frame: int) -> list[tuple[list[tuple[str, int]], int]]:
+    """Schedules of about ``frame`` slots at most, in order, each with the number of times it is repeated.
+
+    Block numbers count from 0 in each schedule and go on in each repetition.
+    """
+    left = {s: n for s, n in blocks.items() if n}
+    plan = []
+    while sum(left.values()) > frame:
+        share = _frame_shares({s: weights[s] for s in left}, frame)
+        slots = earliest_deadline_first(share, share)
+        times = min(n // share[s] for s, n in left.items())
+        if not times:  # a source runs out within this frame
+            end = next(i for i, (s, b) in enumerate(slots, 1) if b + 1 == left[s])
+            slots, times = slots[:end], 1
+        plan.append((slots, times))
+        for s, n in Counter(s for s, _ in slots).items():
+            left[s] -= n * times
+        left = {s: n for s, n in left.items() if n}
+    return [*plan, (earliest_deadline_first(left, weights), 1)] if left else plan
+
+
+def _frame_shares(weights: dict[str, float], longest: int) -> dict[str, int]:
+    """Blocks of each source in a frame, whose length is the one that suits the targets best."""
+    target = np.array(list(weights.values())) / sum(weights.values())
+    lengths = np.arange(max(1, longest // 2), longest + 1)[:, None]
+    whole = np.maximum(1, np.rint(target * lengths))
+    best = np.abs(whole / whole.sum(axis=1, keepdims=True) - target).max(axis=1).argmin()
+    return dict(zip(weights, map(int, whole[best]), strict=True))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.5,
-                plan_blocks: int = PLAN_BLOCKS, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+                plan_blocks: int | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Place every document in a mix of its sources.
 
     ``weights`` maps sources (None: documents without one) to target shares of
     any sum.  By default a source with n documents weighs n ** smoothing, which
     tones large sources down.  A source that ``weights`` leaves out gets no
-    slots until all others have run out.
+    slots until all others have run out.  Blocks hold BLOCK_ROWS documents, or as
+    many as ``plan_blocks`` blocks need to hold them all.
 
     Returns one row per document: its id and source, ``slot`` (place of its
     block in the mix) and ``place`` (order within the block).  Within a source
@@ -73,14 +115,17 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     total = sum(counts.values())
     given = None if weights is None else {"" if s is None else f"={s}": w for s, w in weights.items() if w > 0}
     ranges = max(LEAST_RANGES, -(-total // RANGE_ROWS))
-    block_rows = max(1, -(-total // plan_blocks))
+    framed = len(counts) <= FRAMED_SOURCES
+    block_rows = max(1, -(-total // plan_blocks)) if plan_blocks else BLOCK_ROWS if framed else max(BLOCK_ROWS, -(-total // PLAN_SLOTS))
     blocks = {s: -(-n // block_rows) for s, n in counts.items()}
+    # Each source that runs out ends a repeated frame and a partial one.
+    frame = PLAN_SLOTS // (2 * max(1, len(counts))) if framed else sum(blocks.values())
     if given is None:
-        plan = earliest_deadline_first(blocks, _shares({s: n ** smoothing for s, n in counts.items()}))
+        plan = framed_plan(blocks, _shares({s: n ** smoothing for s, n in counts.items()}), frame)
     else:
-        plan = earliest_deadline_first({s: n for s, n in blocks.items() if s in given}, _shares(given))
+        plan = framed_plan({s: n for s, n in blocks.items() if s in given}, _shares(given), frame)
         rest = {s: n for s, n in blocks.items() if s not in given}
-        plan += earliest_deadline_first(rest, _shares({s: float(counts[s]) for s in rest}))
+        plan += framed_plan(rest, _shares({s: float(counts[s]) for s in rest}), frame)
 
     # Number the documents of a source without gathering them: count per range, then within it.
     ranged = rows.withColumn("_range", F.pmod("_order", F.lit(ranges)))
@@ -90,13 +135,31 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     offsets = sizes.select("_source", "_range", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_range", "_source").orderBy("_order", id_col)) - 1
     number = F.col("_before") + F.col("_within")
-    slots = docs.sparkSession.createDataFrame(
-        [(s, b, i) for i, (s, b) in enumerate(plan)], "_source string, _block long, slot long")
+    spans, slots = _plan_tables(plan)
+    spans = docs.sparkSession.createDataFrame(
+        spans, "_source string, _part int, _first long, _end long, _in_frame long, _frame long")
+    slots = docs.sparkSession.createDataFrame(slots, "_source string, _part int, _nth long, _slot long")
+    since = F.col("_block") - F.col("_first")
     return (ranged.repartition("_range").withColumn("_within", within)
             .join(offsets, ["_source", "_range"])
             .withColumn("_block", _whole(number / block_rows)).withColumn("place", (number % block_rows).cast("long"))
-            .join(F.broadcast(slots), ["_source", "_block"])
-            .select(id_col, source_col, "slot", "place"))
+            .join(F.broadcast(spans.withColumnRenamed("_source", "_of")),
+                  (F.col("_source") == F.col("_of")) & (F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_end")))
+            .withColumn("_nth", since % F.col("_in_frame"))
+            .join(F.broadcast(slots), ["_source", "_part", "_nth"])
+            .select(id_col, source_col, (F.col("_slot") + _whole(since / F.col("_in_frame")) * F.col("_frame")).alias("slot"), "place"))
+
+
+def _plan_tables(plan: list[tuple[list[tuple[str, int]], int]]) -> tuple[list[tuple], list[tuple]]:
+    """The blocks of each source in each part of a plan, and the slots of the first frame of each part."""
+    spans, slots, start, done = [], [], 0, Counter()
+    for part, (frame, times) in enumerate(plan):
+        for s, n in Counter(s for s, _ in frame).items():
+            spans.append((s, part, done[s], done[s] + n * times, n, len(frame)))
+            done[s] += n * times
+        slots += [(s, part, b, start + i) for i, (s, b) in enumerate(frame)]
+        start += len(frame) * times
+    return spans, slots
 
 
 def _shares(weights: dict[str, float]) -> dict[str, float]:

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from adlens.llm.mixing import earliest_deadline_first, mix_sources
+from adlens.llm import mixing
+from adlens.llm.mixing import earliest_deadline_first, framed_plan, mix_sources
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -41,3 +42,27 @@ def test_documents_are_placed_once(spark):
     assert {r[1] for r in got if r[2] >= 300 * 0.97} <= {"c", ""}
     assert mix_sources(docs).count() == len(rows)
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_blocks_do_not_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PLAN_SLOTS", 240)  # frames of 40 slots
+    docs = spark.range(100_000).selectExpr("id as doc_id", "case when id % 10 < 7 then 'a' when id % 10 < 9 then 'b' else 'c' end as source")
+    got = sorted((r["slot"], r["place"], r["source"]) for r in mix_sources(docs, {"a": 2, "b": 1, "c": 1}).collect())
+    assert len({r[:2] for r in got}) == 100_000 and {r[0] for r in got} == set(range(6250))
+    placed = Counter()
+    for n, (_, _, source) in enumerate(got[:40_000], 1):  # c runs out after these
+        placed[source] += 1
+        assert abs(placed["a"] - n / 2) <= 32 and abs(placed["b"] - n / 4) <= 32
+    later = Counter(r[2] for r in got[40_000:64_000])  # then two to one
+    assert later["c"] == 0 and abs(later["b"] - 8_000) <= 32
+
+
+def test_long_plan_is_short_and_whole():
+    blocks = {"a": 5_000_000, "b": 900_000, "c": 70_001, "d": 3}
+    plan = framed_plan(blocks, {s: n ** 0.5 for s, n in blocks.items()}, 1000)
+    assert sum(len(slots) for slots, _ in plan) < 8100
+    placed = Counter()
+    for slots, times in plan:
+        for s, n in Counter(s for s, _ in slots).items():
+            placed[s] += n * times
+    assert placed == blocks
