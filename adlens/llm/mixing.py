@@ -95,7 +95,8 @@ def _frame_shares(weights: dict[str, float], longest: int) -> dict[str, int]:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.5,
-                plan_blocks: int | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+                plan_blocks: int | None = None, id_col: str = "doc_id", source_col: str = "source",
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Place every document in a mix of its sources.
 
     ``weights`` maps sources (None: documents without one) to target shares of
@@ -104,13 +105,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     slots until all others have run out.  Blocks hold BLOCK_ROWS documents, or as
     many as ``plan_blocks`` blocks need to hold them all.
 
-    Returns one row per document: its id and source, ``slot`` (place of its
+    Returns one row per document: its id, source and columns ``keep``, ``slot`` (place of its
     block in the mix) and ``place`` (order within the block).  Within a source
     the documents come in a fixed random order.  A NULL source is a source of
     its own; rows that repeat an id are placed one by one.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    rows = docs.select(F.col(id_col), F.col(source_col), source.alias("_source"), F.xxhash64(id_col).alias("_order"))
+    rows = docs.select(F.col(id_col), F.col(source_col), *keep, source.alias("_source"), F.xxhash64(id_col).alias("_order"))
     counts = {r["_source"]: r["count"] for r in rows.groupBy("_source").count().collect()}
     total = sum(counts.values())
     given = None if weights is None else {"" if s is None else f"={s}": w for s, w in weights.items() if w > 0}
@@ -147,7 +148,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
                   (F.col("_source") == F.col("_of")) & (F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_end")))
             .withColumn("_nth", since % F.col("_in_frame"))
             .join(F.broadcast(slots), ["_source", "_part", "_nth"])
-            .select(id_col, source_col, (F.col("_slot") + _whole(since / F.col("_in_frame")) * F.col("_frame")).alias("slot"), "place"))
+            .select(id_col, source_col, *keep, (F.col("_slot") + _whole(since / F.col("_in_frame")) * F.col("_frame")).alias("slot"), "place"))
 
 
 def _plan_tables(plan: list[tuple[list[tuple[str, int]], int]]) -> tuple[list[tuple], list[tuple]]:

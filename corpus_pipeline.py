@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, tables_dir) and
 returns what it keeps of ``docs``, with the same columns; the last one returns
-piece ids.  ``run`` applies them to the table ``documents`` and writes each
+piece ids and each document's place in the mix.  ``run`` applies them to the table ``documents`` and writes each
 result to the shared folder before the next step reads it.
 
 Decisions are made per ``doc_id``.  Rows without one can't be named by a
@@ -48,17 +48,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return _without(docs, groups.where("doc_id <> component_id"))
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its ``slot`` and ``place`` in a mix of the sources."""
+    return mix_sources(docs.select("doc_id", "source", F.struct(*docs.columns).alias("row")), keep=("row",))
+
+
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put all documents in the order of a mix of their sources."""
-    slots = (mix_sources(docs).groupBy("doc_id")
-             .agg(F.min(F.struct("slot", "place")).alias("_at")).where(F.col("doc_id").isNotNull()))
-    placed = docs.join(stage_table(slots, "corpus_pipeline"), "doc_id", "left")
-    return placed.repartitionByRange("_at").sortWithinPartitions("_at").select(docs.columns)
+    return _placed(docs).repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode every text to SentencePiece ids."""
-    return encode_texts(docs, read_vocabulary())
+    """Encode every text to SentencePiece ids, with its ``slot`` and ``place`` in the mix.
+
+    Files may be read in any order, so the order of rows alone would not last.
+    The same documents always get the same slots.
+    """
+    placed = _placed(docs).select(F.struct("doc_id", "slot", "place").alias("at"), "row.text")
+    encoded = encode_texts(placed, read_vocabulary(), id_col="at")
+    return encoded.select("at.doc_id", *encoded.columns[1:], "at.slot", "at.place")
 
 
 STAGES = [

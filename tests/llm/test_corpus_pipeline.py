@@ -24,3 +24,16 @@ def test_empty_table(spark):
     docs = read_table(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_order_of_the_mix_outlasts_files(spark):
+    folder = tables_dir("odd")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    docs = docs.union(spark.createDataFrame([(None, "no id", "a"), (None, "none either", "b")], docs.schema))
+    mixed = corpus_pipeline.mix(spark, docs, folder)
+    order = [r["doc_id"] for r in mixed.collect()]
+    files = corpus_pipeline.stage_table(mixed.repartition(5), "test")
+    assert len(files.inputFiles()) == 5
+    got = corpus_pipeline.stage_table(corpus_pipeline.tokenise(spark, files, folder), "test").collect()
+    assert len({(r["slot"], r["place"]) for r in got}) == len(order) == docs.count()
+    assert [r["doc_id"] for r in sorted(got, key=lambda r: (r["slot"], r["place"]))] == order
