@@ -22,11 +22,16 @@ EMAIL = r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}"
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}"
-         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|\d{3}-\d\d-\d{4})(?!\d)")
+         # digits in twos: +33 6 12 34 56 78, +34 612 34 56 78, +41 79 123 45 67, 06 12 34 56 78
+         r"|\+\d{1,3}[ .-]?(?:\(0\) ?)?(?:\d(?:[ .-]?\d\d){4}|\d{2,3}(?:[ .-]?\d\d){3}|\d{2,3}[ .-]?\d{3}(?:[ .-]?\d\d){2})"
+         r"|0[1-9](?:[ .-]\d\d){4}"
+         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{3}-\d\d-\d{4})(?!\d)")
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ANY = "|".join((EMAIL, IPV4, DATE, PHONE, CARD))
 # Dates within 65,536 days from here are permuted among each other; others stay.
 FIRST_DATE = "1900-01-01"
+# Tries to reach a date that can only be month-first; three in five are.
+WALK = 64
 
 
 def _mask(key: str, kind: str, step: Column, value: Column, size: Column) -> Column:
@@ -99,17 +104,33 @@ def _ipv4(found: Column, key: str) -> Column:
         ".", F.shiftright(p.a, 8), p.a % 256, F.shiftright(p.b, 8), p.b % 256))[0]
 
 
-def _nth_date(form: str):
-    first = F.lit(FIRST_DATE).cast("date")
-    return lambda pair: F.date_format(F.date_add(first, (pair.a * 256 + pair.b).cast("int")), form)
+def _nth_date(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DATE).cast("date"), day.cast("int"))
+
+
+def _written(form: str):
+    return lambda day: F.date_format(_nth_date(day), form)
 
 
 def _date(found: Column, key: str) -> Column:
-    out = found
-    for sign, form in (("-", "yyyy-MM-dd"), ("/", "dd/MM/yyyy"), (".", "dd.MM.yyyy")):
-        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DATE).cast("date"))
+    """A date in the same format; one that is no day-first date is read month-first.
+
+    Month-first dates go to dates after the 12th, which can't be read day-first
+    either.  So they never meet the pseudonym of a day-first date.
+    """
+    def permuted(day: Column) -> Column:
         pair = feistel(F.shiftright(day, 8), day % 256, F.lit(256), F.lit(256), key, "date")
-        new = F.transform(F.array(pair), _nth_date(form))[0]
+        return F.transform(F.array(pair), lambda p: p.a * 256 + p.b)[0]
+
+    def walked(day: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), permuted(day),
+                           lambda d, _: F.when(F.dayofmonth(_nth_date(d)) > 12, d).otherwise(permuted(d)))
+
+    out = found
+    for sign, form, renewed in (("/", "MM/dd/yyyy", walked), (".", "MM.dd.yyyy", walked),
+                                ("-", "yyyy-MM-dd", permuted), ("/", "dd/MM/yyyy", permuted), (".", "dd.MM.yyyy", permuted)):
+        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DATE).cast("date")).cast("long")
+        new = F.transform(F.array(renewed(day)), _written(form))[0]
         out = F.when(found.contains(sign) & day.between(0, 65535), new).otherwise(out)
     return out
 

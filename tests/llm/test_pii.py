@@ -67,3 +67,20 @@ def test_null_empty_table_and_key(spark):
 def test_permutation(spark):
     pairs = spark.range(70).select(feistel(F.floor(F.col("id") / 10), F.col("id") % 10, F.lit(7), F.lit(10), "k", "t").alias("p"))
     assert {tuple(r.p) for r in pairs.collect()} == {(a, b) for a in range(7) for b in range(10)}
+
+
+def test_month_first_dates(spark):
+    days = [dt.date(1984, 1, 1) + dt.timedelta(i) for i in range(366)]
+    old = [f"{d:%m/%d/%Y}" for d in days if d.day > 12] + [f"{d:%d/%m/%Y}" for d in days] + ["12.25.1984"]
+    new = [t for t, n in _run(spark, old) if n == 1]
+    assert len(set(new)) == len(old)
+    for text in new[:-367]:
+        assert dt.datetime.strptime(text, "%m/%d/%Y").day > 12
+    assert dt.datetime.strptime(new[-1], "%m.%d.%Y").day > 12
+
+
+def test_phone_groupings(spark):
+    phones = ["+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+34 612 34 56 78", "+41 79 123 45 67", "06 12 34 56 78", "06.12.34.56.78", "555 123 4567"]
+    for old, (new, n) in zip(phones, _run(spark, [f"call {p}, now" for p in phones]), strict=True):
+        assert n == 1 and old not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {old}, now")
+        assert not old.startswith("+") or new[5:8] == old[:3]
