@@ -179,8 +179,9 @@ def clause_features(docs: DataFrame, learned: dict[str, float], id_col: str = "d
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, label_col: str = "toxic",
-                    max_labelled: int = MAX_LABELLED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every text: its id, ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from 0.5 on).
+                    max_labelled: int = MAX_LABELLED, id_col: str = "doc_id", text_col: str = "text",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score every text: its id, the columns in ``keep``, ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from 0.5 on).
 
     Labels are learned from at most ``max_labelled`` rows that satisfy
     ``learn_from``.  A NULL text counts as empty.  Without labels of both kinds
@@ -195,5 +196,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, labe
         score = logistic(fit.coefficients, fit.intercept, FEATURES)
     else:
         score = logistic([2.0, 0.0] * 4 + [0.0] * 4, -1.0, FEATURES)
-    return (clause_features(docs, learned, id_col, text_col).select(id_col, score.alias("score"))
+    return (clause_features(docs, learned, id_col, text_col, keep).select(id_col, *keep, score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

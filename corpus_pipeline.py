@@ -5,8 +5,8 @@ returns what it keeps of ``docs``, with the same columns; the last one returns
 piece ids and each document's place in the mix.  ``run`` applies them to the table ``documents`` and writes each
 result to the shared folder before the next step reads it.
 
-Decisions are made per ``doc_id``.  Rows without one can't be named by a
-decision, so filters keep them.
+Filters decide on each row by a key of its own, so a ``doc_id`` may be missing or
+stand for several texts.
 """
 
 from __future__ import annotations
@@ -23,29 +23,34 @@ from adlens.session import stage_table
 from adlens.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(stage_table(rejected.select("doc_id").distinct(), "corpus_pipeline"), "doc_id", "left_anti").select(docs.columns)
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add a unique ``_key`` that sorts by ``doc_id``, missing ones last; written down, as a second read could number rows anew."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stage_table(docs.withColumn("_key", key), "corpus_pipeline")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    rows = stage_table(rejected.select(F.col("_key.row").alias("_row")), "corpus_pipeline")
+    return keyed.join(rows, F.col("_key.row") == F.col("_row"), "left_anti").drop("_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents whose clauses score as toxic."""
+    keyed = _with_key(docs)
     labels = read_table(spark, tables_dir, "labels")
-    return _without(docs, toxicity_scores(docs, labels, F.lit(True)).where("predicted = 1"))
+    return _without(keyed, toxicity_scores(keyed, labels, F.lit(True), keep=("_key",)).where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text, up to white space; of rows that repeat an id and its text, keep one."""
-    decided = stage_table(exact_duplicates(docs).select("doc_id", "kept"), "corpus_pipeline")
-    unique = _without(docs, decided.where("not kept"))
-    if decided.groupBy("doc_id").count().where("count > 1 and doc_id is not null").isEmpty():
-        return unique
-    return unique.dropDuplicates(["doc_id", "text"])
+    """Keep one document of each text, up to white space."""
+    keyed = _with_key(docs)
+    return _without(keyed, exact_duplicates(keyed, id_col="_key").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of SimHash near-duplicates."""
-    groups = near_duplicates(docs, shingle=3, distance=3)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    keyed = _with_key(docs)
+    return _without(keyed, near_duplicates(keyed, shingle=3, distance=3, id_col="_key").where("_key <> component_id"))
 
 
 def _placed(docs: DataFrame) -> DataFrame:

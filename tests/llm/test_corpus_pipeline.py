@@ -37,3 +37,20 @@ def test_order_of_the_mix_outlasts_files(spark):
     got = corpus_pipeline.stage_table(corpus_pipeline.tokenise(spark, files, folder), "test").collect()
     assert len({(r["slot"], r["place"]) for r in got}) == len(order) == docs.count()
     assert [r["doc_id"] for r in sorted(got, key=lambda r: (r["slot"], r["place"]))] == order
+
+
+def test_filters_decide_on_rows_not_ids(spark):
+    folder = tables_dir("odd")
+    # made up for the test: ids that are missing or stand for several texts
+    insult, clean = "You are a stupid idiot. " * 5, "The river runs past the old mill and under the stone bridge."
+    other, near = "Bread needs flour, water, salt, yeast and a whole night of rest.", clean + " " + clean
+
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, folder).collect()), key=str)
+
+    assert left(corpus_pipeline.drop_toxic, [(1, insult), (1, clean), (None, insult), (None, other)]) == [(1, clean), (None, other)]
+    rows = [(1, clean), (2, clean), (2, other), (None, clean), (None, near), (None, near), (3, insult), (3, insult)]
+    assert left(corpus_pipeline.drop_exact_copies, rows) == [(1, clean), (2, other), (3, insult), (None, near)]
+    rows = [(1, clean), (2, clean.upper()), (2, other), (None, clean.lower())]
+    assert left(corpus_pipeline.drop_near_copies, rows) == [(1, clean), (2, other)]
