@@ -2,7 +2,8 @@
 
 The bytes of a text are the digits of a number, taken modulo two primes.  Such
 fingerprints compose: for texts a and b, f(ab) = f(a) * base^len(b) + f(b).  So
-the chunks of a huge document are hashed side by side and joined afterwards.
+a huge document is hashed in chunks, one after the other in the task that reads it,
+as the SHA-256 of its text needs all bytes in order too.
 Texts with equal fingerprints are then compared chunk by chunk: equal chunks
 collapse within each task before the shuffle, so thousands of copies of one
 text cost one copy per task, and no task holds a group.  Texts that share no
