@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens.llm import top_k
 from adlens.llm.common import id_remainder
 from adlens.llm.exact_dedup import exact_duplicates
+from adlens.llm.html_text import extract_text
 from adlens.llm.lattice_lm import lattice_scores
 from adlens.llm.mixing import mix_sources
 from adlens.llm.piece_codec import encode_texts, read_vocabulary
@@ -47,6 +48,11 @@ def exact_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k.exact_top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64.0)
 
 
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, notices and comments."""
+    return extract_text(read_table(spark, tables_dir, "pages"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The slot of every document in a mix where large sources are toned down."""
     return mix_sources(read_table(spark, tables_dir, "documents"), smoothing=0.5)
