@@ -9,6 +9,8 @@ in which jobs keep checkpoints and intermediate tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,9 +85,42 @@ def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
         pass
 
 
+# Folders made by this process, which alone it may remove, and the tables staged in each open block.
+_made: set[str] = set()
+_open_blocks: list[list[str]] = []
+
+
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/adlens/{job}/{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/adlens/{job}/{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def remove_job_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_job_dir`` gave out in this process."""
+    if folder not in _made:
+        raise ValueError(f"not a folder of this run: {folder}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made.discard(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends.
+
+    For jobs that write their result inside the block: what they return must not
+    read a staged table any more.
+    """
+    staged: list[str] = []
+    _open_blocks.append(staged)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(staged)
+        for folder in staged:
+            remove_job_dir(spark, folder)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -105,5 +140,7 @@ def stage_table(df: DataFrame, job: str) -> DataFrame:
     table survives lost executors, and its size is known to the optimizer.
     """
     folder = new_job_dir(df.sparkSession, job)
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

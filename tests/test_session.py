@@ -1,8 +1,10 @@
 """Session helpers: shared folder resolution and job folders."""
 
+import os
+
 import pytest
 
-from adlens.session import RECOMMENDED_CONF, new_job_dir, shared_dir
+from adlens.session import RECOMMENDED_CONF, new_job_dir, remove_job_dir, scratch_tables, shared_dir, stage_table
 
 
 def test_shared_dir_comes_from_the_session(spark):
@@ -12,6 +14,19 @@ def test_shared_dir_comes_from_the_session(spark):
     assert a != b and a.startswith(found + "/adlens/x/")
 
 
+def test_scratch_tables_go_with_their_block(spark, tmp_path):
+    with scratch_tables(spark):
+        outer = stage_table(spark.range(3), "x").inputFiles()[0].removeprefix("file:")
+        with scratch_tables(spark):
+            inner = stage_table(spark.range(3), "x").inputFiles()[0].removeprefix("file:")
+            assert os.path.exists(inner)
+        assert os.path.exists(outer) and not os.path.exists(inner)
+    assert not os.path.exists(outer)
+    with pytest.raises(ValueError):
+        remove_job_dir(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_recommended_settings_do_not_change_write_semantics():
     assert "spark.sql.sources.partitionOverwriteMode" not in RECOMMENDED_CONF
     assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
