@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, tables_dir) and
 returns what it keeps of ``docs``, with the same columns; the last one returns
-piece ids and each document's place in the mix.  ``run`` applies them to the table ``documents`` and writes each
-result to the shared folder before the next step reads it.
+piece ids and each document's place in the mix.  ``run`` applies them to the table ``documents``.  It writes
+each result to the shared folder before the next step reads it, and then removes what that step read.
 
 Filters decide on each row by a key of its own, so a ``doc_id`` may be missing or
 stand for several texts.
@@ -11,27 +11,41 @@ stand for several texts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.exact_dedup import exact_duplicates
-from adlens.llm.mixing import mix_sources
+from adlens.llm.mixing import BLOCK_ROWS, mix_sources
 from adlens.llm.piece_codec import encode_texts, read_vocabulary
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.toxicity import toxicity_scores
-from adlens.session import stage_table
+from adlens.session import new_job_dir, remove_job_dir, scratch_tables, stage_table
 from adlens.tables import read_table
 
+# Blocks of documents in a part of the mixed result.
+FILE_SLOTS = 1024
+
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """Add a unique ``_key`` that sorts by ``doc_id``, missing ones last; written down, as a second read could number rows anew."""
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stage_table(docs.withColumn("_key", key), "corpus_pipeline")
+    """Add a unique ``_key`` that sorts by ``doc_id``, missing ones last.
+
+    Rows are told apart by their place in their file, which every read finds again, so no
+    text is copied.  Rows that come from no file are written down first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        placed = docs.withColumn("_place", place)
+    except AnalysisException:
+        placed = stage_table(docs, "corpus_pipeline").withColumn("_place", place)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_place.file", "_place.row")
+    return placed.withColumn("_key", key).drop("_place")
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    rows = stage_table(rejected.select(F.col("_key.row").alias("_row")), "corpus_pipeline")
-    return keyed.join(rows, F.col("_key.row") == F.col("_row"), "left_anti").drop("_key")
+    rows = stage_table(rejected.select(F.col("_key.file").alias("_file"), F.col("_key.row").alias("_row")), "corpus_pipeline")
+    same_row = (F.col("_key.file") == F.col("_file")) & (F.col("_key.row") == F.col("_row"))
+    return keyed.join(rows, same_row, "left_anti").drop("_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,7 +74,11 @@ def _placed(docs: DataFrame) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put all documents in the order of a mix of their sources."""
-    return _placed(docs).repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("row.*")
+    # Slots have no gaps, so the first part of the result takes the first FILE_SLOTS of them, and so on.
+    blocks = docs.groupBy("source").count().agg(F.sum(F.ceil(F.col("count") / BLOCK_ROWS))).first()[0] or 0
+    part = F.floor(F.col("slot") / FILE_SLOTS).cast("int")
+    return (_placed(docs).repartitionById(int(blocks) // FILE_SLOTS + 1, part)
+            .sortWithinPartitions("slot", "place").select("row.*"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -85,7 +103,12 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs, previous = read_table(spark, tables_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stage_table(stage(spark, docs, tables_dir), "corpus_pipeline")
+        folder = new_job_dir(spark, "corpus_pipeline")
+        with scratch_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(folder)
+        if previous:
+            remove_job_dir(spark, previous)
+        docs, previous = spark.read.parquet(folder), folder
     return docs
