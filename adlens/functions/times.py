@@ -27,6 +27,18 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE) & (sec < 60), made)
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds from 1970 to a TIMESTAMP_NTZ, whatever the session zone and its daylight-saving changes."""
+    return (F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60 + F.second(ts))
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The TIMESTAMP_NTZ that lies ``seconds`` after 1970 began."""
+    start = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    return start + F.make_dt_interval(F.floor(seconds / 86_400).cast("int"), F.lit(0), F.lit(0),
+                                      F.pmod(seconds, F.lit(86_400)).cast("decimal(18,6)"))
+
+
 def hour_start(ts: Column) -> Column:
     """A TIMESTAMP_NTZ truncated to its hour, without passing through a time zone.
 

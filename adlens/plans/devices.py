@@ -1,13 +1,15 @@
-"""Device jobs: stitched devices, their audience tags, hashed identifiers, reach and clicks."""
+"""Device jobs: stitched devices, their tags and identifiers, campaign measures, journeys and audiences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens import tables
+from adlens.operators import audiences, journeys
 from adlens.operators.campaigns import attribute_clicks, reach_frequency
 from adlens.operators.hashed_ids import resolve_hashed_ids
 from adlens.operators.identity_graph import identity_graph, stitched_devices, tag_profiles
+from adlens.operators.places import misplaced_rows
 from adlens.session import new_job_dir
 from adlens.sources.sinks import write_parquet
 
@@ -51,3 +53,38 @@ def campaign_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid click with the impression that it is credited to, if any."""
     return attribute_clicks(tables.ad_log(spark, tables_dir))
+
+
+def multi_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ad platform's share of the clicks that its impressions helped to bring about."""
+    return journeys.multi_touch_credit(tables.ad_log(spark, tables_dir))
+
+
+def app_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app, ad requests that led to an impression and a click within a day."""
+    return journeys.conversion_funnel(tables.ad_log(spark, tables_dir))
+
+
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage sessions of every device, ended by half an hour without a row."""
+    return journeys.device_sessions(tables.ad_log(spark, tables_dir))
+
+
+def order_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated overlap of the audiences of every two ad orders of an advertiser."""
+    return audiences.audience_overlap(tables.ad_log(spark, tables_dir))
+
+
+def lookalike_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of devices that share at least half of the apps that either uses."""
+    return audiences.similar_devices(tables.ad_log(spark, tables_dir))
+
+
+def household_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of devices that used one network address within an hour."""
+    return audiences.devices_on_one_network(tables.ad_log(spark, tables_dir))
+
+
+def misplaced_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every located row with the city whose centre is nearest to it."""
+    return misplaced_rows(tables.ad_log(spark, tables_dir))

@@ -588,14 +588,121 @@ HASHED_IDS_SQL = "WITH " + ", ".join(
     for k in _ID_KINDS for h in ("md5", "sha1")) + " " + " UNION ALL ".join(
     f"SELECT * FROM {k}_{h}" for k in _ID_KINDS for h in ("md5", "sha1"))
 
-CLICK_ATTRIBUTION_SQL = f"""
+def _credited_clicks(in_reach: str) -> str:
+    return f"""
 WITH events AS (
   SELECT row_number() OVER () AS rid, sessionid, uuid, adorderid, requestmode, {EVENT_TIME} AS t
   FROM ad_log WHERE iseffective = 1 AND requestmode IN (2, 3)),
 credited AS (
   SELECT c.rid, i.sessionid, i.t, row_number() OVER (PARTITION BY c.rid ORDER BY i.t DESC, i.sessionid) AS n
-  FROM events c JOIN events i ON c.uuid = i.uuid AND c.adorderid = i.adorderid AND i.t <= c.t
+  FROM events c JOIN events i ON c.uuid = i.uuid AND c.adorderid = i.adorderid AND {in_reach}
   WHERE c.requestmode = 3 AND i.requestmode = 2 AND c.uuid <> '' AND c.adorderid <> 0)
 SELECT c.sessionid, c.adorderid, c.t AS click_time, i.sessionid AS impression_sessionid, i.t AS impression_time
 FROM events c LEFT JOIN credited i ON i.rid = c.rid AND i.n = 1 WHERE c.requestmode = 3
 """
+
+
+CLICK_ATTRIBUTION_SQL = _credited_clicks("i.t <= c.t")
+CLICK_ATTRIBUTION_WITHIN_A_DAY_SQL = _credited_clicks("i.t BETWEEN c.t - INTERVAL 24 HOURS AND c.t")
+
+CAPPED_IMPRESSIONS_SQL = f"""
+WITH shown AS (
+  SELECT file_name, line_no, {_typed(_POS["uuid"], "s")} AS uuid, {_typed(_POS["adorderid"], "i")} AS adorderid,
+         {_FIELD_TIME} AS t
+  FROM ({_SPLIT_LINES})
+  WHERE len(f) >= 85 AND {_typed(_POS["requestmode"], "i")} = 2 AND {_typed(_POS["iseffective"], "i")} = 1)
+SELECT file_name, line_no, uuid, adorderid, CAST(t AS DATE) AS event_date,
+       row_number() OVER (PARTITION BY uuid, adorderid, CAST(t AS DATE) ORDER BY file_name, line_no) AS shown, shown > 3 AS over_cap
+FROM shown WHERE adorderid <> 0 AND uuid <> '' AND abs(date_diff('second', {_FILE_HOUR}, t)) <= 48 * 3600
+"""
+
+# --- Journeys, audiences and places -----------------------------------------
+
+_SECOND = f"epoch({EVENT_TIME})"
+
+DEVICE_SESSIONS_SQL = f"""
+WITH e AS (SELECT uuid, iseffective, requestmode, {EVENT_TIME} AS t FROM ad_log WHERE uuid <> ''),
+s AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY uuid ORDER BY t) > INTERVAL 30 MINUTE, true) AS starts FROM e WHERE t IS NOT NULL),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY uuid ORDER BY t) AS session FROM s)
+SELECT uuid, min(t) AS session_start, max(t) AS session_end, count(*) AS rows,
+       count(*) FILTER (WHERE iseffective = 1 AND requestmode = 2) AS adShow, count(*) FILTER (WHERE iseffective = 1 AND requestmode = 3) AS adClick
+FROM n GROUP BY uuid, session
+"""
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS rid, uuid, appid, requestmode, processnode, iseffective, {_SECOND} AS s FROM ad_log
+           WHERE uuid <> '' AND appid <> '' AND {EVENT_TIME} IS NOT NULL),
+r AS (SELECT * FROM e WHERE requestmode = 1 AND processnode >= 1),
+i AS (SELECT r.rid, r.s AS asked, i.uuid, i.appid, i.s FROM r JOIN e i USING (uuid, appid)
+      WHERE i.requestmode = 2 AND i.iseffective = 1 AND i.s BETWEEN r.s AND r.s + 86400),
+c AS (SELECT DISTINCT i.rid FROM i JOIN e c USING (uuid, appid)
+      WHERE c.requestmode = 3 AND c.iseffective = 1 AND c.s BETWEEN i.s AND i.asked + 86400)
+SELECT appid, count(*) AS requests, count(*) FILTER (WHERE rid IN (SELECT rid FROM i)) AS with_impression,
+       count(*) FILTER (WHERE rid IN (SELECT rid FROM c)) AS with_click
+FROM r GROUP BY appid
+"""
+
+EXACT_AUDIENCE_OVERLAP_SQL = """
+WITH s AS (SELECT DISTINCT advertisersid, adorderid, uuid FROM ad_log
+           WHERE requestmode = 2 AND iseffective = 1 AND adorderid <> 0 AND uuid <> '' AND advertisersid IS NOT NULL),
+n AS (SELECT advertisersid, adorderid, count(*) AS n FROM s GROUP BY ALL),
+b AS (SELECT x.advertisersid, x.adorderid AS a, y.adorderid AS b, count(*) AS n
+      FROM s x JOIN s y ON x.advertisersid = y.advertisersid AND x.uuid = y.uuid AND x.adorderid < y.adorderid GROUP BY ALL)
+SELECT x.advertisersid, x.adorderid AS order_a, y.adorderid AS order_b, x.n + y.n - coalesce(b.n, 0) AS in_either,
+       coalesce(b.n, 0) AS in_both, x.n - coalesce(b.n, 0) AS only_a, y.n - coalesce(b.n, 0) AS only_b
+FROM n x JOIN n y ON x.advertisersid = y.advertisersid AND x.adorderid < y.adorderid
+LEFT JOIN b ON b.advertisersid = x.advertisersid AND b.a = x.adorderid AND b.b = y.adorderid
+"""
+
+SIMILAR_DEVICES_SQL = """
+WITH u AS (SELECT DISTINCT uuid, appid FROM ad_log WHERE uuid <> '' AND appid <> ''),
+n AS (SELECT uuid, count(*) AS n FROM u GROUP BY uuid HAVING count(*) >= 3),
+p AS (SELECT x.uuid AS device_a, y.uuid AS device_b, count(*) AS shared
+      FROM u x JOIN u y ON x.appid = y.appid AND x.uuid < y.uuid GROUP BY ALL)
+SELECT device_a, device_b, shared AS shared_apps, shared / (x.n + y.n - shared) AS similarity
+FROM p JOIN n x ON x.uuid = device_a JOIN n y ON y.uuid = device_b WHERE 2 * shared >= x.n + y.n - shared
+"""
+
+DEVICES_ON_ONE_NETWORK_SQL = f"""
+WITH e AS (SELECT DISTINCT ip, uuid, {EVENT_TIME} AS t FROM ad_log WHERE uuid <> '' AND ip <> '')
+SELECT x.uuid AS device_a, y.uuid AS device_b, count(DISTINCT x.ip) AS ips, min(least(x.t, y.t)) AS first_met, max(greatest(x.t, y.t)) AS last_met
+FROM e x JOIN e y ON x.ip = y.ip AND x.uuid < y.uuid AND x.t BETWEEN y.t - INTERVAL 1 HOUR AND y.t + INTERVAL 1 HOUR
+GROUP BY x.uuid, y.uuid
+"""
+
+
+def _km(a: str, b: str) -> str:
+    return (f"2 * 6371 * asin(sqrt(least(1, pow(sin(radians({b}.lat - {a}.lat) / 2), 2) "
+            f"+ cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2))))")
+
+
+_DECIMAL = "regexp_full_match({0}, '-?[0-9]+(\\.[0-9]+)?') AND abs(TRY_CAST({0} AS DOUBLE)) <= {1}"
+
+MISPLACED_ROWS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, sessionid, trim(cityname, ' ') AS city, TRY_CAST("long" AS DOUBLE) AS lon, TRY_CAST(lat AS DOUBLE) AS lat
+           FROM ad_log WHERE {_DECIMAL.format('"long"', 180)} AND {_DECIMAL.format("lat", 90)} AND trim(cityname, ' ') <> ''),
+c AS (SELECT city, quantile_disc(lon, 0.5) AS lon, quantile_disc(lat, 0.5) AS lat FROM p GROUP BY city),
+d AS (SELECT p.rid, p.sessionid, p.city, c.city AS other, {_km("p", "c")} AS km FROM p, c),
+r AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY km, other <> city, other) AS n FROM d)
+SELECT r.sessionid, r.city, d.km AS city_km, r.other AS nearest_city, r.km AS nearest_km, r.other <> r.city AS misplaced
+FROM r JOIN d ON d.rid = r.rid AND d.other = d.city WHERE r.n = 1
+"""
+
+BID_LANDSCAPE_SQL = f"""
+WITH b AS (SELECT adspacetype, coalesce(iswin = 1, false) AS won, CASE WHEN iswin = 1 THEN winprice ELSE bidprice END AS price
+           FROM ad_log WHERE {_BID}),
+l AS (SELECT adspacetype, price, count(*) FILTER (WHERE won) AS wins, count(*) AS n FROM b WHERE isfinite(price) GROUP BY ALL),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY adspacetype ORDER BY price DESC) AS BIGINT) AS at_risk FROM l)
+SELECT adspacetype, price, wins, at_risk, 1 - product(1 - wins / at_risk) OVER (PARTITION BY adspacetype ORDER BY price) AS win_share
+FROM r WHERE wins > 0
+"""
+
+_CORRECTED_COLUMNS = ["provincename", "cityname", "uuid", "iseffective", "isbilling", "iswin", "winprice", "adpayment"]
+CORRECTED_AREA_REPORT_SQL = f"""
+WITH bad AS (SELECT sessionid FROM (SELECT DISTINCT * FROM ad_log) GROUP BY sessionid HAVING count(*) > 1),
+x AS (SELECT {", ".join(_CORRECTED_COLUMNS)} FROM ad_log WHERE sessionid NOT IN (SELECT sessionid FROM bad)
+      UNION ALL SELECT {", ".join(_typed(_POS[c], _CODE[c]) for c in _CORRECTED_COLUMNS)} FROM ({_SPLIT_LINES}) WHERE len(f) >= 85)
+SELECT provincename, cityname, count(*) AS rows, count(DISTINCT nullif(uuid, '')) AS devices, count(*) FILTER (WHERE {_WIN}) AS winReq,
+       coalesce(sum(winprice) FILTER (WHERE {_WIN}), 0) / 1000 AS adCost, coalesce(sum(adpayment) FILTER (WHERE {_WIN}), 0) / 1000 AS adPayment
+FROM x GROUP BY provincename, cityname
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import tables
+from adlens.operators import landscape
 from adlens.functions.kpi import kpi_conditions, win
 from adlens.operators import devices, quantiles
 from adlens.operators.dedup import session_duplicates
@@ -106,6 +107,11 @@ def duplicate_session_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_duplicates(tables.ad_log(spark, tables_dir), "sessionid")
 
 
+def bid_landscape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated share of auctions won at each winning price, per ad space type."""
+    return landscape.bid_landscape(tables.ad_log(spark, tables_dir))
+
+
 def log_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, empty and distinct counts of every log column."""
     return column_profile(tables.ad_log(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.schema import DICT_LINE_SCHEMA, RAW_LINE_SCHEMA
+from adlens.schema import DICT_LINE_SCHEMA, LOG_SCHEMA, RAW_LINE_SCHEMA
 
 
 def raw_line_stream(spark: SparkSession, landing_path: str,
@@ -21,6 +21,14 @@ def raw_line_stream(spark: SparkSession, landing_path: str,
     return reader.parquet(landing_path)
 
 
+def log_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving typed log rows landed as Parquet files."""
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_path)
+
+
 def raw_text_stream(spark: SparkSession, landing_path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving raw log text files as ``(file_name, value)`` lines (no line numbers)."""
