@@ -606,14 +606,14 @@ CLICK_ATTRIBUTION_SQL = _credited_clicks("i.t <= c.t")
 CLICK_ATTRIBUTION_WITHIN_A_DAY_SQL = _credited_clicks("i.t BETWEEN c.t - INTERVAL 24 HOURS AND c.t")
 
 CAPPED_IMPRESSIONS_SQL = f"""
-WITH shown AS (
+WITH seen AS (
   SELECT file_name, line_no, {_typed(_POS["uuid"], "s")} AS uuid, {_typed(_POS["adorderid"], "i")} AS adorderid,
          {_FIELD_TIME} AS t
   FROM ({_SPLIT_LINES})
   WHERE len(f) >= 85 AND {_typed(_POS["requestmode"], "i")} = 2 AND {_typed(_POS["iseffective"], "i")} = 1)
 SELECT file_name, line_no, uuid, adorderid, CAST(t AS DATE) AS event_date,
        row_number() OVER (PARTITION BY uuid, adorderid, CAST(t AS DATE) ORDER BY file_name, line_no) AS shown, shown > 3 AS over_cap
-FROM shown WHERE adorderid <> 0 AND uuid <> '' AND abs(date_diff('second', {_FILE_HOUR}, t)) <= 48 * 3600
+FROM seen WHERE adorderid <> 0 AND uuid <> '' AND abs(date_diff('second', {_FILE_HOUR}, t)) <= 48 * 3600
 """
 
 # --- Journeys, audiences and places -----------------------------------------
