@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from adlens.schema import LOG_COLUMNS, LOG_FIELD_CODES, TYPE_NAMES
 
+# Bytes of text up to which the profile compares the text itself.
+SHORT_TEXT = 40
+
 
 def _type_name(dt: T.DataType) -> str:
     return {T.StringType(): "string", T.IntegerType(): "int",
@@ -19,27 +22,29 @@ def _type_name(dt: T.DataType) -> str:
 def column_profile(log: DataFrame) -> DataFrame:
     """One row per column: NULLs, empty values ('' or 0) and distinct non-NULL values.
 
-    The log is scanned once.  Each row becomes one cell per column: its
-    position, whether it is empty, and a SHA-256 digest of its value, so text
-    of any length travels alike.  Equal cells collapse before the single
-    shuffle.  Doubles compare by value: all NaNs are equal, and so are 0.0 and -0.0.
+    The log is scanned once.  Each row becomes one cell per column: its position and its
+    value, as a number or as text.  Long text travels as a SHA-256 digest.  Equal cells
+    collapse before the single shuffle.  Doubles compare by value: all NaNs are equal,
+    and so are 0.0 and -0.0.
     """
     fields = log.schema.fields
 
     def cell(i: int, f: T.StructField) -> Column:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = c + F.lit(0.0)
-        empty = c == "" if isinstance(f.dataType, T.StringType) else c == 0
-        return F.struct(F.lit(i).alias("pos"), F.coalesce(empty, F.lit(False)).alias("empty"),
-                        F.unhex(F.sha2(c.cast("string").cast("binary"), 256)).alias("digest"))
+        c, no_text, no_number = F.col(f"`{f.name}`"), F.lit(None).cast("binary"), F.lit(None).cast("double")
+        is_text = isinstance(f.dataType, T.StringType)
+        # No text starts with the byte FF, so digests are told apart from short text.
+        text = F.when(F.octet_length(c) <= SHORT_TEXT, c.cast("binary")).otherwise(
+            F.concat(F.lit(b"\xff"), F.unhex(F.sha2(c.cast("binary"), 256)))) if is_text else no_text
+        return F.struct(F.lit(i).alias("pos"), text.alias("text"), (no_number if is_text else c.cast("double")).alias("number"))
 
     cells = log.select(F.explode(F.array(*(cell(i, f) for i, f in enumerate(fields)))).alias("c")).select("c.*")
-    counted = cells.groupBy("pos", "empty", "digest").agg(F.count(F.lit(1)).alias("n"))
+    counted = cells.groupBy("pos", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("text").isNull() & F.col("number").isNull()
+    is_empty = F.coalesce((F.octet_length("text") == 0) | (F.col("number") == 0), F.lit(False))
     per_column = counted.groupBy("pos").agg(
-        F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).alias("empty_count"),
-        F.count("digest").alias("distinct_count"))
+        F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(is_empty, F.col("n")).otherwise(0)).alias("empty_count"),
+        F.count_if(~is_null).alias("distinct_count"))
     names = log.sparkSession.createDataFrame(
         [(i, f.name) for i, f in enumerate(fields)], "pos int, column_name string")
     return (F.broadcast(names).join(per_column, "pos", "left")

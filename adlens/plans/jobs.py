@@ -22,6 +22,7 @@ from adlens.plans import area_reports
 from adlens.plans.dictionary import published_store
 from adlens.plans.ingest_jobs import write_typed_log
 from adlens.schema import (
+    AMOUNT_KPIS,
     AREA_REPORT_TABLE,
     KPI_COLUMNS,
     MEDIA_REPORT_TABLE,
@@ -127,9 +128,11 @@ def merge_daily_area_report(log: DataFrame, table_path: str) -> None:
 
 
 def read_daily_area_report(spark: SparkSession, table_path: str) -> DataFrame:
-    """The daily area table with its key columns first."""
-    df = spark.read.option("basePath", table_path).parquet(table_path)
-    return df.select(F.col("event_date").cast("date"), "provincename", "cityname", *KPI_COLUMNS)
+    """The daily area table with its key columns first; a table without any day has no rows."""
+    kpis = [f"{c} {'double' if c in AMOUNT_KPIS else 'long'}" for c in KPI_COLUMNS]
+    schema = ", ".join(["provincename string", "cityname string", *kpis, "event_date date"])
+    df = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
+    return df.select("event_date", "provincename", "cityname", *KPI_COLUMNS)
 
 
 # --- Registered jobs --------------------------------------------------------
@@ -157,19 +160,17 @@ def ingest_then_media_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_area_report_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the log into the daily area table day by day, rerunning one day.
+    """Merge the log into the daily area table one day at a time, the first day twice.
 
-    The first merge covers every date of the log; the second re-merges the
-    earliest day alone, which must leave the table unchanged.
+    The repeated day replaces its rows, so it leaves the table unchanged.
     """
     table_path = f"{new_job_dir(spark, 'daily_area_report')}/table"
     log = tables.ad_log(spark, tables_dir)
-    merge_daily_area_report(log, table_path)
-    dated = log.withColumn("__d", event_date(F.col("requestdate")))
-    first_day = read_daily_area_report(spark, table_path).agg(F.min("event_date")).first()[0]
-    if first_day is not None:
-        one_day = dated.where(F.col("__d") == F.lit(first_day)).drop("__d")
-        merge_daily_area_report(one_day, table_path)
+    day = event_date(F.col("requestdate"))
+    days = [r[0] for r in log.select(day.alias("day")).distinct().orderBy("day").collect()]
+    merge_daily_area_report(log.limit(0), table_path)  # the table exists even if the log is empty
+    for merged in [*days, *days[:1]]:
+        merge_daily_area_report(log.where(day.eqNullSafe(F.lit(merged))), table_path)
     return read_daily_area_report(spark, table_path)
 
 

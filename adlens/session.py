@@ -97,6 +97,14 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return folder
 
 
+def keep_newest(spark: SparkSession, versions: list[str], newest: int = 3) -> None:
+    """Remove all but the last few of the folders that a running job has written, oldest first."""
+    versions[:] = [v for i, v in enumerate(versions) if v not in versions[i + 1:]]  # a repeated write counts once
+    while len(versions) > newest:
+        _made.add(versions[0])
+        remove_job_dir(spark, versions.pop(0))
+
+
 def remove_job_dir(spark: SparkSession, folder: str) -> None:
     """Remove a folder that ``new_job_dir`` gave out in this process."""
     if folder not in _made:

@@ -25,6 +25,7 @@ from adlens.operators.apps import (
     resolve_app_names,
 )
 from adlens.schema import KPI_COLUMNS, STORE_SCHEMA
+from adlens.session import keep_newest
 from adlens.sources.app_dict import dict_entries
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -89,10 +90,15 @@ def _publish_version(path: str):
 
     Used with complete output mode.  Versions live in ``path/v=<batch id>``, so
     readers always find a finished report, and a replayed batch only rewrites
-    its own version.
+    its own version.  Of the versions that this run wrote, the last few are kept
+    for readers that have just opened one.
     """
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={epoch_id}")
+        written.append(f"{path}/v={epoch_id}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        keep_newest(batch.sparkSession, written)
     return write
 
 
@@ -203,7 +209,10 @@ def _upsert_store_versions(store_root: str, initial_store: str):
     Store versions live in ``store_root/v=<batch id>`` and keep the dictionary
     batch and line that each name comes from.  A name gives way only to one from
     a later line, so lines may arrive again, or in any order, without effect.
+    Of the versions that this run wrote, the last few are kept.
     """
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         previous = _latest_version(spark, store_root, before=epoch_id)
@@ -215,8 +224,9 @@ def _upsert_store_versions(store_root: str, initial_store: str):
         names = base.unionByName(clean_entries(dict_entries(batch)))
         at = F.struct("batch", "line_id")
         latest = names.groupBy("appid").agg(F.max_by("appname", at).alias("appname"), F.max(at).alias("at"))
-        (latest.select("appid", "appname", "at.batch", "at.line_id")
-         .write.mode("overwrite").parquet(f"{store_root}/v={epoch_id}"))
+        written.append(f"{store_root}/v={epoch_id}")
+        latest.select("appid", "appname", "at.batch", "at.line_id").write.mode("overwrite").parquet(written[-1])
+        keep_newest(spark, written)
     return write
 
 

@@ -1,7 +1,8 @@
 """End-to-end jobs on the smallest table folder, checked against DuckDB."""
 
 from adlens.plans import duckdb_sql as q
-from adlens.plans.jobs import daily_batch_run
+from adlens.plans.jobs import daily_area_report_merge, daily_batch_run
+from adlens.schema import LOG_SCHEMA
 from tests.conftest import tables_dir
 from tests.helpers import duckdb_rows
 
@@ -31,3 +32,8 @@ def test_nightly_run_matches_its_duckdb_statement(spark):
     from tests.helpers import assert_same
     folder = tables_dir("odd")
     assert_same(daily_batch_run(spark, folder), folder, q.NIGHTLY_OUTPUT_ROWS_SQL)
+
+
+def test_daily_merge_of_an_empty_log_gives_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{tmp_path}/ad_log.parquet")
+    assert daily_area_report_merge(spark, str(tmp_path)).collect() == []

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from adlens.session import RECOMMENDED_CONF, new_job_dir, remove_job_dir, scratch_tables, shared_dir, stage_table
+from adlens.session import RECOMMENDED_CONF, keep_newest, new_job_dir, remove_job_dir, scratch_tables, shared_dir, stage_table
 
 
 def test_shared_dir_comes_from_the_session(spark):
@@ -27,6 +27,15 @@ def test_scratch_tables_go_with_their_block(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_only_the_newest_versions_stay(spark, tmp_path):
+    written = []
+    for version in (0, 1, 1, 2, 3):
+        written.append(f"{tmp_path}/v={version}")
+        spark.range(1).write.mode("overwrite").parquet(written[-1])
+        keep_newest(spark, written, newest=2)
+    assert sorted(p.name for p in tmp_path.iterdir() if not p.name.startswith(".")) == ["v=2", "v=3"]
+
+
 def test_recommended_settings_do_not_change_write_semantics():
     assert "spark.sql.sources.partitionOverwriteMode" not in RECOMMENDED_CONF
     assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
