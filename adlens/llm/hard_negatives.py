@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.llm.common import LEAST, MOST, inner_products
 from adlens.session import stage_table
 
 # Anchors that search together, parts that the vectors are dealt to, and vectors in one tree.
 ANCHOR_BLOCK, SHARDS, TREE = 4096, 16, 8192
 # Vectors in a leaf, children of a node, and coordinates that are used for packing.
 LEAF, FANOUT, PACKED = 64, 8, 3
-LEAST, MOST = -(1 << 63), (1 << 63) - 1
 # Results that a task holds before it reduces them to the best.
 HELD = 1 << 20
 
@@ -43,14 +43,6 @@ def whole_numbers(vectors: pa.Array, scale: float) -> np.ndarray:
     return out
 
 
-def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products of all pairs of rows as 64-bit integers; what lies beyond them counts as their limit."""
-    if left.shape[1] * np.abs(left).max(initial=0) * np.abs(right).max(initial=0) < 2.0 ** 53:
-        return (left @ right.T).astype(np.int64)
-    whole = np.frompyfunc(int, 1, 1)
-    return np.clip(whole(left) @ whole(right).T, LEAST + 1, MOST).astype(np.int64)
-
-
 class PackedTree:
     """An R-tree over vectors: boxes of ``low`` and ``high`` coordinates, the root last."""
 

@@ -99,7 +99,8 @@ def fit_rules(sample: DataFrame, seed: int = 17) -> RuleEnsemble:
     """Fit on rows with the STATISTICS and a ``label`` of 0.0 or 1.0.
 
     With labels of one kind only, or none, the ensemble has no rules and
-    scores every text as that kind, or 0.5.
+    scores every text as that kind, or 0.5.  If the statistics do not tell the labels
+    apart, every text gets the share of label 1.
     """
     seen = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(seen) < 2:
@@ -108,6 +109,8 @@ def fit_rules(sample: DataFrame, seed: int = 17) -> RuleEnsemble:
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed, featureSubsetStrategy="all",
                                     subsamplingRate=0.7).fit(points)
     rules = tree_rules(forest.toDebugString, STATISTICS)
+    if not rules:
+        return RuleEnsemble([], [], float(np.log(seen[1.0] / seen[0.0])))
     fired = sample.select("label", array_to_vector(F.array(*map(_holds, rules))).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False).fit(fired)
     return RuleEnsemble(rules, lasso.coefficients, lasso.intercept)

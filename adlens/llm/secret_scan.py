@@ -81,11 +81,12 @@ def with_features(found: DataFrame) -> DataFrame:
 
 
 def train_filter(findings: DataFrame, seed: int = 11, text_col: str = "text", path_col: str = "path",
-                 secret_col: str = "secret", label_col: str = "is_secret") -> RandomForestClassificationModel:
+                 secret_col: str = "secret", label_col: str = "is_secret") -> RandomForestClassificationModel | float:
     """Train on labelled findings: a text around one finding, its path, the string, and whether it is a secret.
 
     At most MAX_FINDINGS rows are used, those with the smallest hash.  Rows
-    without a label, or whose string is no candidate, are left out.
+    without a label, or whose string is no candidate, are left out.  Findings of one
+    kind only teach no forest: the result is then that kind's score, or 0.5 without findings.
     """
     chosen = (findings.where(F.col(label_col).isNotNull())
               .select(F.struct(F.col(secret_col).alias("s"), F.col(label_col).cast("double").alias("label")).alias("known"),
@@ -93,10 +94,13 @@ def train_filter(findings: DataFrame, seed: int = 11, text_col: str = "text", pa
               .orderBy(F.xxhash64("known", "text")).limit(MAX_FINDINGS))
     rows = candidates(chosen, "known", "text", F.col("path")).where(F.col("secret") == F.col("known.s"))
     points = stage_table(with_features(rows).select("features", F.col("known.label").alias("label")), "secret_scan")
+    kinds = [r["label"] for r in points.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        return kinds[0] if kinds else 0.5
     return RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed).fit(points)
 
 
-def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text",
+def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel | float, id_col: str = "doc_id", text_col: str = "text",
                  path_col: str | None = None) -> DataFrame:
     """Every candidate in every text, with the forest's verdict.
 
@@ -106,6 +110,9 @@ def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, id_col
     counts as empty.
     """
     path = F.lit("") if path_col is None else F.col(path_col).cast("string")
-    scored = model.transform(with_features(candidates(docs, id_col, text_col, path)))
-    score = vector_to_array("probability")[1]
+    found = candidates(docs, id_col, text_col, path)
+    if isinstance(model, float):
+        scored, score = found, F.lit(model)
+    else:
+        scored, score = model.transform(with_features(found)), vector_to_array("probability")[1]
     return scored.select(id_col, "word_no", "secret", score.alias("score"), (score >= 0.5).alias("is_secret"))

@@ -11,11 +11,15 @@ the only test.  All that remain get their exact product.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.llm.common import inner_products
+
 # Rows of a block of candidates and of queries, and of a group by length.
 CANDIDATE_BLOCK, QUERY_BLOCK, GROUP = 2048, 2048, 256
 # Coordinates that are tried first, and the cosine from which that pays.
@@ -38,13 +42,35 @@ def _same_width(x: np.ndarray, width: int) -> np.ndarray:
     return np.pad(x, ((0, 0), (0, width - x.shape[1])))
 
 
+def _ranked(products: np.ndarray, query_ids: np.ndarray, vector_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, vector row, product) of the k largest products of each query with another id."""
+    order = np.lexsort((np.broadcast_to(vector_ids, products.shape), -products), axis=1)
+    q, v = np.repeat(np.arange(len(products)), order.shape[1]), order.ravel()
+    other = query_ids[q] != vector_ids[v]
+    q, v = q[other], v[other]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[best], v[best], products[q[best], v[best]]
+
+
+def _without_repeats(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows, and a number that tells the vectors of one id apart (0 if it has only one)."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors, np.zeros(len(ids), np.int64)
+    _, rows = np.unique(np.column_stack([ids.astype(np.int64).view(np.float64), vectors]).view(np.int64), axis=0, return_index=True)
+    rows.sort()
+    ids, vectors = ids[rows], vectors[rows]
+    _, of, times = np.unique(ids, return_inverse=True, return_counts=True)
+    variant = np.array([crc32(v.tobytes()) if n > 1 else 0 for v, n in zip(vectors, times[of], strict=True)], np.int64)
+    return ids, vectors, variant
+
+
 def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query row, vector row, product) of each query's k best vectors with another id."""
     width = max(queries.shape[1], vectors.shape[1])
     queries, vectors = _same_width(queries, width), _same_width(vectors, width)
     if width * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) >= 2.0 ** 53:
-        raise OverflowError("components are too large for exact products")
+        return _ranked(inner_products(queries, vectors), query_ids, vector_ids, k)
     lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     order = np.argsort(-lengths, kind="stable")
     best = np.full((len(queries), k), -np.inf)
@@ -92,7 +118,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     and ``score``; ties go to the smaller id, and a query with fewer candidates
     has fewer rows.  Vectors that are NULL or hold a NULL or non-finite
     component, and rows without an id, take no part.  Vectors of unequal size
-    are compared as if zeros followed the shorter one.
+    are compared as if zeros followed the shorter one.  Rows that repeat an id and its
+    vector count once; different vectors of one query id have ranks of their own.
+    Scores beyond 64 bits count as the largest or smallest such number.
     """
     bad = F.exists(F.col(vector_col), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~bad).select(
@@ -108,13 +136,15 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     queries = deal(usable.where("is_query"), "query_block", query_blocks, "block", blocks)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        query_ids, vector_ids = left["id"].to_numpy(), right["id"].to_numpy()
-        q, v, score = top_products(_matrix(left["vector"], scale), query_ids, _matrix(right["vector"], scale), vector_ids, k)
-        return pa.table({"query_id": pa.array(query_ids[q], pa.int64()), "vec_id": pa.array(vector_ids[v], pa.int64()),
+        query_ids, queries, variant = _without_repeats(left["id"].to_numpy(), _matrix(left["vector"], scale))
+        vector_ids, found, _ = _without_repeats(right["id"].to_numpy(), _matrix(right["vector"], scale))
+        q, v, score = top_products(queries, query_ids, found, vector_ids, k)
+        return pa.table({"query_id": pa.array(query_ids[q], pa.int64()), "variant": pa.array(variant[q], pa.int64()),
+                         "vec_id": pa.array(vector_ids[v], pa.int64()),
                          "score": pa.array(score, pa.int64())})
 
     key = ["query_block", "block"]
     found = (queries.groupBy(*key).cogroup(candidates.groupBy(*key))
-             .applyInArrow(search, "query_id long, vec_id long, score long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+             .applyInArrow(search, "query_id long, variant long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -24,6 +24,13 @@ def test_held_out_accuracy_and_odd_texts(spark, scores, label, least):
     assert scores(docs.limit(0), labels, ~held_out).collect() == []
 
 
+def test_equal_texts_get_the_share_of_their_labels(spark):
+    docs = spark.createDataFrame([(i, "the same text") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 15)) for i in range(20)], "doc_id long, quality int")
+    got = quality_scores(docs, labels, F.lit(True)).collect()
+    assert len(got) == 20 and all(abs(r["score"] - 0.75) < 1e-6 for r in got)
+
+
 def test_clauses_decide_what_an_insult_means():
     # made-up sentences
     read = word_reader({})

@@ -36,6 +36,15 @@ def test_held_out_findings(spark):
     assert scan_secrets(odd.limit(0), model).collect() == []
 
 
+def test_findings_of_one_kind_or_none(spark):
+    schema = "text string, path string, secret string, is_secret int"
+    docs = spark.createDataFrame([(1, f"token={'a1' * 20}")], "doc_id int, text string")
+    only = [f for f in _findings(3, 40) if f[3]]
+    for findings, score in ((only, 1.0), ([], 0.5)):
+        got = scan_secrets(docs, train_filter(spark.createDataFrame(findings, schema))).collect()
+        assert [r["score"] for r in got] == [score]
+
+
 def test_every_candidate_of_a_word(spark):
     a, b = (hashlib.sha256(x).hexdigest()[:40] for x in (b"a", b"b"))  # made up for the test
     texts = [f"export AWS_SECRET_ACCESS_KEY={a}", f'{{"token":"{a}","commit":"{b}","again":"{a}"}}',

@@ -43,3 +43,12 @@ def test_few_rows(spark):
     rows = [(0, [1.0, 0.5], 0), (1, [1.0, 0.5], 0), (20, [-1.0, 0.25], 0)]
     assert _run(spark, rows, 20) == _expected(rows, 20)
     assert _run(spark, rows[:1], 20) == set() == _run(spark, [], 20)
+
+
+def test_large_components_and_repeated_rows(spark):
+    rows = [(i, [1e6 * (i % 7), 3.0 * i], 0) for i in range(50)]
+    assert _run(spark, rows, 5) == _expected(rows, 5)
+    small = [(i, [float(i % 5), 1.0], 0) for i in range(45)]
+    assert _run(spark, small + small, 5) == _expected(small, 5)
+    both = exact_top_k(spark.createDataFrame([*small, (20, [9.0, 9.0], 0)], SCHEMA), F.col("vec_id") % 20 == 0, 5)
+    assert sorted(r["rank"] for r in both.where("query_id = 20").collect()) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
