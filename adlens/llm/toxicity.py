@@ -31,15 +31,25 @@ from adlens.session import stage_table
 INSULTS = frozenset("idiot moron stupid loser scum trash clown worthless pathetic disgusting imbecile dumb "
                     "vermin filth cretin".split())
 THREATS = frozenset("kill hurt murder destroy strangle stab shoot burn crush punish".split())
-TARGETS = frozenset("you your yours yourself u he she they him her them his their these those".split())
-NEGATIONS = frozenset("not no never neither nor isn't aren't wasn't don't doesn't didn't won't without".split())
-REPORTS = frozenset("said says wrote called claimed reported quoted told shouted allegedly".split())
+# Targets, negations and verbs of reported speech in English, French, German and Spanish.
+TARGETS = frozenset("you your yours yourself u he she they him her them his their these those "
+                    "tu toi te ton vous votre il elle ils elles lui eux "
+                    "du dich dir dein deine ihr euch euer sie er ihn ihm ihnen "
+                    "tú ti usted ustedes vosotros él ella ellos ellas".split())
+NEGATIONS = frozenset("not no never neither nor isn't aren't wasn't don't doesn't didn't won't without "
+                      "pas jamais aucun aucune ni sans non n'est n'es n'a "
+                      "nicht kein keine keinen keiner nie niemals weder ohne "
+                      "nunca jamás ningún ninguna tampoco sin".split())
+REPORTS = frozenset("said says wrote called claimed reported quoted told shouted allegedly "
+                    "dit disait écrit affirme affirmé déclaré prétend appelé crié "
+                    "sagte sagt schrieb behauptet behauptete nannte rief angeblich "
+                    "dijo dice escribió llamó afirmó gritó dijeron supuestamente".split())
 
 HARMS = ("insult", "threat")
 MATCHES = ("insult", "threat", "insult_aimed", "threat_aimed", "denied", "quoted")
 FEATURES = tuple(f"{m}_{kind}" for m in MATCHES for kind in ("total", "rate"))
-# Labelled documents used for learning, and words or word beginnings learned, at most.
-MAX_LABELLED, MAX_LEXICON = 20_000, 5_000
+# Labelled documents used for learning, at most; they also bound the words learned.
+MAX_LABELLED = 20_000
 MIN_TEXTS, MIN_LOG_ODDS, MIN_DEVIATIONS = 3, 1.8, 3.5
 STEMS = (5, 6, 7)
 GIVEN_WEIGHT = 3.0
@@ -154,8 +164,7 @@ def _lexicon(sample: DataFrame, id_col: str) -> dict[str, float]:
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(toxic / (totals["toxic"] + 1)) - F.log(clean / (totals["clean"] + 1))
     terms = (counts.where("term <> ''").withColumn("odds", odds)
-             .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("odds") / F.sqrt(1 / toxic + 1 / clean) >= MIN_DEVIATIONS))
-             .orderBy(F.desc("odds"), "term").limit(MAX_LEXICON))
+             .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("odds") / F.sqrt(1 / toxic + 1 / clean) >= MIN_DEVIATIONS)))
     return {r["term"]: r["odds"] for r in terms.select("term", "odds").collect()}
 
 

@@ -39,6 +39,16 @@ def test_clauses_decide_what_an_insult_means():
     assert list(kinds.values()) == [{"insult_aimed"}, {"insult"}, {"denied"}, {"quoted"}, {"threat", "threat_aimed"}, set()]
 
 
+def test_denied_and_quoted_insults_in_four_languages():
+    # made-up sentences around words that count as insults
+    read = word_reader({"dummkopf": 2.0, "crétin": 2.0, "imbécil": 2.0})
+    kinds = {"er ist kein dummkopf": "denied", "sie sagte er ist ein dummkopf": "quoted", "du bist ein dummkopf": "insult_aimed",
+             "il n'est pas un crétin": "denied", "elle a dit quel crétin": "quoted", "tu es un crétin": "insult_aimed",
+             "no es un imbécil": "denied", "ella dijo qué imbécil": "quoted", "usted es un imbécil": "insult_aimed",
+             "he is not an idiot": "denied", "they said what an idiot": "quoted"}
+    assert {t: list(clause_matches(t, read)[0]) for t in kinds} == {t: [k] for t, k in kinds.items()}
+
+
 def test_rules_are_the_paths_of_a_tree():
     text = "Tree 0\n If (feature 0 <= 1.5)\n  Predict: 0.0\n Else (feature 0 > 1.5)\n  If (feature 1 <= 2.0)\n   Predict: 1.0"
     assert tree_rules(text, ("a", "b")) == [(("a", "<=", 1.5),), (("a", ">", 1.5),), (("a", ">", 1.5), ("b", "<=", 2.0))]
