@@ -4,8 +4,8 @@ Payment card numbers (valid check digit), IPv4 addresses, phone numbers,
 national numbers such as 123-45-6789, and calendar dates are mapped by a keyed
 Feistel network onto values of the same format.  The map is a permutation: equal
 values stay equal in all documents, and different ones stay different.  The
-name in an e-mail address, which has no numeric format, becomes as many letters
-of a keyed digest.
+letters and digits of the name in an e-mail address are permuted in the same way, so
+no two addresses share a pseudonym.
 
 Everything is a column expression, so texts never leave the JVM.
 """
@@ -30,6 +30,7 @@ CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d
 ANY = "|".join((EMAIL, IPV4, DATE, PHONE, CARD))
 # Dates within 65,536 days from here are permuted among each other; others stay.
 FIRST_DATE = "1900-01-01"
+NAME_LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 # Tries to reach a date that can only be month-first; three in five are.
 WALK = 64
 
@@ -136,17 +137,50 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _email(found: Column, key: str) -> Column:
-    name = F.substring_index(found, "@", 1)
-    digest = F.sha2(F.concat(F.lit(key + ":email:"), F.lower(found)), 512)
-    letters = F.translate(digest, "0123456789", "ghijklmnop")
-    return F.concat(F.rpad(letters.substr(F.lit(1), F.length(name)), F.length(name), F.lit("x")),
-                    F.lit("@"), F.substring_index(found, "@", -1))
+    """Another name of the same form at the same domain; capitals do not tell addresses apart.
+
+    The letters and digits are cut into halves.  In turn, each half is shifted letter by
+    letter by a keyed digest of the other one, which can be undone, so different
+    names stay different.
+    """
+    name, domain = F.lower(F.substring_index(found, "@", 1)), F.substring_index(found, "@", -1)
+    places = F.transform(F.filter(F.split(name, ""), lambda c: c.rlike("^[a-z0-9]$")),
+                         lambda c: F.call_function("instr", F.lit(NAME_LETTERS), c) - 1)
+    half = F.floor(F.size(places) / 2).cast("int")
+
+    def shifted(part: Column, other: Column, i: Column) -> Column:
+        digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit("email"), i, F.lower(domain), F.array_join(other, ",")), 512)
+
+        def letter(place: Column, at: Column) -> Column:
+            byte = F.conv(digest.substr(2 * (at % 64) + 1, F.lit(2)), 16, 10).cast("int")
+            return (place + byte) % len(NAME_LETTERS)
+
+        return F.transform(part, letter)
+
+    def step(pair: Column, i: Column) -> Column:
+        return F.struct(F.when(i % 2 == 0, shifted(pair.a, pair.b, i)).otherwise(pair.a).alias("a"),
+                        F.when(i % 2 == 1, shifted(pair.b, pair.a, i)).otherwise(pair.b).alias("b"))
+
+    start = F.struct(F.slice(places, F.lit(1), half).alias("a"), F.slice(places, half + 1, F.size(places)).alias("b"))
+    new = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda p: F.concat(p.a, p.b))
+
+    def refilled(places: Column) -> Column:
+        def put(done: Column, c: Column) -> Column:
+            own = c.rlike("^[a-z0-9]$")
+            letter = F.lit(NAME_LETTERS).substr(F.get(places, done.next) + 1, F.lit(1))
+            return F.struct(F.concat(done.out, F.when(own, letter).otherwise(c)).alias("out"),
+                            F.when(own, done.next + 1).otherwise(done.next).alias("next"))
+
+        return F.aggregate(F.split(name, ""), F.struct(F.lit("").alias("out"), F.lit(0).alias("next")), put, lambda done: done.out)
+
+    return F.concat(F.transform(F.array(new), refilled)[0], F.lit("@"), domain)
 
 
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match of ANY; a number that fails its check stays as it is."""
     digits = F.regexp_replace(found, r"\D", "")
-    country = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0)
+    # Written without a space, only +1 with its ten digits shows where the country code ends.
+    country = F.regexp_extract(found, r"^\+(?:1(?=\d{10}$)|\d{1,3}(?=[ .(-]))", 0)
     local = found.substr(F.length(country) + 1, F.length(found))
     phone = F.concat(country, _refill(local, permute_digits(F.regexp_replace(local, r"\D", ""), key, "phone")))
     return (F.when(found.contains("@"), _email(found, key))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,8 @@ def lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pii_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal numbers, dates and addresses.
 
-    The key comes from the session setting ``spark.adlens.pseudonymKey``.
-    Without it, a public default applies, which links values but hides nothing
-    from a reader of this code.
+    The key comes from the session setting ``spark.adlens.pseudonymKey``.  Without it, a
+    random one is drawn, so pseudonyms link values within this result only.
     """
-    key = spark.conf.get("spark.adlens.pseudonymKey", None) or "public-default-key"
+    key = spark.conf.get("spark.adlens.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, tables_dir, "documents"), key)

@@ -84,3 +84,18 @@ def test_phone_groupings(spark):
     for old, (new, n) in zip(phones, _run(spark, [f"call {p}, now" for p in phones]), strict=True):
         assert n == 1 and old not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {old}, now")
         assert not old.startswith("+") or new[5:8] == old[:3]
+
+
+def test_no_two_addresses_share_a_pseudonym(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [a + b for a in letters for b in letters] + list(letters) + [f"{a}.{b}-x" for a in letters[:9] for b in letters[:9]]
+    names += ["x" * 300 + str(i) for i in range(20)]
+    new = [t for t, _ in _run(spark, [f"{n}@mail.example.com" for n in names])]
+    assert len(set(new)) == len(names) and all(re.sub("[a-z0-9]", "a", t) == re.sub("[a-z0-9]", "a", f"{n}@mail.example.com")
+                                               for n, t in zip(names, new, strict=True))
+    assert len({t for t, _ in _run(spark, ["Ann.Lee@mail.example.com", "ann.lee@mail.example.com"])}) == 1
+
+
+def test_a_number_keeps_its_pseudonym_in_other_spellings(spark):
+    new = [re.sub(r"\D", "", t)[-10:] for t, _ in _run(spark, ["+12125550147", "+1 212 555 0147", "(212) 555-0147"])]
+    assert len(set(new)) == 1
