@@ -28,12 +28,12 @@ def distinct_devices_per_region(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_devices_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct devices per app id (distinct salted hashes of the id)."""
+    """Approximate distinct devices per app id (HyperLogLog sketches)."""
     return devices.approx_distinct_devices(tables.ad_log(spark, tables_dir), ["appid"])
 
 
 def approx_distinct_devices_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct devices per province and city (distinct salted hashes)."""
+    """Approximate distinct devices per province and city (HyperLogLog sketches)."""
     return devices.approx_distinct_devices(tables.ad_log(spark, tables_dir), REGION)
 
 
