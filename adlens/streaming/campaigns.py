@@ -64,34 +64,38 @@ def read_click_credits(spark: SparkSession, output_path: str) -> DataFrame:
     return best.select("sessionid", "adorderid", "click_time", "credit.impression_sessionid", "credit.impression_time")
 
 
-class _DailyCap(StatefulProcessor):
-    """Numbers the impressions of one device, ad order and date in order of arrival."""
+def _daily_cap(cap: int, keep_hours: int) -> StatefulProcessor:
+    """The counter below.  Its class is made here so that it travels to Python processes that can't import this library."""
+    class DailyCap(StatefulProcessor):
+        """Numbers the impressions of one device, ad order and date in order of arrival."""
 
-    def __init__(self, cap: int, keep_hours: int):
-        self.cap, self.keep_hours = cap, keep_hours
+        def __init__(self, cap: int, keep_hours: int):
+            self.cap, self.keep_hours = cap, keep_hours
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.shown = handle.getValueState("shown", "n long")
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.shown = handle.getValueState("shown", "n long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(rows).sort_values(["file_name", "line_no"], ignore_index=True)
-        before = self.shown.get()
-        if before is None:
-            end = pd.Timestamp(key[2]) + pd.Timedelta(days=1, hours=self.keep_hours)
-            self.handle.registerTimer(int(end.timestamp() * 1000))
-        first = (before[0] if before else 0) + 1
-        arrived["shown"] = range(first, first + len(arrived))
-        arrived["over_cap"] = arrived["shown"] > self.cap
-        self.shown.update((first + len(arrived) - 1,))
-        yield arrived[["file_name", "line_no", "uuid", "adorderid", "event_date", "shown", "over_cap"]]
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            arrived = pd.concat(rows).sort_values(["file_name", "line_no"], ignore_index=True)
+            before = self.shown.get()
+            if before is None:
+                end = pd.Timestamp(key[2]) + pd.Timedelta(days=1, hours=self.keep_hours)
+                self.handle.registerTimer(int(end.timestamp() * 1000))
+            first = (before[0] if before else 0) + 1
+            arrived["shown"] = range(first, first + len(arrived))
+            arrived["over_cap"] = arrived["shown"] > self.cap
+            self.shown.update((first + len(arrived) - 1,))
+            yield arrived[["file_name", "line_no", "uuid", "adorderid", "event_date", "shown", "over_cap"]]
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.shown.clear()
-        return iter(())
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            self.shown.clear()
+            return iter(())
 
-    def close(self) -> None:
-        pass
+        def close(self) -> None:
+            pass
+
+    return DailyCap(cap, keep_hours)
 
 
 def capped_impressions(lines: DataFrame, cap: int = 3, clock_hours: int = 48) -> DataFrame:
@@ -111,7 +115,7 @@ def capped_impressions(lines: DataFrame, cap: int = 3, clock_hours: int = 48) ->
     timed = shown.select("file_name", "line_no", "uuid", "adorderid", F.to_date(time).alias("event_date"),
                          _instant(hour).alias("arrived")).withWatermark("arrived", "1 hour")
     return timed.groupBy("uuid", "adorderid", "event_date").transformWithStateInPandas(
-        _DailyCap(cap, clock_hours), outputMode="Append", timeMode="EventTime",
+        _daily_cap(cap, clock_hours), outputMode="Append", timeMode="EventTime",
         outputStructType="file_name string, line_no long, uuid string, adorderid int, event_date date, shown long, over_cap boolean")
 
 
