@@ -1,23 +1,23 @@
 """Mix sources to target weights by Pfair scheduling.
 
-Each source's documents are cut into blocks.  With a target share w, block j of
-a source may be placed from slot floor((j - 1) / w) on and has to be placed
-before slot ceil(j / w).  Placing the released block with the earliest deadline
-meets all deadlines, so after any number of slots every source is less than one
-block away from its target.
-
-When a source runs out, the others share the slots from then on in proportion
-to their targets, with windows that start there.  Every document is placed once.
-
-Blocks have a fixed number of documents.  Where a schedule is longer than a
-frame, targets are rounded to whole blocks in a frame.  All sources then stand at
-their rounded targets when a frame ends, so the next one repeats it.
+Each source's documents are cut into blocks.  With a share of p blocks in a frame of L
+slots, block j of a source may be placed from slot floor((j - 1) * L / p) on and has to
+be placed before slot ceil(j * L / p).  Placing the released block with the earliest
+deadline meets all deadlines, so after any number of slots every source is less than
+one block away from its target.
+
+Frames repeat, so a plan is short however long the mix is.  Targets rarely are whole
+blocks in a frame.  A source therefore fills its blocks only as far as its exact target
+of documents asks for, and no error adds up from frame to frame.
+
+When a source runs out, the others share the slots from then on in proportion to their
+targets, in a frame of their own.  Every document is placed once.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -25,108 +25,111 @@ from pyspark.sql import functions as F
 
 from adlens.session import stage_table
 
-# Documents in a block.
+# Most documents in a block.
 BLOCK_ROWS = 16
-# Slots in a plan, about.  The plan is made on the driver, so its size is fixed.
+# Slots in the frames of a plan together, about.  They are planned on Spark's driver.
 PLAN_SLOTS = 1 << 18
-# Frames end where a source runs out.  With more sources than this, frames would
-# be too short for their targets: all blocks are planned one by one, and they
-# grow once there are more than PLAN_SLOTS.
-FRAMED_SOURCES = 64
-# Weights are used in this precision.
-WEIGHT_UNITS = 1_000_000
+# Most parts of a plan.  With more sources than this, those that run out at almost the same time do so together.
+PLAN_PARTS = 512
 # Documents are numbered in ranges of about this many rows.
 RANGE_ROWS, LEAST_RANGES = 50_000, 256
 
 
-def earliest_deadline_first(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int]]:
-    """The (source, block number) of each slot; blocks count from 0.
-
-    Sources need a weight above 0.
-    """
-    left = {s: n for s, n in blocks.items() if n}
-    share = {s: max(1, round(weights[s] * WEIGHT_UNITS)) for s in left}
-    slots: list[tuple[str, int]] = []
-    while left:
-        total, start = sum(share[s] for s in left), len(slots)
-        waiting = [(0, s, 1) for s in sorted(left)]
-        ready: list[tuple[int, str, int]] = []
-        while all(left.values()):
-            now = len(slots) - start
-            while waiting and (waiting[0][0] <= now or not ready):
-                _, s, j = heapq.heappop(waiting)
-                heapq.heappush(ready, (-(-j * total // share[s]), s, j))
-            _, s, j = heapq.heappop(ready)
-            slots.append((s, blocks[s] - left[s]))
-            left[s] -= 1
-            heapq.heappush(waiting, (j * total // share[s], s, j + 1))
-        left = {s: n for s, n in left.items() if n}
+class Part(NamedTuple):
+    """A stretch of the mix in which no source runs out: a frame that is repeated."""
+
+    frame: list[str]  # the source of each slot
+    times: int
+    documents: dict[str, tuple[int, int]]  # of each source: number of the first, and of the first after this part
+
+
+def earliest_deadline_first(blocks: dict[str, int]) -> list[str]:
+    """The source of each slot of a frame that holds these numbers of blocks."""
+    length = sum(blocks.values())
+    waiting = [(0, s, 1) for s in sorted(blocks) if blocks[s]]
+    ready: list[tuple[int, str, int]] = []
+    slots = []
+    for now in range(length):
+        while waiting and waiting[0][0] <= now:
+            _, s, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-j * length // blocks[s]), s, j))
+        _, s, j = heapq.heappop(ready)
+        slots.append(s)
+        if j < blocks[s]:
+            heapq.heappush(waiting, (j * length // blocks[s], s, j + 1))
     return slots
 
 
-def framed_plan(blocks: dict[str, int], weights: dict[str, float], frame: int) -> list[tuple[list[tuple[str, int]], int]]:
-    """Schedules of about ``frame`` slots at most, in order, each with the number of times it is repeated.
+def mixing_plan(counts: dict[str, int], weights: dict[str, float], block_rows: int = BLOCK_ROWS) -> list[Part]:
+    """The parts of a mix of ``counts`` documents of each source, in order.
 
-    Block numbers count from 0 in each schedule and go on in each repetition.
+    Sources that ``weights`` leaves out follow the others, in proportion to their size.
     """
-    left = {s: n for s, n in blocks.items() if n}
-    plan = []
-    while sum(left.values()) > frame:
-        share = _frame_shares({s: weights[s] for s in left}, frame)
-        slots = earliest_deadline_first(share, share)
-        times = min(n // share[s] for s, n in left.items())
-        if not times:  # a source runs out within this frame
-            end = next(i for i, (s, b) in enumerate(slots, 1) if b + 1 == left[s])
-            slots, times = slots[:end], 1
-        plan.append((slots, times))
-        for s, n in Counter(s for s, _ in slots).items():
-            left[s] -= n * times
-        left = {s: n for s, n in left.items() if n}
-    return [*plan, (earliest_deadline_first(left, weights), 1)] if left else plan
-
-
-def _frame_shares(weights: dict[str, float], longest: int) -> dict[str, int]:
-    """Blocks of each source in a frame, whose length is the one that suits the targets best."""
-    target = np.array(list(weights.values())) / sum(weights.values())
-    lengths = np.arange(max(1, longest // 2), longest + 1)[:, None]
-    whole = np.maximum(1, np.rint(target * lengths))
-    best = np.abs(whole / whole.sum(axis=1, keepdims=True) - target).max(axis=1).argmin()
-    return dict(zip(weights, map(int, whole[best]), strict=True))
+    listed = {s: n for s, n in counts.items() if n and weights.get(s, 0) > 0}
+    others = {s: n for s, n in counts.items() if n and s not in listed}
+    return [part for group, shares in ((listed, weights), (others, others)) if group
+            for part in _parts(group, shares, block_rows)]
+
+
+def _parts(counts: dict[str, int], weights: dict[str, float], block_rows: int) -> list[Part]:
+    names = sorted(counts)
+    total, weight = np.array([counts[s] for s in names]), np.array([float(weights[s]) for s in names])
+    runs_out = total / weight
+    ends = np.unique(runs_out)
+    ends = ends[np.unique(np.linspace(0, len(ends) - 1, PLAN_PARTS).round().astype(int))]
+    parts, done = [], np.zeros_like(total)
+    for end in ends:
+        until = np.where(runs_out <= end, total, np.minimum(total, np.rint(weight * end).astype(np.int64)))
+        rows = until - done
+        if not rows.any():
+            continue
+        # Of the numbers of frames that are short enough, the one that leaves the fewest places in blocks empty.
+        least = -(-int(rows.sum()) * len(ends) // (block_rows * PLAN_SLOTS))
+        times = np.arange(least, least + min(3 * least, 4096) + 1)
+        slots = sum(-(-int(n) // (block_rows * times)) for n in rows)
+        times = int(times[(slots * times).argmin()])
+        frame = earliest_deadline_first({s: -(-int(n) // (block_rows * times)) for s, n in zip(names, rows, strict=True)})
+        parts.append(Part(frame, times, {s: (int(a), int(b)) for s, a, b in zip(names, done, until, strict=True) if b > a}))
+        done = until
+    return parts
+
+
+def source_key(source_col: str = "source") -> Column:
+    """The name of a document's source in a plan; a missing source is one of its own."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
+
+
+def plan_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.5,
+                 block_rows: int = BLOCK_ROWS, source_col: str = "source") -> list[Part]:
+    """The plan that ``mix_sources`` follows for these documents."""
+    counts = {r["s"]: r["count"] for r in docs.groupBy(source_key(source_col).alias("s")).count().collect()}
+    if weights is None:
+        return mixing_plan(counts, {s: n ** smoothing for s, n in counts.items()}, block_rows)
+    return mixing_plan(counts, {"" if s is None else f"={s}": w for s, w in weights.items()}, block_rows)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.5,
-                plan_blocks: int | None = None, id_col: str = "doc_id", source_col: str = "source",
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, id_col: str = "doc_id", source_col: str = "source",
+                keep: tuple[str, ...] = (), plan: list[Part] | None = None) -> DataFrame:
     """Place every document in a mix of its sources.
 
     ``weights`` maps sources (None: documents without one) to target shares of
     any sum.  By default a source with n documents weighs n ** smoothing, which
     tones large sources down.  A source that ``weights`` leaves out gets no
-    slots until all others have run out.  Blocks hold BLOCK_ROWS documents, or as
-    many as ``plan_blocks`` blocks need to hold them all.
+    slots until all others have run out.  Blocks hold up to ``block_rows`` documents.
+    ``plan`` is what ``plan_sources`` returned for the same documents, if it is known already.
 
     Returns one row per document: its id, source and columns ``keep``, ``slot`` (place of its
     block in the mix) and ``place`` (order within the block).  Within a source
     the documents come in a fixed random order.  A NULL source is a source of
     its own; rows that repeat an id are placed one by one.
     """
-    source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    rows = docs.select(F.col(id_col), F.col(source_col), *keep, source.alias("_source"), F.xxhash64(id_col).alias("_order"))
-    counts = {r["_source"]: r["count"] for r in rows.groupBy("_source").count().collect()}
-    total = sum(counts.values())
-    given = None if weights is None else {"" if s is None else f"={s}": w for s, w in weights.items() if w > 0}
+    if plan is None:
+        plan = plan_sources(docs, weights, smoothing, block_rows, source_col)
+    rows = docs.select(F.col(id_col), F.col(source_col), *keep, source_key(source_col).alias("_source"),
+                       F.xxhash64(id_col).alias("_order"))
+    total = sum(end - first for part in plan for first, end in part.documents.values())
     ranges = max(LEAST_RANGES, -(-total // RANGE_ROWS))
-    framed = len(counts) <= FRAMED_SOURCES
-    block_rows = max(1, -(-total // plan_blocks)) if plan_blocks else BLOCK_ROWS if framed else max(BLOCK_ROWS, -(-total // PLAN_SLOTS))
-    blocks = {s: -(-n // block_rows) for s, n in counts.items()}
-    # Each source that runs out ends a repeated frame and a partial one.
-    frame = PLAN_SLOTS // (2 * max(1, len(counts))) if framed else sum(blocks.values())
-    if given is None:
-        plan = framed_plan(blocks, _shares({s: n ** smoothing for s, n in counts.items()}), frame)
-    else:
-        plan = framed_plan({s: n for s, n in blocks.items() if s in given}, _shares(given), frame)
-        rest = {s: n for s, n in blocks.items() if s not in given}
-        plan += framed_plan(rest, _shares({s: float(counts[s]) for s in rest}), frame)
 
     # Number the documents of a source without gathering them: count per range, then within it.
     ranged = rows.withColumn("_range", F.pmod("_order", F.lit(ranges)))
@@ -138,35 +141,47 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     number = F.col("_before") + F.col("_within")
     spans, slots = _plan_tables(plan)
     spans = docs.sparkSession.createDataFrame(
-        spans, "_source string, _part int, _first long, _end long, _in_frame long, _frame long")
+        spans, "_of string, _part int, _first long, _end long, _blocks long, _times long, _start long, _length long")
     slots = docs.sparkSession.createDataFrame(slots, "_source string, _part int, _nth long, _slot long")
-    since = F.col("_block") - F.col("_first")
+
+    # Repetition r of a frame takes the documents from r / times of the part's documents on, and its
+    # blocks share them in the same way.
+    rows_in_part = F.col("_end") - F.col("_first")
+    since = F.col("_number") - F.col("_first")
+    frame_start = _share_start(F.col("_frame"), rows_in_part, F.col("_times"))
+    frame_rows = _share_start(F.col("_frame") + 1, rows_in_part, F.col("_times")) - frame_start
     return (ranged.repartition("_range").withColumn("_within", within)
-            .join(offsets, ["_source", "_range"])
-            .withColumn("_block", _whole(number / block_rows)).withColumn("place", (number % block_rows).cast("long"))
-            .join(F.broadcast(spans.withColumnRenamed("_source", "_of")),
-                  (F.col("_source") == F.col("_of")) & (F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_end")))
-            .withColumn("_nth", since % F.col("_in_frame"))
+            .join(offsets, ["_source", "_range"]).withColumn("_number", number)
+            .join(F.broadcast(spans),
+                  (F.col("_source") == F.col("_of")) & (F.col("_number") >= F.col("_first")) & (F.col("_number") < F.col("_end")))
+            .withColumn("_frame", _quotient(since * F.col("_times"), rows_in_part))
+            .withColumn("_rest", since - frame_start).withColumn("_rows", frame_rows)
+            .withColumn("_nth", _quotient(F.col("_rest") * F.col("_blocks"), F.col("_rows")))
+            .withColumn("place", F.col("_rest") - _share_start(F.col("_nth"), F.col("_rows"), F.col("_blocks")))
             .join(F.broadcast(slots), ["_source", "_part", "_nth"])
-            .select(id_col, source_col, *keep, (F.col("_slot") + _whole(since / F.col("_in_frame")) * F.col("_frame")).alias("slot"), "place"))
-
-
-def _plan_tables(plan: list[tuple[list[tuple[str, int]], int]]) -> tuple[list[tuple], list[tuple]]:
-    """The blocks of each source in each part of a plan, and the slots of the first frame of each part."""
-    spans, slots, start, done = [], [], 0, Counter()
-    for part, (frame, times) in enumerate(plan):
-        for s, n in Counter(s for s, _ in frame).items():
-            spans.append((s, part, done[s], done[s] + n * times, n, len(frame)))
-            done[s] += n * times
-        slots += [(s, part, b, start + i) for i, (s, b) in enumerate(frame)]
-        start += len(frame) * times
+            .select(id_col, source_col, *keep,
+                    (F.col("_start") + F.col("_frame") * F.col("_length") + F.col("_slot")).alias("slot"), "place"))
+
+
+def _plan_tables(plan: list[Part]) -> tuple[list[tuple], list[tuple]]:
+    """The documents of each source in each part of a plan, and the slots of the blocks in each part's frame."""
+    spans, slots, start = [], [], 0
+    for number, part in enumerate(plan):
+        blocks = dict.fromkeys(part.documents, 0)
+        for slot, s in enumerate(part.frame):
+            slots.append((s, number, blocks[s], slot))
+            blocks[s] += 1
+        spans += [(s, number, first, end, blocks[s], part.times, start, len(part.frame))
+                  for s, (first, end) in part.documents.items()]
+        start += len(part.frame) * part.times
     return spans, slots
 
 
-def _shares(weights: dict[str, float]) -> dict[str, float]:
-    total = sum(weights.values())
-    return {s: w / total for s, w in weights.items()}
+def _quotient(number: Column, divisor: Column) -> Column:
+    """Whole part of a quotient of whole numbers, exact beyond the precision of doubles."""
+    return F.call_function("div", number, divisor)
 
 
-def _whole(number: Column) -> Column:
-    return F.floor(number).cast("long")
+def _share_start(nth: Column, rows: Column, shares: Column) -> Column:
+    """Number of the first row of the nth of equal shares."""
+    return _quotient(nth * rows + shares - 1, shares)
