@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.exact_dedup import exact_duplicates
-from adlens.llm.mixing import BLOCK_ROWS, mix_sources
+from adlens.llm.mixing import Part, mix_sources, plan_sources
 from adlens.llm.piece_codec import encode_texts, read_vocabulary
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.toxicity import toxicity_scores
@@ -67,17 +67,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return _without(keyed, near_duplicates(keyed, shingle=3, distance=3, id_col="_key").where("_key <> component_id"))
 
 
-def _placed(docs: DataFrame) -> DataFrame:
+def _placed(docs: DataFrame, plan: list[Part] | None = None) -> DataFrame:
     """Every row of ``docs`` as ``row``, with its ``slot`` and ``place`` in a mix of the sources."""
-    return mix_sources(docs.select("doc_id", "source", F.struct(*docs.columns).alias("row")), keep=("row",))
+    return mix_sources(docs.select("doc_id", "source", F.struct(*docs.columns).alias("row")), keep=("row",), plan=plan)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put all documents in the order of a mix of their sources."""
-    # Slots have no gaps, so the first part of the result takes the first FILE_SLOTS of them, and so on.
-    blocks = docs.groupBy("source").count().agg(F.sum(F.ceil(F.col("count") / BLOCK_ROWS))).first()[0] or 0
+    # The first part of the result takes the first FILE_SLOTS slots, and so on.
+    plan = plan_sources(docs)
+    slots = sum(len(part.frame) * part.times for part in plan)
     part = F.floor(F.col("slot") / FILE_SLOTS).cast("int")
-    return (_placed(docs).repartitionById(int(blocks) // FILE_SLOTS + 1, part)
+    return (_placed(docs, plan).repartitionById(slots // FILE_SLOTS + 1, part)
             .sortWithinPartitions("slot", "place").select("row.*"))
 
 
