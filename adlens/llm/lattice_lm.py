@@ -2,9 +2,10 @@
 
 The pieces of an existing vocabulary are the arcs of a lattice over a word.  A
 forward recursion in log space adds up all segmentations, so a word that was
-never seen still has a probability.  The vocabulary's own ranks give the first
-weights of the pieces; the words of the corpus then re-weight them by the best
-segmentation of each.
+never seen still has a probability.  A piece with a word mark ends the word before it,
+so these probabilities add up to one.  The vocabulary's own ranks give the first weights
+of the pieces.  New words resemble those that a corpus holds only once, so these
+re-weight the pieces by their expected number over all segmentations.
 
 Seen words add an arc of their own, weighted by their count.  Counts are kept
 per class of documents (their language), and the probability of a text is the
@@ -26,6 +27,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from adlens.session import stage_table
 
 # Words whose scores are sent to every task, and words that a task counts before it passes them on.
 HOT_WORDS, COUNTED = 50_000, 300_000
+# Weight of the vocabulary's own ranks, as a number of pieces.
+PRIOR_PIECES = 1000
 _BYTE = re.compile(r"<0x[0-9A-F]{2}>")
 SPELLED_BYTE = math.log(1e-3 / 256)
 
@@ -81,21 +85,23 @@ class Lattice:
             before = word
             yield forward[-1]
 
-    def best_pieces(self, words: Iterable[str]) -> Counter:
-        """How often the best segmentation of each word uses each piece."""
+    def expected_pieces(self, words: Iterable[str]) -> Counter:
+        """How often the segmentations of the words use each piece, each weighted by its probability."""
         used: Counter = Counter()
-        before, best, back = "", [0.0], [0]
+        before, forward, arcs = "", [0.0], [[]]
         for word in words:
             shared = len(commonprefix((before, word)))
-            del best[shared + 1:], back[shared + 1:]
+            del forward[shared + 1:], arcs[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                value, start = max((best[start] + weight, start) for start, weight in self._ending_at(word, end))
-                best.append(value)
-                back.append(start)
-            before, end = word, len(word)
-            while end:
-                used[word[back[end]:end]] += 1
-                end = back[end]
+                ways = [(start, forward[start] + weight) for start, weight in self._ending_at(word, end)]
+                most = max(w for _, w in ways)
+                forward.append(most + math.log(sum([math.exp(w - most) for _, w in ways])))
+                arcs.append([(start, math.exp(w - forward[end])) for start, w in ways])
+            before, reached = word, [0.0] * len(word) + [1.0]
+            for end in range(len(word), 0, -1):
+                for start, share in arcs[end]:
+                    used[word[start:end]] += share * reached[end]
+                    reached[start] += share * reached[end]
         return used
 
 
@@ -128,16 +134,31 @@ def _word_counts(source: DataFrame) -> DataFrame:
         F.sum(n).alias("n"))
 
 
+def _size_class(count: str) -> Column:
+    """Words of about the same count share a class; there are under 1,100 of them."""
+    return F.floor(F.log2(F.col(count) + 1) * 16)
+
+
+def _last_class_outside(words: DataFrame, most: int) -> int:
+    """The largest size class that no longer fits if at most ``most`` of the most frequent words are taken."""
+    taken = 0
+    for row in sorted(words.groupBy(_size_class("n").alias("c")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            return row["c"]
+    return -1
+
+
 def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], learn_from: Column,
                    class_col: str | None = "lang", id_col: str = "doc_id", text_col: str = "text",
                    hot_words: int = HOT_WORDS) -> DataFrame:
     """Score every text with a model of the texts that satisfy ``learn_from``.
 
-    Returns one row per id: ``n_tokens`` (words and one end), ``n_known`` (those
+    Returns one row per text: its id, ``n_tokens`` (words and one end), ``n_known`` (those
     seen in learning), ``train_tokens``, ``base_score`` (words by add-one
     counts) and ``score``, both log10 probabilities of the whole text.  A NULL
-    text counts as empty and consists of its end.  Rows that repeat an id are
-    scored together.  ``class_col`` is read only where the model learns.
+    text counts as empty and consists of its end.  Rows that repeat an id, or have
+    none, are scored one by one.  ``class_col`` is read only where the model learns.
     """
     label = F.lit("") if class_col is None else F.coalesce(F.col(class_col).cast("string"), F.lit(""))
     learned = F.coalesce(learn_from, F.lit(False))
@@ -163,15 +184,15 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            used = lattice.best_pieces(_marked(batch.column("word")))
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.string()), pa.array(used.values(), pa.int64())], ["piece", "n"])
+            used = lattice.expected_pieces(_marked(batch.column("word")))
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.string()), pa.array(used.values(), pa.float64())], ["piece", "n"])
 
     # No larger than the vocabulary: letters outside it are left out.
     pieces = docs.sparkSession.createDataFrame([(p,) for p in lattice.arcs], "piece string")
-    used = (in_order.where("n > 0").select("word").mapInArrow(count_pieces, "piece string, n long")
+    used = (in_order.where("n = 1").select("word").mapInArrow(count_pieces, "piece string, n double")
             .groupBy("piece").agg(F.sum("n").alias("n")).join(F.broadcast(pieces), "piece").collect())
-    lattice = Lattice({p: 0.01 for p in lattice.arcs} | {r["piece"]: r["n"] + 0.01 for r in used})
-    stop = math.log(max(1, sums["n_kinds"]) / (sum(r["n"] for r in used) + max(1, sums["n_kinds"])))
+    lattice = Lattice({p: PRIOR_PIECES * math.exp(w) for p, w in lattice.arcs.items()} | {
+        r["piece"]: r["n"] + PRIOR_PIECES * math.exp(lattice.arcs[r["piece"]]) for r in used})
 
     def values(seen: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """known, base, then one log10 probability per class, for rows of counts."""
@@ -185,13 +206,13 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = np.exp(np.fromiter(lattice.log_likelihoods(_marked(batch.column("word"))), float) + stop)
+            spelled = np.exp(np.fromiter(lattice.log_likelihoods(_marked(batch.column("word"))), float))
             seen = np.stack([batch.column(c).to_numpy() for c in names])
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), *map(pa.array, values(seen, spelled))],
                                              ["word", "n", *parts])
 
     scored = stage_table(in_order.mapInArrow(score_words, f"word binary, n long, {part_schema}"), "lattice_lm")
-    top = scored.orderBy(F.desc("n"), "word").limit(hot_words).select("word", *parts).collect()
+    top = scored.where(_size_class("n") > _last_class_outside(scored, hot_words)).select("word", *parts).collect()
     hot = ({bytes(r[0]): i for i, r in enumerate(top)}, np.array([r[1:] for r in top]).reshape(-1, len(parts)))
     shared = docs.sparkSession.sparkContext.broadcast(hot)
     end = tuple(values(np.array(end_counts, float)[:, None], np.zeros(1))[:, 0])
@@ -199,6 +220,8 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text a row with the sums of its end and hot words, and a row for each other word."""
         places, table = shared.value
+        # Ids may repeat or be missing, so each text gets a number of its own.
+        number = TaskContext.get().partitionId() << 40
         for ids, texts in text_slices(batches):
             rows, words, times, totals = [], [], [], []
             for row, text in enumerate(texts):
@@ -214,17 +237,19 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
                 totals.append(np.array(end) + counts[known] @ table[place[known]])
             columns = np.zeros((len(parts), len(rows)))
             columns[:, np.flatnonzero(np.diff(rows, prepend=-1))] = np.array(totals).T
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int32())), pa.array(words, pa.binary()),
+            rows = np.array(rows)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(number + rows), pa.array(words, pa.binary()),
                                               pa.array(np.concatenate(times)), *map(pa.array, columns)],
-                                             [id_col, "word", "times", *parts])
+                                             ["id", "text", "word", "times", *parts])
+            number += len(texts)
 
     kind = source.schema[id_col].dataType.simpleString()
-    found = source.select(id_col, "text").mapInArrow(read, f"`{id_col}` {kind}, word binary, times long, {part_schema}")
+    found = source.select(id_col, "text").mapInArrow(read, f"id {kind}, text long, word binary, times long, {part_schema}")
     found = stage_table(found, "lattice_lm")
-    rare = (found.where(F.col("word").isNotNull()).select(id_col, "word", "times").join(scored.drop("n"), "word")
-            .select(id_col, "times", *((F.col(p) * F.col("times")).alias(p) for p in parts)))
-    sums = found.where(F.col("word").isNull()).drop("word").unionByName(rare).groupBy(id_col).agg(
-        F.sum("times").alias("n_tokens"), *(F.sum(p).alias(p) for p in parts))
+    rare = (found.where(F.col("word").isNotNull()).select("text", "word", "times").join(scored.drop("n"), "word")
+            .select("text", "times", *((F.col(p) * F.col("times")).alias(p) for p in parts)))
+    sums = found.where(F.col("word").isNull()).drop("word").unionByName(rare, allowMissingColumns=True).groupBy("text").agg(
+        F.any_value("id", F.lit(True)).alias(id_col), F.sum("times").alias("n_tokens"), *(F.sum(p).alias(p) for p in parts))
     # The marginal over the classes, weighted by their share of the learned documents.
     logs = [F.col(f"s{k}") + math.log10(max(ends[c], 1e-9) / max(1, sum(ends.values()))) for k, c in enumerate(classes)]
     most = F.greatest(*logs) if len(logs) > 1 else logs[0]
