@@ -4,8 +4,8 @@ The pieces of an existing vocabulary are the arcs of a lattice over a word.  A
 forward recursion in log space adds up all segmentations, so a word that was
 never seen still has a probability.  A piece with a word mark ends the word before it,
 so these probabilities add up to one.  The vocabulary's own ranks give the first weights
-of the pieces.  New words resemble those that a corpus holds only once, so these
-re-weight the pieces by their expected number over all segmentations.
+of the pieces.  New words resemble the rarest words of a corpus, so those seen twice and
+then those seen once re-weight the pieces by their expected number over all segmentations.
 
 Seen words add an arc of their own, weighted by their count.  Counts are kept
 per class of documents (their language), and the probability of a text is the
@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import compress
 from os.path import commonprefix
 
@@ -37,7 +37,9 @@ from adlens.session import stage_table
 # Words whose scores are sent to every task, and words that a task counts before it passes them on.
 HOT_WORDS, COUNTED = 50_000, 300_000
 # Weight of the vocabulary's own ranks, as a number of pieces.
-PRIOR_PIECES = 1000
+PRIOR_PIECES = 10_000
+# Weight of the counts of all classes beside those of a class, for each different word of the class.
+SHARED_COUNTS = 0.1
 _BYTE = re.compile(r"<0x[0-9A-F]{2}>")
 SPELLED_BYTE = math.log(1e-3 / 256)
 
@@ -149,6 +151,15 @@ def _last_class_outside(words: DataFrame, most: int) -> int:
     return -1
 
 
+def _piece_counts(lattice: Lattice) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            used = lattice.expected_pieces(_marked(batch.column("word")))
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.string()), pa.array(used.values(), pa.float64())], ["piece", "n"])
+
+    return run
+
+
 def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], learn_from: Column,
                    class_col: str | None = "lang", id_col: str = "doc_id", text_col: str = "text",
                    hot_words: int = HOT_WORDS) -> DataFrame:
@@ -182,22 +193,18 @@ def lattice_scores(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], l
     lattice = Lattice.from_vocabulary(vocabulary)
     in_order = counts.repartition("word").sortWithinPartitions("word")
 
-    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            used = lattice.expected_pieces(_marked(batch.column("word")))
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.string()), pa.array(used.values(), pa.float64())], ["piece", "n"])
-
+    prior = {p: PRIOR_PIECES * math.exp(w) for p, w in lattice.arcs.items()}
     # No larger than the vocabulary: letters outside it are left out.
-    pieces = docs.sparkSession.createDataFrame([(p,) for p in lattice.arcs], "piece string")
-    used = (in_order.where("n = 1").select("word").mapInArrow(count_pieces, "piece string, n double")
-            .groupBy("piece").agg(F.sum("n").alias("n")).join(F.broadcast(pieces), "piece").collect())
-    lattice = Lattice({p: PRIOR_PIECES * math.exp(w) for p, w in lattice.arcs.items()} | {
-        r["piece"]: r["n"] + PRIOR_PIECES * math.exp(lattice.arcs[r["piece"]]) for r in used})
+    pieces = docs.sparkSession.createDataFrame([(p,) for p in prior], "piece string")
+    for times in (2, 1):
+        used = (in_order.where(F.col("n") == times).select("word").mapInArrow(_piece_counts(lattice), "piece string, n double")
+                .groupBy("piece").agg(F.sum("n").alias("n")).join(F.broadcast(pieces), "piece").collect())
+        lattice = Lattice(prior | {r["piece"]: r["n"] + prior[r["piece"]] for r in used})
 
     def values(seen: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """known, base, then one log10 probability per class, for rows of counts."""
         overall = seen[0] / max(1, tokens[0])
-        scores = [np.log10((1 - new) * (s + k * overall) / max(1, t + k) + new * spelled + 1e-300)
+        scores = [np.log10((1 - new) * (s + SHARED_COUNTS * k * overall) / max(1, t + SHARED_COUNTS * k) + new * spelled + 1e-300)
                   for s, k, t in zip(seen[1:], kinds[1:], tokens[1:])]
         return np.stack([seen[0] > 0, np.log10((seen[0] + 1) / (tokens[0] + kinds[0] + 1)), *scores])
 
