@@ -35,6 +35,15 @@ def test_all_similar_devices_are_found(spark):
     assert got == expected
 
 
+def test_devices_that_share_an_app_but_differ_are_dropped_where_they_meet(spark):
+    # Made-up devices: all pairs share an app, none is similar.
+    rows = [{"uuid": f"d{i}", "appid": a} for i in range(30) for a in ("common", f"a{i}", f"b{i}")]
+    found = similar_devices(log_rows(spark, rows))
+    assert found.collect() == []
+    # No pair is shuffled to be counted once or to be given its apps.
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_devices_meet_across_hours_and_midnight(spark):
     rows = [("a", "i", "2026-01-01 23:50:00"), ("a", "i", "2026-01-01 23:10:00"), ("b", "i", "2026-01-02 00:50:00"),
             ("b", "i", "2026-01-02 00:50:01"), ("c", "i", "2026-01-02 01:50:02"), ("a", "j", "2026-01-05 10:00:00"),
