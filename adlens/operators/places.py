@@ -11,8 +11,8 @@ from adlens.session import stage_table
 
 EARTH_KM = 6371.0
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-# Grids of cells with edges of 2, 1, 1/2 ... of the earth's radius; the finest ones are about 1.5 km wide.
-GRIDS = 13
+# Cells to an earth's radius: their edges are about 50 km long.
+CELLS = 128
 
 
 def distance_km(long_a: Column, lat_a: Column, long_b: Column, lat_b: Column) -> Column:
@@ -27,18 +27,30 @@ def _on_unit_sphere(long: Column, lat: Column) -> list[Column]:
     return [flat * F.cos(F.radians(long)), flat * F.sin(F.radians(long)), F.sin(F.radians(lat))]
 
 
-def _cell(coordinate: Column, grid: Column) -> Column:
-    return F.floor((coordinate + 1) * F.pow(F.lit(2.0), grid - 1)).cast("int")
+def _nearby_centres(cells: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per cell, all centres that can be the nearest one to some point in it.
+
+    The nearest centre to a point lies at most a cell's diagonal further from the cell's middle
+    than the centre nearest to that middle.
+    """
+    places = centres
+    for axis, coordinate in zip("xyz", _on_unit_sphere(F.col("centre_long"), F.col("centre_lat")), strict=True):
+        places = places.withColumn(f"at_{axis}", coordinate)
+    steps = [F.col(f"at_{axis}") - (F.col(axis) + 0.5) / CELLS for axis in "xyz"]
+    away = F.sqrt(sum((step * step for step in steps[1:]), steps[0] * steps[0]))
+    pairs = cells.crossJoin(bounded_broadcast(places)).withColumn("away", away)
+    nearest = pairs.groupBy(*"xyz").agg(F.min("away").alias("least"))
+    # The diagonal is slightly lengthened against rounding.
+    return (pairs.join(nearest, list("xyz")).where(F.col("away") <= F.col("least") + 3 ** 0.5 / CELLS + 1e-6)
+            .groupBy(*"xyz").agg(F.collect_list(F.struct("city", "centre_long", "centre_lat")).alias("centres")))
 
 
 def misplaced_rows(log: DataFrame) -> DataFrame:
     """Every row with usable coordinates and a city, its distance to the city's centre, and the nearest centre.
 
-    A centre is the median longitude and latitude of the city's rows.  The distance to its own
-    city's centre bounds the search for a row: cells at least that wide, around the row's own, hold
-    every nearer centre.  So each centre is listed in the neighbouring cells of every grid,
-    and a row looks at a single cell.  Cells are cut from space, not from the map, so poles and the
-    date line need no care.
+    A centre is the median longitude and latitude of the city's rows.  The few centres that can be
+    the nearest are found once for every cell that has rows, so a row looks only at those of
+    its cell.  Cells are cut from space, not from the map, so poles and the date line need no care.
     """
     def degrees(name: str, most: int) -> Column:
         value = F.when(F.col(name).rlike(PLAIN_DECIMAL), F.col(name).cast("double"))
@@ -50,26 +62,15 @@ def misplaced_rows(log: DataFrame) -> DataFrame:
         exact_quantiles(points, ["city"], "long").select("city", F.col("p50").alias("centre_long"))
         .join(exact_quantiles(points, ["city"], "lat").select("city", F.col("p50").alias("centre_lat")), "city"), "centres")
 
-    grids = F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1)))
-    near = centres.withColumn("grid", grids)
-    for axis, coordinate in zip("xyz", _on_unit_sphere(F.col("centre_long"), F.col("centre_lat")), strict=True):
-        near = near.withColumn(axis, F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: _cell(coordinate, F.col("grid")) + d)))
-    cells = near.groupBy("grid", "x", "y", "z").agg(
-        F.collect_list(F.struct("city", "centre_long", "centre_lat")).alias("centres"))
-
-    own = points.join(bounded_broadcast(centres), "city")
-    city_km = distance_km(F.col("long"), F.col("lat"), F.col("centre_long"), F.col("centre_lat"))
-    own = own.withColumn("city_km", city_km)
-    # The straight line to the own centre, slightly lengthened against rounding, has to fit a cell.
-    chord = 2 * F.sin(F.col("city_km") / (2 * EARTH_KM)) * (1 + 1e-6) + 2.0 ** (1 - GRIDS) / 1e3
-    grid = F.least(F.greatest(F.floor(1 - F.log2(chord)), F.lit(0)), F.lit(GRIDS - 1)).cast("int")
-    own = own.withColumn("grid", grid)
     for axis, coordinate in zip("xyz", _on_unit_sphere(F.col("long"), F.col("lat")), strict=True):
-        own = own.withColumn(axis, _cell(coordinate, F.col("grid")))
+        points = points.withColumn(axis, F.floor(coordinate * CELLS).cast("int"))
+    cells = stage_table(_nearby_centres(stage_table(points.select(*"xyz").distinct(), "cells"), centres), "cells")
+    city_km = distance_km(F.col("long"), F.col("lat"), F.col("centre_long"), F.col("centre_lat"))
+    own = points.join(bounded_broadcast(centres), "city").withColumn("city_km", city_km)
 
     best = F.array_min(F.transform("centres", lambda c: F.struct(
         distance_km(F.col("long"), F.col("lat"), c["centre_long"], c["centre_lat"]).alias("km"),
         (c["city"] != F.col("city")).alias("other"), c["city"].alias("city"))))
-    return own.join(cells, ["grid", "x", "y", "z"]).withColumn("best", best).select(
+    return own.join(cells, list("xyz")).withColumn("best", best).select(
         "sessionid", "city", "city_km", F.col("best.city").alias("nearest_city"), F.col("best.km").alias("nearest_km"),
         F.col("best.other").alias("misplaced"))

@@ -3,9 +3,11 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from adlens.operators.audiences import audience_overlap, devices_on_one_network, similar_devices
 from adlens.operators.maintained import current_report, merge_portions, region_figures, write_figures
-from adlens.operators.places import misplaced_rows
+from adlens.operators.places import CELLS, _nearby_centres, distance_km, misplaced_rows
 from tests.fixtures import log_rows
 from tests.helpers import multiset
 
@@ -62,6 +64,20 @@ def test_nearest_city_over_the_date_line_and_the_pole(spark):
     assert all(not got[str(i)][2] for i in range(15))
 
 
+def test_few_centres_come_into_question_and_the_nearest_is_among_them(spark):
+    rng = random.Random(3)
+    centres = spark.createDataFrame([(f"c{i}", rng.uniform(80, 120), rng.uniform(20, 50)) for i in range(300)], "city string, centre_long double, centre_lat double")
+    points = spark.createDataFrame([(i, rng.uniform(80, 120), rng.uniform(20, 50)) for i in range(200)], "id int, long double, lat double")
+    for axis, text in {"x": "cos(radians(lat)) * cos(radians(long))", "y": "cos(radians(lat)) * sin(radians(long))", "z": "sin(radians(lat))"}.items():
+        points = points.withColumn(axis, F.expr(f"int(floor({text} * {CELLS}))"))
+    km = distance_km(F.col("long"), F.col("lat"), F.col("centre_long"), F.col("centre_lat"))
+    nearest = {r["id"]: r["city"] for r in points.crossJoin(centres).groupBy("id").agg(F.min_by("city", km).alias("city")).collect()}
+    near = {r["id"]: {c["city"] for c in r["centres"]} for r in points.join(_nearby_centres(points.select(*"xyz").distinct(), centres), list("xyz")).collect()}
+    assert near.keys() == nearest.keys()
+    assert all(nearest[i] in near[i] for i in near)
+    assert max(map(len, near.values())) < 30
+
+
 def test_corrections_in_any_order_equal_a_fresh_report(spark, tmp_path):
     rng = random.Random(7)
     odd = [float("nan"), float("inf")]
