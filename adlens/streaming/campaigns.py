@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adlens.functions.times import epoch_seconds, event_time, file_hour
 from adlens.operators import ingest
@@ -64,47 +66,39 @@ def read_click_credits(spark: SparkSession, output_path: str) -> DataFrame:
     return best.select("sessionid", "adorderid", "click_time", "credit.impression_sessionid", "credit.impression_time")
 
 
-def _daily_cap(cap: int, keep_hours: int) -> StatefulProcessor:
-    """The counter below.  Its class is made here so that it travels to Python processes that can't import this library."""
-    class DailyCap(StatefulProcessor):
-        """Numbers the impressions of one device, ad order and date in order of arrival."""
-
-        def __init__(self, cap: int, keep_hours: int):
-            self.cap, self.keep_hours = cap, keep_hours
-
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.handle = handle
-            self.shown = handle.getValueState("shown", "n long")
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-            arrived = pd.concat(rows).sort_values(["file_name", "line_no"], ignore_index=True)
-            before = self.shown.get()
-            if before is None:
-                end = pd.Timestamp(key[2]) + pd.Timedelta(days=1, hours=self.keep_hours)
-                self.handle.registerTimer(int(end.timestamp() * 1000))
-            first = (before[0] if before else 0) + 1
-            arrived["shown"] = range(first, first + len(arrived))
-            arrived["over_cap"] = arrived["shown"] > self.cap
-            self.shown.update((first + len(arrived) - 1,))
-            yield arrived[["file_name", "line_no", "uuid", "adorderid", "event_date", "shown", "over_cap"]]
-
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            self.shown.clear()
-            return iter(())
-
-        def close(self) -> None:
-            pass
-
-    return DailyCap(cap, keep_hours)
-
-
-def capped_impressions(lines: DataFrame, cap: int = 3, clock_hours: int = 48) -> DataFrame:
+def _daily_cap(cap: int, keep_hours: int) -> Callable[..., Iterator[pd.DataFrame]]:
+    """The counter below.  It is made here so that it travels to Python processes that can't import this library."""
+    def number(key, rows, state) -> Iterator[pd.DataFrame]:
+        """Numbers the impressions of each device and ad order on one date in order of arrival, for one share of them."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        arrived = pd.concat(rows).sort_values(["file_name", "line_no"], ignore_index=True)
+        counts = json.loads(state.get[0]) if state.exists else {}
+        shown = []
+        for uuid, order in zip(arrived["uuid"], arrived["adorderid"], strict=True):
+            counted = f"{order} {uuid}"
+            counts[counted] = counts.get(counted, 0) + 1
+            shown.append(counts[counted])
+        state.update((json.dumps(counts),))
+        end = pd.Timestamp(key[0]) + pd.Timedelta(days=1, hours=keep_hours)
+        state.setTimeoutTimestamp(int(end.timestamp() * 1000))
+        arrived["shown"] = shown
+        arrived["over_cap"] = arrived["shown"] > cap
+        yield arrived[["file_name", "line_no", "uuid", "adorderid", "event_date", "shown", "over_cap"]]
+
+    return number
+
+
+def capped_impressions(lines: DataFrame, cap: int = 3, clock_hours: int = 48, shares: int = 1_024) -> DataFrame:
     """Every impression with its number among those of its device, ad order and date, and whether it exceeds the cap.
 
     ``lines`` is a stream of raw log lines whose files arrive in order.  Impressions more than
     ``clock_hours`` before or after their file's hour are left out: their clock is wrong.  So
-    the count of a day can be forgotten once the files are that far past it.  A task holds the
-    impressions of one device, order and date in one micro-batch, not those of earlier ones.
+    the count of a day can be forgotten once the files are that far past it.  Each call of the
+    counter costs far more than a row, so devices and orders are dealt into ``shares`` a day that are
+    counted together.  A task holds a share's counts and its impressions of one micro-batch;
+    more shares make it hold less.
     """
     typed = ingest.parse_log(lines, mode="lenient", keep=("file_name", "line_no"))
     time, hour = event_time(F.col("requestdate")), file_hour(F.col("file_name"))
@@ -114,17 +108,14 @@ def capped_impressions(lines: DataFrame, cap: int = 3, clock_hours: int = 48) ->
     # Several files share an hour, and rows at the watermark would count as late.
     timed = shown.select("file_name", "line_no", "uuid", "adorderid", F.to_date(time).alias("event_date"),
                          _instant(hour).alias("arrived")).withWatermark("arrived", "1 hour")
-    return timed.groupBy("uuid", "adorderid", "event_date").transformWithStateInPandas(
-        _daily_cap(cap, clock_hours), outputMode="Append", timeMode="EventTime",
-        outputStructType="file_name string, line_no long, uuid string, adorderid int, event_date date, shown long, over_cap boolean")
+    return timed.withColumn("share", F.pmod(F.xxhash64("uuid", "adorderid"), F.lit(shares))).groupBy("event_date", "share").applyInPandasWithState(
+        _daily_cap(cap, clock_hours), "file_name string, line_no long, uuid string, adorderid int, event_date date, shown long, over_cap boolean",
+        "counts string", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_frequency_cap(lines: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
                         cap: int = 3) -> StreamingQuery:
-    """Append every impression with its number and flag to a Parquet folder.
-
-    Needs the RocksDB state store, which ``build_session`` sets.
-    """
+    """Append every impression with its number and flag to a Parquet folder."""
     return (capped_impressions(lines, cap).writeStream.format("parquet").outputMode("append")
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())

@@ -68,3 +68,14 @@ def test_impressions_are_numbered_in_order_of_arrival(spark, tmp_path, rocksdb):
                    ("01/10/node01", 3): ("v", 1, 1, False), ("01/10/node02", 1): ("u", 1, 4, True), ("02/00/node00", 1): ("u", 1, 5, True),
                    ("02/00/node00", 2): ("u", 2, 1, False), ("09/00/node00", 1): ("u", 9, 1, False)}
     assert kept[-1] < max(kept)  # past days are forgotten
+
+
+def test_impressions_are_numbered_with_any_state_store(spark, tmp_path):
+    out, ckpt, landing = (str(tmp_path / x) for x in ("out", "ckpt", "landing"))
+    for hour in (10, 11):  # made-up devices, each seen twice an hour
+        rows = [(f"ad/2026-01-01/{hour}/node.log", n, raw_line({2: "7", 8: "2", 11: f"2026-01-01 {hour}:00:00", 15: f"u{n % 50}", 30: "1"}))
+                for n in range(100)]
+        spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(f"{landing}/{hour}")
+        campaigns.start_frequency_cap(sources.raw_line_stream(spark, f"{landing}/*"), out, ckpt, ONCE).awaitTermination()
+    got = {(r["file_name"][14:16], r["line_no"]): (r["shown"], r["over_cap"]) for r in spark.read.parquet(out).collect()}
+    assert got == {(hour, n): (before + n // 50, before + n // 50 > 3) for hour, before in (("10", 1), ("11", 3)) for n in range(100)}
