misplaced_coordinates: compare rows with fewer city centres

Symptom: finding each row's nearest city took most of the CPU time of the report.
Evidence: a row was compared with 13 centres on average, as every centre within a cell's diagonal of the nearest one was listed for its cell, also those that lie behind it.
Fix: a centre is listed only if part of the cell lies on its side of the plane between it and the centre nearest to the cell's middle; that leaves 2 a row, the nearest always among them.
Effect: at 1 GB of input CPU 937 -> 365 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 61 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5727 -> 1108 s, shuffle 1.81 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 120 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 911 -> 353 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -30,18 +30,25 @@ def _on_unit_sphere(long: Column, lat: Column) -> list[Column]:
 def _nearby_centres(cells: DataFrame, centres: DataFrame) -> DataFrame:
     """Per cell, all centres that can be the nearest one to some point in it.
 
-    The nearest centre to a point lies at most a cell's diagonal further from the cell's middle
-    than the centre nearest to that middle.
+    Points as near to one centre as to another lie on a plane through the earth's middle.  A centre
+    is left out if the whole cell lies on the other side of the plane between it and the
+    centre nearest to the cell's middle.
     """
     places = centres
     for axis, coordinate in zip("xyz", _on_unit_sphere(F.col("centre_long"), F.col("centre_lat")), strict=True):
         places = places.withColumn(f"at_{axis}", coordinate)
-    steps = [F.col(f"at_{axis}") - (F.col(axis) + 0.5) / CELLS for axis in "xyz"]
-    away = F.sqrt(sum((step * step for step in steps[1:]), steps[0] * steps[0]))
-    pairs = cells.crossJoin(bounded_broadcast(places)).withColumn("away", away)
-    nearest = pairs.groupBy(*"xyz").agg(F.min("away").alias("least"))
-    # The diagonal is slightly lengthened against rounding.
-    return (pairs.join(nearest, list("xyz")).where(F.col("away") <= F.col("least") + 3 ** 0.5 / CELLS + 1e-6)
+    places = bounded_broadcast(places)
+    middle = {axis: (F.col(axis) + 0.5) / CELLS for axis in "xyz"}
+    away = sum((F.pow(F.col(f"at_{axis}") - middle[axis], 2) for axis in "xyz"), F.lit(0.0))
+    # Of equally near centres, all three coordinates come from the same one, as they are picked by the same comparisons.
+    nearest = cells.crossJoin(places).groupBy(*"xyz").agg(*(F.min_by(f"at_{axis}", away).alias(f"nearest_{axis}") for axis in "xyz"))
+    # How far the cell reaches beyond the plane: from its middle, and from there to its furthest corner.
+    beyond = F.lit(0.0)
+    for axis in "xyz":
+        step = F.col(f"at_{axis}") - F.col(f"nearest_{axis}")
+        beyond += step * middle[axis] + F.abs(step) / (2 * CELLS)
+    # Slightly less than zero, against rounding.
+    return (nearest.crossJoin(places).where(beyond >= -1e-9)
             .groupBy(*"xyz").agg(F.collect_list(F.struct("city", "centre_long", "centre_lat")).alias("centres")))
 
 

@@ -1,6 +1,7 @@
 """Audience overlap, look-alikes, shared networks, places and corrected reports on made-up rows."""
 
 import itertools
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -78,6 +79,25 @@ def test_few_centres_come_into_question_and_the_nearest_is_among_them(spark):
     assert max(map(len, near.values())) < 30
 
 
+def test_far_from_all_cities_only_the_centres_on_the_near_side_come_into_question(spark):
+    rng = random.Random(4)
+    town = [(f"c{i}", rng.uniform(20, 20.8), rng.uniform(0, 0.8)) for i in range(100)]
+    cell = spark.createDataFrame([(CELLS - 1, 0, 0)], "x int, y int, z int")
+    near = _nearby_centres(cell, spark.createDataFrame(town, "city string, centre_long double, centre_lat double")).first()["centres"]
+    degree = 180 / math.pi / CELLS
+    for long, lat in [(rng.uniform(0, degree), rng.uniform(0, degree)) for _ in range(100)]:
+        assert min(town, key=lambda c: (c[1] - long) ** 2 + (c[2] - lat) ** 2)[0] in {c["city"] for c in near}
+    assert len(near) < 10
+
+
+def test_of_equally_near_centres_the_own_city_goes_first_then_the_smallest_name(spark):
+    places = [("b", "9", "0"), ("a", "11", "0"), ("far", "60", "0")]
+    stray = [("b", "10", "0"), ("far", "10", "0"), ("far", "10", "0"), ("far", None, "0"), (None, "10", "0")]
+    rows = [{"sessionid": str(i), "cityname": c, "long": x, "lat": y} for i, (c, x, y) in enumerate(places * 5 + stray)]
+    got = {r["sessionid"]: (r["city"], r["nearest_city"], r["misplaced"]) for r in misplaced_rows(log_rows(spark, rows)).collect()}
+    assert [got.get(str(15 + i)) for i in range(5)] == [("b", "b", False), ("far", "a", True), ("far", "a", True), None, None]
+
+
 def test_corrections_in_any_order_equal_a_fresh_report(spark, tmp_path):
     rng = random.Random(7)
     odd = [float("nan"), float("inf")]
